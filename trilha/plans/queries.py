@@ -10,6 +10,9 @@ stored rows.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trilha.operators import quality
@@ -21,6 +24,7 @@ from trilha.schemas import GOLD_TABLE, SURROGATE_KEYS
 from trilha.sources.archives import archive_members, field_count_report, member_records
 from trilha.sources.catalog import Layers
 from trilha.sources.raw import read_archives, read_raw, read_raw_tables
+from trilha.streaming.archive_stream import ingest_archive_stream
 
 DATABASE = "viagens"
 
@@ -366,6 +370,5 @@ def incremental_silver_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    from trilha.streaming.archive_stream import ingest_archive_stream
-
-    return ingest_archive_stream(_layers(spark, DATABASE + "_stream"), folder)
+    source_key = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:8]
+    return ingest_archive_stream(_layers(spark, f"{DATABASE}_stream_{source_key}"), folder)

@@ -80,6 +80,24 @@ class Layers:
             self.spark.catalog.recoverPartitions(self.name(table))
         self.spark.catalog.refreshTable(self.name(table))
 
+    def path_exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hpath))
+
+    def attach(self, table: str, partition_by: list[str] | None = None) -> bool:
+        """Register a table written by an earlier session; False when it has no data yet."""
+        if self.exists(table):
+            return True
+        for slot in SLOTS:
+            path = self.slot_path(table, slot)
+            if self.path_exists(path):
+                self.create()
+                self._point(table, path, partition_by)
+                return True
+        return False
+
     # -- writes
     def publish(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> None:
         """Write every table into its idle slot, then repoint all of them.

@@ -10,6 +10,7 @@ same partitions, so every archive lands exactly once.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame
@@ -44,13 +45,18 @@ def start_archive_stream(layers: Layers, source: str, checkpoint: str, trigger_o
 
 
 def ingest_archive_stream(layers: Layers, folder: str) -> DataFrame:
-    """Stream every archive of ``<folder>/raw_files.parquet`` into the Raw tables; rows per table."""
-    query = start_archive_stream(layers, os.path.join(folder, "raw_files.parquet"),
-                                 layers.checkpoint_dir("archive_stream"))
+    """Stream every archive of ``<folder>/raw_files.parquet`` into the Raw tables; rows per table.
+
+    The checkpoint is kept per source folder, so a restart resumes where the
+    previous run stopped and archives already written are not read again.
+    """
+    source = os.path.join(folder, "raw_files.parquet")
+    source_key = hashlib.sha1(source.encode()).hexdigest()[:12]
+    query = start_archive_stream(layers, source, layers.checkpoint_dir(f"archive_stream_{source_key}"))
     query.awaitTermination()
     frames = []
     for table in RAW_COLUMNS:
-        if layers.exists(table):
+        if layers.attach(table, [SOURCE_PARTITION]):
             frames.append(layers.table(table).agg(F.lit(table).alias("raw_table"),
                                                   F.count(F.lit(1)).alias("rows")))
         else:
