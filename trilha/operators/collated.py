@@ -30,7 +30,11 @@ def group_labels(df: DataFrame, keys: Sequence[str], label_names: Sequence[str]
     exact and key columns plus one label column per key.
     """
     label_names = list(label_names or [f"{k}__label" for k in keys])
-    spellings = df.select(*exact, *keys).distinct()
+    # Aggregating every other column keeps the upstream aggregate intact, so
+    # this branch reuses its shuffle instead of reading the detail rows again.
+    others = [c for c in df.columns if c not in (*exact, *keys)]
+    spellings = df.groupBy(*exact, *keys).agg(*[F.count(c).alias(f"__n{i}") for i, c in enumerate(others)]) \
+        if others else df.select(*exact, *keys).distinct()
     w = Window.partitionBy(*exact, *[collation_key(F.col(k)) for k in keys])
     return spellings.select(
         *exact, *keys, *[F.min(k).over(w).alias(n) for k, n in zip(keys, label_names)]
@@ -55,3 +59,17 @@ def attach_labels(df: DataFrame, keys: Sequence[str], label_names: Sequence[str]
         c = F.col(k).eqNullSafe(F.col(r))
         cond = c if cond is None else cond & c
     return df.join(labels, cond, "inner").drop(*renamed)
+
+
+def merge_spellings(pre: DataFrame, keys: Sequence[str], label_names: Sequence[str], aggs: Sequence,
+                    exact: Sequence[str] = ()) -> DataFrame:
+    """Merge rows of ``pre`` (one per exact spelling) into collation groups.
+
+    ``pre`` must already be aggregated by the exact spelling, so this grouping
+    sorts only as many rows as there are distinct spellings. Labels are the
+    smallest binary spelling; ``aggs`` re-aggregate the partial measures.
+    """
+    groups = [collation_key(F.col(k)).alias(f"__group{i}") for i, k in enumerate(keys)]
+    merged = pre.groupBy(*exact, *groups).agg(
+        *[F.min(k).alias(n) for k, n in zip(keys, label_names)], *aggs)
+    return merged.drop(*[f"__group{i}" for i in range(len(keys))])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trilha.functions.format import format_brl
 from trilha.functions.text import city_state_label, collation_key, short_trip_label
-from trilha.operators.collated import attach_labels
+from trilha.operators.collated import attach_labels, merge_spellings
 from trilha.operators.ranking import share_pct, top_k, with_position
 
 
@@ -34,8 +34,8 @@ def agency_costs(trips: DataFrame) -> DataFrame:
     """
     pre = trips.groupBy("nome_orgao_superior").agg(
         F.count(F.lit(1)).alias("n"), F.sum("valor_total").alias("s"))
-    merged = attach_labels(pre, ["nome_orgao_superior"], ["orgao"]).groupBy("orgao").agg(
-        F.sum("n").alias("qtd_viagens"), F.sum("s").cast("decimal(22,2)").alias("custo_total"))
+    merged = merge_spellings(pre, ["nome_orgao_superior"], ["orgao"], [
+        F.sum("n").alias("qtd_viagens"), F.sum("s").cast("decimal(22,2)").alias("custo_total")])
     return merged.select("orgao", "qtd_viagens", "custo_total",
                          _mean("custo_total", "qtd_viagens").alias("custo_medio"))
 
@@ -80,8 +80,8 @@ def chart_series(trips: DataFrame, k: int = 5) -> DataFrame:
 def trips_by_agency_collated(trips: DataFrame) -> DataFrame:
     """Trips per agency group and how many exact spellings the group holds."""
     pre = trips.groupBy("nome_orgao_superior").agg(F.count(F.lit(1)).alias("n"))
-    return attach_labels(pre, ["nome_orgao_superior"], ["orgao"]).groupBy("orgao").agg(
-        F.sum("n").alias("qtd_viagens"), F.count(F.lit(1)).alias("grafias"))
+    return merge_spellings(pre, ["nome_orgao_superior"], ["orgao"], [
+        F.sum("n").alias("qtd_viagens"), F.count(F.lit(1)).alias("grafias")])
 
 
 def approx_cost_quantiles(trips: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -103,8 +103,8 @@ def monthly_agency_spend(trips: DataFrame) -> DataFrame:
     """Trips and net cost per start month ('yyyy-MM', NULL kept) and agency group within it."""
     pre = trips.groupBy(F.date_format("data_inicio", "yyyy-MM").alias("mes"), "nome_orgao_superior").agg(
         F.count(F.lit(1)).alias("n"), F.sum("valor_total").alias("s"))
-    return attach_labels(pre, ["nome_orgao_superior"], ["orgao"], exact=["mes"]).groupBy("mes", "orgao").agg(
-        F.sum("n").alias("qtd_viagens"), F.sum("s").cast("decimal(22,2)").alias("custo_total"))
+    return merge_spellings(pre, ["nome_orgao_superior"], ["orgao"], [
+        F.sum("n").alias("qtd_viagens"), F.sum("s").cast("decimal(22,2)").alias("custo_total")], exact=["mes"])
 
 
 # ---------------------------------------------------------------- trips alone
@@ -145,9 +145,9 @@ def payment_types(payments: DataFrame) -> DataFrame:
     """Every payment type with payments, mean and total value, ranked by mean value."""
     pre = payments.groupBy("tipo_pagamento").agg(
         F.count(F.lit(1)).alias("n"), F.sum("valor").alias("s"), F.count("valor").alias("c"))
-    merged = attach_labels(pre, ["tipo_pagamento"], ["label"]).groupBy("label").agg(
+    merged = merge_spellings(pre, ["tipo_pagamento"], ["label"], [
         F.sum("n").alias("qtd_pagamentos"), F.sum("s").cast("decimal(20,2)").alias("valor_total"),
-        F.sum("c").alias("c"))
+        F.sum("c").alias("c")])
     return merged.select(F.col("label").alias("tipo_pagamento"), "qtd_pagamentos",
                          _mean("valor_total", "c").alias("valor_medio"), "valor_total").orderBy(
         F.col("valor_medio").desc_nulls_last(), F.col("tipo_pagamento").asc())
@@ -163,9 +163,9 @@ def payment_types_formatted(payments: DataFrame) -> DataFrame:
 def _paid_by(payments: DataFrame, key: str, label: str) -> DataFrame:
     pre = payments.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"), F.sum("valor").alias("s"), F.count("valor").alias("c"))
-    merged = attach_labels(pre, [key], [label]).groupBy(label).agg(
+    merged = merge_spellings(pre, [key], [label], [
         F.sum("n").alias("qtd_pagamentos"), F.sum("s").cast("decimal(20,2)").alias("total_pago"),
-        F.sum("c").alias("c"))
+        F.sum("c").alias("c")])
     return merged
 
 
@@ -243,8 +243,7 @@ def transport_modes(legs: DataFrame) -> DataFrame:
     """Legs per transport mode group and each one's share of all legs with a mode."""
     pre = legs.filter(F.col("meio_transporte").isNotNull()).groupBy("meio_transporte").agg(
         F.count(F.lit(1)).alias("n"))
-    merged = attach_labels(pre, ["meio_transporte"], ["label"]).groupBy("label").agg(
-        F.sum("n").alias("qtd_trechos"))
+    merged = merge_spellings(pre, ["meio_transporte"], ["label"], [F.sum("n").alias("qtd_trechos")])
     total = F.sum("qtd_trechos").over(Window.partitionBy())
     return merged.select(F.col("label").alias("meio_transporte"), "qtd_trechos",
                          share_pct(F.col("qtd_trechos"), total).alias("participacao_pct")).orderBy(
@@ -296,8 +295,8 @@ def approx_distinct_trips_by_state(legs: DataFrame, lg_config_k: int = 14) -> Da
     """
     pre = legs.filter(F.col("destino_uf").isNotNull()).groupBy("destino_uf").agg(
         F.count(F.lit(1)).alias("n"), F.hll_sketch_agg("id_viagem", lg_config_k).alias("sk"))
-    merged = attach_labels(pre, ["destino_uf"], ["label"]).groupBy("label").agg(
-        F.sum("n").alias("qtd_trechos"), F.hll_union_agg("sk").alias("sk"))
+    merged = merge_spellings(pre, ["destino_uf"], ["label"], [
+        F.sum("n").alias("qtd_trechos"), F.hll_union_agg("sk").alias("sk")])
     return merged.select(F.col("label").alias("destino_uf"), "qtd_trechos",
                          F.hll_sketch_estimate("sk").alias("qtd_viagens_aprox"))
 
@@ -321,8 +320,7 @@ DEST_LABELS = ["cidade_label", "uf_label"]
 def legs_by_destination(legs: DataFrame) -> DataFrame:
     """Legs per destination group, labelled 'city/state'."""
     pre = legs_with_destination(legs).groupBy(*DEST_KEYS).agg(F.count(F.lit(1)).alias("n"))
-    merged = attach_labels(pre, DEST_KEYS, DEST_LABELS).groupBy(*DEST_LABELS).agg(
-        F.sum("n").alias("qtd_trechos"))
+    merged = merge_spellings(pre, DEST_KEYS, DEST_LABELS, [F.sum("n").alias("qtd_trechos")])
     return merged.select(city_state_label(*DEST_LABELS).alias("destino"), "qtd_trechos")
 
 
