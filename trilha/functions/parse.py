@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trilha.functions.text import _col, blank_to_null
+from trilha.functions.text import _col, blank_to_null, trim_spaces
+from trilha.schemas import AMOUNT, DATE, REQUIRED, TEXT, UNSIGNED
 
 # Day and month of one or two digits, four-digit year: '1/3/2025', '01/03/2025'.
 DATE_TEXT_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
@@ -62,3 +63,18 @@ def strict_date(c: Column | str) -> Column:
 
 def strict_unsigned(c: Column | str) -> Column:
     return _strict(parse_unsigned(c), c, "sequence")
+
+
+def clean_column(name: str, kind: str, strict: bool = True) -> Column:
+    """The Silver value of a raw text column of the given kind, named like the column."""
+    if kind == REQUIRED:
+        return trim_spaces(name).alias(name)
+    if kind == TEXT:
+        return blank_to_null(name).alias(name)
+    if kind == DATE:
+        return (strict_date(name) if strict else parse_date(name)).alias(name)
+    if kind == AMOUNT:
+        return (strict_amount(name) if strict else parse_amount(name)).alias(name)
+    if kind == UNSIGNED:
+        return (strict_unsigned(name) if strict else parse_unsigned(name)).alias(name)
+    raise ValueError(f"unknown column kind {kind!r}")

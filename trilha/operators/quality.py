@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trilha.functions.parse import parse_amount, parse_date, parse_unsigned
+from trilha.functions.parse import clean_column, parse_amount, parse_date, parse_unsigned
 from trilha.functions.text import blank_to_null, collation_key, trim_spaces
 from trilha.operators.ranking import share_pct
 from trilha.schemas import (
@@ -190,28 +190,48 @@ def foreign_key_violations(child: DataFrame, trips: DataFrame) -> DataFrame:
     return child.join(ids, child["id_viagem"] == ids["__trip"], "left_anti")
 
 
+def column_checks(table: str, df: DataFrame, from_raw: bool) -> DataFrame:
+    """not_null, non_negative and type_bounds of one Silver table in a single aggregation pass.
+
+    With ``from_raw`` the rows are the raw text that reaches the table, parsed
+    leniently here, so type bounds can be judged on the text; otherwise they
+    are stored Silver rows and type bounds are not computed.
+    """
+    kinds = {c: k for c, k, _ in SILVER_COLUMNS[table]}
+
+    def value(c: str) -> Column:
+        return clean_column(c, kinds[c], strict=False) if from_raw else F.col(c)
+
+    checks = [("not_null", c, F.count_if(value(c).isNull())) for t, c in NOT_NULL_COLUMNS if t == table]
+    checks += [("non_negative", c, _count_if(value(c) < 0)) for t, c in NON_NEGATIVE_COLUMNS if t == table]
+    if from_raw:
+        checks.append(("type_bounds", "*",
+                       F.count_if(reduce(lambda a, b: a | b, [b for _, b in type_bound_flags(table)]))))
+    row = df.agg(*[agg.alias(f"c{i}") for i, (_, _, agg) in enumerate(checks)])
+    pairs = ", ".join(f"'{name}', '{col}', c{i}" for i, (name, col, _) in enumerate(checks))
+    return row.selectExpr(f"stack({len(checks)}, {pairs}) AS (check_name, column_name, violations)",
+                          f"'{table}' AS table_name")
+
+
 def validate_silver(silver: dict[str, DataFrame], known_raw: dict[str, DataFrame]) -> DataFrame:
-    """Every Silver constraint as (check_name, table_name, column_name, violations)."""
-    nn = check_not_null(silver).select(F.lit("not_null").alias("check_name"), "table_name", "column_name",
-                                       F.col("null_rows").alias("violations"))
-    neg = check_non_negative(silver).select(F.lit("non_negative").alias("check_name"), "table_name",
-                                            "column_name", F.col("negative_rows").alias("violations"))
+    """Every Silver constraint as (check_name, table_name, column_name, violations).
+
+    Per-column checks read each table once (``column_checks``); key checks
+    are one aggregation or anti join each over the key columns.
+    """
+    per_column = [column_checks(t, known_raw[t], True) if t in known_raw else column_checks(t, silver[t], False)
+                  for t in SILVER_COLUMNS]
     pk = check_primary_key(silver["silver_viagem"]).agg(
-        F.lit("primary_key").alias("check_name"), F.lit("silver_viagem").alias("table_name"),
-        F.lit("id_viagem").alias("column_name"), F.coalesce(F.sum("rows"), F.lit(0)).alias("violations"))
+        F.lit("primary_key").alias("check_name"), F.lit("id_viagem").alias("column_name"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("violations"), F.lit("silver_viagem").alias("table_name"))
     uq = check_unique_leg_sequence(silver["silver_trecho"]).agg(
-        F.lit("unique").alias("check_name"), F.lit("silver_trecho").alias("table_name"),
-        F.lit("id_viagem,sequencia_trecho").alias("column_name"),
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("violations"))
+        F.lit("unique").alias("check_name"), F.lit("id_viagem,sequencia_trecho").alias("column_name"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("violations"), F.lit("silver_trecho").alias("table_name"))
     fks = [foreign_key_violations(silver[t], silver["silver_viagem"]).agg(
-        F.lit("foreign_key").alias("check_name"), F.lit(t).alias("table_name"),
-        F.lit("id_viagem").alias("column_name"), F.count(F.lit(1)).alias("violations"))
+        F.lit("foreign_key").alias("check_name"), F.lit("id_viagem").alias("column_name"),
+        F.count(F.lit(1)).alias("violations"), F.lit(t).alias("table_name"))
         for t in ("silver_pagamento", "silver_passagem", "silver_trecho")]
-    tb = [df.agg(F.lit("type_bounds").alias("check_name"), F.lit(t).alias("table_name"),
-                 F.lit("*").alias("column_name"),
-                 F.count_if(reduce(lambda a, b: a | b, [b for _, b in type_bound_flags(t)])).alias("violations"))
-          for t, df in known_raw.items()]
-    return union_all([nn, neg, pk, uq, *fks, *tb]).select(
+    return union_all([*per_column, pk, uq, *fks]).select(
         "check_name", "table_name", "column_name", F.col("violations").cast("bigint"))
 
 

@@ -13,46 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trilha.functions.parse import (
-    parse_amount,
-    parse_date,
-    parse_unsigned,
-    strict_amount,
-    strict_date,
-    strict_unsigned,
-)
-from trilha.functions.text import blank_to_null, trim_spaces
+from trilha.functions.parse import clean_column
+from trilha.functions.text import trim_spaces
 from trilha.operators.keys import with_row_id
-from trilha.schemas import (
-    AMOUNT,
-    DATE,
-    REQUIRED,
-    SILVER_COLUMNS,
-    SURROGATE_KEYS,
-    TEXT,
-    TOTAL_TYPE,
-    UNSIGNED,
-)
+from trilha.schemas import SILVER_COLUMNS, SURROGATE_KEYS, TOTAL_TYPE
 
 # Columns Silver trips keep from Raw, in Silver order, still as text.
 TRIP_KEPT_COLUMNS = [c for c, _, _ in SILVER_COLUMNS["silver_viagem"]]
 
 
-def clean_column(name: str, kind: str, strict: bool = True) -> Column:
-    """The Silver value of a raw text column of the given kind."""
-    if kind == REQUIRED:
-        return trim_spaces(name).alias(name)
-    if kind == TEXT:
-        return blank_to_null(name).alias(name)
-    if kind == DATE:
-        return (strict_date(name) if strict else parse_date(name)).alias(name)
-    if kind == AMOUNT:
-        return (strict_amount(name) if strict else parse_amount(name)).alias(name)
-    if kind == UNSIGNED:
-        return (strict_unsigned(name) if strict else parse_unsigned(name)).alias(name)
-    raise ValueError(f"unknown column kind {kind!r}")
-
-
 def net_total(diarias: Column, passagens: Column, outros: Column, devolucao: Column) -> Column:
     """Per diem + tickets + other costs - refund, NULL counted as 0; decimal(12,2)."""
     z = F.lit(0).cast("decimal(10,2)")
