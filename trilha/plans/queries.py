@@ -323,9 +323,7 @@ def ingest_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reload_silver(spark: SparkSession, folder: str) -> DataFrame:
-    layers = _layers(spark)
-    jobs.load_raw(layers, read_raw_tables(spark, folder))
-    return jobs.reload_silver(layers, jobs.stored_raw(layers))
+    return jobs.reload_silver(_layers(spark), read_raw_tables(spark, folder))
 
 
 def scan_table(spark: SparkSession, folder: str) -> DataFrame:
