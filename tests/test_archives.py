@@ -94,3 +94,14 @@ def test_unreadable_archive_fails(spark):
     archives = spark.createDataFrame([(1, "x.zip", b"not a zip")], "file_id bigint, file_name string, content binary")
     with pytest.raises(Exception, match="cannot be opened"):
         archive_members(archives).collect()
+
+
+def test_field_count_report_on_exports(spark, sf001):
+    archives = spark.read.parquet(os.path.join(sf001, "raw_files.parquet"))
+    got = {r.member: r for r in field_count_report(archives).collect()}
+    assert set(got) == set(ARCHIVE_MEMBERS)
+    for member, table in ARCHIVE_MEMBERS.items():
+        r = got[member]
+        assert r.header_fields == r.expected_fields == len(RAW_COLUMNS[table])
+        assert r.bad_records == 0
+        assert r.records == len(brute_force_records(sf001, member))

@@ -116,3 +116,12 @@ def test_monthly_spend_is_partitioned_by_month(spark, layers):
     path = layers.slot_path("gold_gasto_mensal", layers.current_slot("gold_gasto_mensal"))
     folders = os.listdir(path.removeprefix("file:"))
     assert "mes=2025-03" in folders
+
+
+def test_create_layers_empties_all_eight_tables(spark, layers):
+    jobs.reload_silver(layers, golden_raw(spark))
+    got = {r.table_name: (r.columns, r.rows) for r in jobs.create_layers(layers).collect()}
+    assert got == {"raw_viagem": (22, 0), "raw_pagamento": (10, 0), "raw_passagem": (19, 0), "raw_trecho": (14, 0),
+                   "silver_viagem": (18, 0), "silver_pagamento": (7, 0), "silver_passagem": (12, 0),
+                   "silver_trecho": (11, 0)}
+    assert dict(layers.table("silver_viagem").dtypes)["valor_total"] == "decimal(12,2)"

@@ -21,6 +21,16 @@ from trilha.operators.collated import attach_labels, merge_spellings
 from trilha.operators.ranking import share_pct, top_k, with_position
 
 
+def with_grand_total(groups: DataFrame, measure: str, name: str) -> DataFrame:
+    """Add the sum of ``measure`` over all rows as column ``name``.
+
+    The total is a one-row aggregate joined to every group row; a single row
+    is always safe to broadcast, and no window gathers the groups in one task.
+    """
+    total = groups.agg(F.sum(measure).alias(name))
+    return groups.crossJoin(F.broadcast(total))
+
+
 def _mean(total: str, count: str):
     return F.try_divide(F.col(total).cast("double"), F.nullif(F.col(count), F.lit(0)).cast("double"))
 
@@ -57,8 +67,8 @@ def agencies_by_cost_sorted(trips: DataFrame) -> DataFrame:
 def share_of_total(trips: DataFrame) -> DataFrame:
     """Each agency's percentage of the grand total net trip cost."""
     costs = agency_costs(trips)
-    grand = F.sum("custo_total").over(Window.partitionBy())
-    return costs.select("orgao", "custo_total", share_pct(F.col("custo_total"), grand).alias("share_pct"))
+    return with_grand_total(costs, "custo_total", "grand").select(
+        "orgao", "custo_total", share_pct(F.col("custo_total"), F.col("grand")).alias("share_pct"))
 
 
 def spend_concentration(trips: DataFrame, k: int = 5) -> DataFrame:
@@ -84,19 +94,25 @@ def trips_by_agency_collated(trips: DataFrame) -> DataFrame:
         F.sum("n").alias("qtd_viagens"), F.count(F.lit(1)).alias("grafias")])
 
 
-def approx_cost_quantiles(trips: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_cost_quantiles(trips: DataFrame, sketch_k: int = 2000) -> DataFrame:
     """Approximate median and 90th percentile of net trip cost per agency group.
 
-    The quantile sketch is a mergeable partial aggregate, so a dominant agency
-    never gathers its rows in one task.
+    A KLL quantile sketch of the cost in cents is built per exact spelling and
+    the sketches are merged per group, so no group ever gathers its rows. The
+    sketch returns observed values; with k=2000 the rank error stays well
+    under 1% of the group size, and groups smaller than k are exact.
     """
-    labelled = attach_labels(trips.select("nome_orgao_superior", "valor_total"),
-                             ["nome_orgao_superior"], ["orgao"])
-    q = F.percentile_approx("valor_total", [0.5, 0.9], accuracy)
-    return labelled.groupBy("orgao").agg(F.count(F.lit(1)).alias("qtd_viagens"), q.alias("q")).select(
-        "orgao", "qtd_viagens",
-        F.col("q")[0].cast("decimal(12,2)").alias("p50"),
-        F.col("q")[1].cast("decimal(12,2)").alias("p90"))
+    cents = (F.col("valor_total") * F.lit(100)).cast("bigint")
+    pre = trips.groupBy("nome_orgao_superior").agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_bigint(cents, sketch_k).alias("sk"))
+    merged = merge_spellings(pre, ["nome_orgao_superior"], ["orgao"], [
+        F.sum("n").alias("qtd_viagens"), F.kll_merge_agg_bigint("sk", sketch_k).alias("sk")])
+
+    def quantile(q: float):
+        value = F.kll_sketch_get_quantile_bigint("sk", F.lit(q))
+        return (value.cast("decimal(20,0)") / F.lit(100)).cast("decimal(12,2)")
+
+    return merged.select("orgao", "qtd_viagens", quantile(0.5).alias("p50"), quantile(0.9).alias("p90"))
 
 
 def monthly_agency_spend(trips: DataFrame) -> DataFrame:
@@ -244,9 +260,9 @@ def transport_modes(legs: DataFrame) -> DataFrame:
     pre = legs.filter(F.col("meio_transporte").isNotNull()).groupBy("meio_transporte").agg(
         F.count(F.lit(1)).alias("n"))
     merged = merge_spellings(pre, ["meio_transporte"], ["label"], [F.sum("n").alias("qtd_trechos")])
-    total = F.sum("qtd_trechos").over(Window.partitionBy())
-    return merged.select(F.col("label").alias("meio_transporte"), "qtd_trechos",
-                         share_pct(F.col("qtd_trechos"), total).alias("participacao_pct")).orderBy(
+    return with_grand_total(merged, "qtd_trechos", "total").select(
+        F.col("label").alias("meio_transporte"), "qtd_trechos",
+        share_pct(F.col("qtd_trechos"), F.col("total")).alias("participacao_pct")).orderBy(
         F.col("qtd_trechos").desc(), F.col("meio_transporte").asc())
 
 

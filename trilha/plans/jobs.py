@@ -22,6 +22,8 @@ from trilha.schemas import (
     RAW_COLUMNS,
     SILVER_OF_RAW,
     SURROGATE_KEYS,
+    raw_schema,
+    silver_schema,
 )
 from trilha.sources.archives import member_records
 from trilha.sources.catalog import Layers
@@ -33,8 +35,18 @@ class ValidationError(RuntimeError):
 
 # ---------------------------------------------------------------- Raw
 
-def create_layers(layers: Layers) -> None:
-    layers.create()
+def create_layers(layers: Layers) -> DataFrame:
+    """Create the database and replace the eight Raw and Silver tables with empty ones.
+
+    Returns one row per table: name, number of columns and rows (zero).
+    """
+    spark = layers.spark
+    empty = {t: spark.createDataFrame([], raw_schema(t)) for t in RAW_COLUMNS}
+    empty.update({s: spark.createDataFrame([], silver_schema(s)) for s in SILVER_OF_RAW.values()})
+    layers.publish(empty)
+    return union_all([layers.table(t).agg(F.lit(t).alias("table_name"),
+                                          F.lit(len(layers.table(t).columns)).alias("columns"),
+                                          F.count(F.lit(1)).alias("rows")) for t in empty])
 
 
 def load_raw(layers: Layers, raw: dict[str, DataFrame]) -> DataFrame:
