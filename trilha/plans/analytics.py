@@ -372,3 +372,64 @@ def first_answer(question: str, ranked: DataFrame, order: list, answer: str, val
     return top_k(ranked, order, 1).select(F.lit(question).alias("question"),
                                           F.col(answer).cast("string").alias("answer"),
                                           F.col(value).cast("double").alias("value"))
+
+
+# ---------------------------------------------------------------- further spending and quality reports
+
+def urgent_trip_share(trips: DataFrame, urgent: str = "SIM") -> DataFrame:
+    """Per agency group: trips flagged urgent, and their share of the agency's trips and net cost."""
+    is_urgent = F.coalesce(collation_key(F.col("viagem_urgente")) == collation_key(F.lit(urgent)), F.lit(False))
+    zero = F.lit(0).cast("decimal(12,2)")
+    pre = trips.groupBy("nome_orgao_superior").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(is_urgent).alias("u"), F.sum("valor_total").alias("s"),
+        F.sum(F.when(is_urgent, F.col("valor_total")).otherwise(zero)).alias("su"))
+    merged = merge_spellings(pre, ["nome_orgao_superior"], ["orgao"], [
+        F.sum("n").alias("qtd_viagens"), F.sum("u").alias("qtd_urgentes"),
+        F.sum("s").cast("decimal(22,2)").alias("custo_total"),
+        F.sum("su").cast("decimal(22,2)").alias("custo_urgente")])
+    return merged.select("orgao", "qtd_viagens", "qtd_urgentes",
+                         share_pct(F.col("qtd_urgentes"), F.col("qtd_viagens")).alias("pct_urgentes"),
+                         "custo_total", "custo_urgente",
+                         share_pct(F.col("custo_urgente"), F.col("custo_total")).alias("pct_custo_urgente"))
+
+
+def payments_by_other_agency(trips: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per trip-agency group: payments, and those paid by another agency with their total.
+
+    A payer differs when its name does not match the trip's agency ignoring
+    case and accents; a payment without a payer name is not counted as
+    differing. Payments are first reduced to one row per trip and payer.
+    """
+    per_payer = payments.groupBy("id_viagem", "nome_orgao_pagador").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("valor").alias("s"))
+    joined = trips.select("id_viagem", "nome_orgao_superior").join(per_payer, "id_viagem", "inner")
+    other = F.coalesce(collation_key(F.col("nome_orgao_pagador")) != collation_key(F.col("nome_orgao_superior")),
+                       F.lit(False))
+    pre = joined.groupBy("nome_orgao_superior").agg(
+        F.sum("n").alias("n"), F.sum(F.when(other, F.col("n")).otherwise(F.lit(0))).alias("d"),
+        F.sum(F.when(other, F.col("s"))).alias("sd"))
+    merged = merge_spellings(pre, ["nome_orgao_superior"], ["orgao"], [
+        F.sum("n").alias("qtd_pagamentos"), F.sum("d").alias("qtd_outro_pagador"),
+        F.sum("sd").cast("decimal(20,2)").alias("valor_outro_pagador")])
+    return merged.select("orgao", "qtd_pagamentos", "qtd_outro_pagador",
+                         share_pct(F.col("qtd_outro_pagador"), F.col("qtd_pagamentos")).alias("pct_outro_pagador"),
+                         "valor_outro_pagador")
+
+
+def legs_outside_trip_dates(trips: DataFrame, legs: DataFrame) -> DataFrame:
+    """Trips with legs dated before their start or after their end, and how many such legs.
+
+    A leg is outside when its origin or destination date (when present) falls
+    before the trip's start or after its end (when present). Legs are reduced
+    to one row per trip and date pair before the join.
+    """
+    per_dates = legs.groupBy("id_viagem", "origem_data", "destino_data").agg(F.count(F.lit(1)).alias("n"))
+    joined = trips.select("id_viagem", "data_inicio", "data_fim").join(per_dates, "id_viagem", "inner")
+
+    def outside(d):
+        return F.coalesce(d < F.col("data_inicio"), F.lit(False)) | F.coalesce(d > F.col("data_fim"), F.lit(False))
+
+    bad = outside(F.col("origem_data")) | outside(F.col("destino_data"))
+    per_trip = joined.groupBy("id_viagem", "data_inicio", "data_fim").agg(
+        F.sum("n").alias("qtd_trechos"), F.sum(F.when(bad, F.col("n")).otherwise(F.lit(0))).alias("qtd_fora"))
+    return per_trip.filter(F.col("qtd_fora") > 0)

@@ -294,6 +294,20 @@ def top_1_answer(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.leading_rows(answers, list(answers))
 
 
+def urgent_trip_share(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.urgent_trip_share(_trips(spark, folder))
+
+
+def payer_differs_from_agency(spark: SparkSession, folder: str) -> DataFrame:
+    s = _silver(spark, folder)
+    return analytics.payments_by_other_agency(s["silver_viagem"], s["silver_pagamento"])
+
+
+def legs_outside_trip_dates(spark: SparkSession, folder: str) -> DataFrame:
+    s = _silver(spark, folder)
+    return analytics.legs_outside_trip_dates(s["silver_viagem"], s["silver_trecho"])
+
+
 # ---------------------------------------------------------------- archives
 
 def scan_zip_members(spark: SparkSession, folder: str) -> DataFrame:

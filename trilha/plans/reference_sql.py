@@ -454,6 +454,42 @@ UNION ALL SELECT 'raw_trecho', count(*) FROM raw_trecho"""
 SCAN_TABLE_SQL = _with("""
 SELECT id_viagem, nome_orgao_superior, data_inicio, data_fim, valor_total, duracao_dias FROM silver_viagem""")
 
+URGENT_TRIP_SHARE_SQL = _with("""
+SELECT orgao, qtd_viagens, qtd_urgentes,
+       round_even(qtd_urgentes * 100.0 / nullif(qtd_viagens, 0), 1)::DOUBLE AS pct_urgentes,
+       custo_total, custo_urgente,
+       round_even(CAST(custo_urgente AS DOUBLE) * 100.0 / nullif(CAST(custo_total AS DOUBLE), 0), 1) AS pct_custo_urgente
+FROM (
+  SELECT min(nome_orgao_superior) AS orgao, count(*) AS qtd_viagens,
+         count(*) FILTER (WHERE strip_accents(lower(viagem_urgente)) = 'sim') AS qtd_urgentes,
+         CAST(sum(valor_total) AS DECIMAL(22,2)) AS custo_total,
+         CAST(coalesce(sum(valor_total) FILTER (WHERE strip_accents(lower(viagem_urgente)) = 'sim'), 0)
+              AS DECIMAL(22,2)) AS custo_urgente
+  FROM silver_viagem GROUP BY strip_accents(lower(nome_orgao_superior)))""")
+
+PAYER_DIFFERS_FROM_AGENCY_SQL = _with("""
+SELECT orgao, qtd_pagamentos, qtd_outro_pagador,
+       round_even(qtd_outro_pagador * 100.0 / nullif(qtd_pagamentos, 0), 1)::DOUBLE AS pct_outro_pagador,
+       valor_outro_pagador
+FROM (
+  SELECT min(v.nome_orgao_superior) AS orgao, count(*) AS qtd_pagamentos,
+         count(*) FILTER (WHERE strip_accents(lower(p.nome_orgao_pagador))
+                                <> strip_accents(lower(v.nome_orgao_superior))) AS qtd_outro_pagador,
+         CAST(sum(p.valor) FILTER (WHERE strip_accents(lower(p.nome_orgao_pagador))
+                                         <> strip_accents(lower(v.nome_orgao_superior))) AS DECIMAL(20,2))
+           AS valor_outro_pagador
+  FROM silver_viagem v JOIN silver_pagamento p ON p.id_viagem = v.id_viagem
+  GROUP BY strip_accents(lower(v.nome_orgao_superior)))""")
+
+LEGS_OUTSIDE_TRIP_DATES_SQL = _with("""
+SELECT v.id_viagem, v.data_inicio, v.data_fim, count(*) AS qtd_trechos,
+       count(*) FILTER (WHERE coalesce(t.origem_data < v.data_inicio, false) OR coalesce(t.origem_data > v.data_fim, false)
+                           OR coalesce(t.destino_data < v.data_inicio, false) OR coalesce(t.destino_data > v.data_fim, false))
+         AS qtd_fora
+FROM silver_viagem v JOIN silver_trecho t ON t.id_viagem = v.id_viagem
+GROUP BY v.id_viagem, v.data_inicio, v.data_fim
+HAVING qtd_fora > 0""")
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL per query name."""
@@ -512,4 +548,7 @@ def reference_sql() -> dict[str, str]:
         "analyse_layers": ANALYSE_LAYERS_SQL,
         "load_raw": LOAD_RAW_SQL,
         "scan_table": SCAN_TABLE_SQL,
+        "urgent_trip_share": URGENT_TRIP_SHARE_SQL,
+        "payer_differs_from_agency": PAYER_DIFFERS_FROM_AGENCY_SQL,
+        "legs_outside_trip_dates": LEGS_OUTSIDE_TRIP_DATES_SQL,
     }
