@@ -90,12 +90,13 @@ def row_counts(raw: dict[str, DataFrame]) -> DataFrame:
 
 
 def _distinct_texts(raw: dict[str, DataFrame], kind: str) -> DataFrame:
+    """Distinct trimmed non-blank texts of every column of ``kind``, reading each table once."""
     frames = []
     for silver, cols in SILVER_COLUMNS.items():
-        df = raw[RAW_OF_SILVER[silver]]
-        for c, k, _ in cols:
-            if k == kind:
-                frames.append(df.select(blank_to_null(c).alias("texto")))
+        picked = [c for c, k, _ in cols if k == kind]
+        if picked:
+            texts = F.explode(F.array(*[blank_to_null(c) for c in picked])).alias("texto")
+            frames.append(raw[RAW_OF_SILVER[silver]].select(texts))
     return union_all(frames).filter(F.col("texto").isNotNull()).distinct()
 
 
