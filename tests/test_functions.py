@@ -12,6 +12,7 @@ from trilha.functions import (
     blank_to_null,
     city_state_label,
     format_brl,
+    group_key,
     parse_amount,
     parse_date,
     parse_unsigned,
@@ -19,7 +20,7 @@ from trilha.functions import (
     strict_amount,
     trim_spaces,
 )
-from trilha.operators.collated import attach_labels
+from trilha.operators.collated import label_groups, merge_spellings, with_group_columns
 
 
 def one(spark, value, expr, schema="s string"):
@@ -93,12 +94,26 @@ def test_format_brl(spark, value, expected):
     assert one(spark, value, format_brl("s"), "s double") == expected
 
 
-def test_collated_groups_and_smallest_label(spark):
+def test_group_key_ignores_case_and_accents(spark):
+    df = spark.createDataFrame([("São Lucas",), ("SAO LUCAS",), ("sao lucas",), ("Çà Ñõ",), ("straße",)], "k string")
+    assert [r.x for r in df.select(group_key("k").alias("x")).collect()] == [
+        "sao lucas", "sao lucas", "sao lucas", "ca no", "straße"]
+
+
+def test_merge_spellings_labels_with_smallest_spelling(spark):
     # Spellings that differ only in case or accents are one group; NULL is its own group.
-    df = spark.createDataFrame([("São Lucas",), ("SAO LUCAS",), ("sao lucas",), ("Outra",), (None,), ("",)],
-                               "k string")
-    labelled = attach_labels(df, ["k"], ["label"])
-    got = sorted((r.k, r.label) for r in labelled.collect() if r.k is not None)
-    assert got == [("", ""), ("Outra", "Outra"), ("SAO LUCAS", "SAO LUCAS"), ("São Lucas", "SAO LUCAS"),
-                   ("sao lucas", "SAO LUCAS")]
-    assert [r.label for r in labelled.filter(F.col("k").isNull()).collect()] == [None]
+    df = spark.createDataFrame([("São Lucas", 1), ("SAO LUCAS", 2), ("sao lucas", 3), ("Outra", 4), (None, 5),
+                                ("", 6)], "k string, n int")
+    got = sorted((r.label, r.total) for r in
+                 merge_spellings(df, ["k"], ["label"], [F.sum("n").alias("total")]).collect()
+                 if r.label is not None)
+    assert got == [("", 6), ("Outra", 4), ("SAO LUCAS", 6)]
+
+
+def test_label_groups_joins_one_label_per_group(spark):
+    rows = spark.createDataFrame([("São Lucas", "t1"), ("SAO LUCAS", "t1"), ("sao lucas", "t2"), ("Outra", "t3")],
+                                 "k string, trip string")
+    keyed = with_group_columns(rows, ["k"])
+    per_group = keyed.groupBy("__group0").agg(F.count_distinct("trip").alias("trips"))
+    got = sorted(tuple(r) for r in label_groups(per_group, keyed, ["k"], ["label"]).collect())
+    assert got == [(1, "Outra"), (2, "SAO LUCAS")]

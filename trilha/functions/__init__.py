@@ -12,13 +12,13 @@ from trilha.functions.parse import (
 from trilha.functions.text import (
     blank_to_null,
     city_state_label,
-    collation_key,
+    group_key,
     short_trip_label,
     trim_spaces,
 )
 
 __all__ = [
-    "blank_to_null", "city_state_label", "collation_key", "format_brl", "parse_amount",
+    "blank_to_null", "city_state_label", "format_brl", "group_key", "parse_amount",
     "parse_date", "parse_unsigned", "short_trip_label", "strict_amount", "strict_date",
     "strict_unsigned", "trim_spaces",
 ]

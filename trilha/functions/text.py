@@ -6,12 +6,33 @@ code generation and never leave the JVM.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Case- and accent-insensitive collation used to decide which spellings of a
-# text key are one group ('São Lucas', 'SAO LUCAS' and 'sao lucas').
-GROUP_COLLATION = "UNICODE_CI_AI"
+
+def _accent_table() -> tuple[str, str]:
+    """Lower-case accented Latin letters and their base letters, derived from Unicode.
+
+    A letter is included when its canonical decomposition is one base letter
+    followed only by combining marks (so 'ã' -> 'a', 'ç' -> 'c'); the Latin
+    blocks U+00C0-U+024F and U+1E00-U+1EFF are covered.
+    """
+    accented, plain = [], []
+    for cp in [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)]:
+        ch = chr(cp)
+        if ch.lower() != ch:
+            continue
+        parts = unicodedata.normalize("NFD", ch)
+        base = "".join(p for p in parts if not unicodedata.combining(p))
+        if len(parts) > 1 and len(base) == 1 and base.isascii():
+            accented.append(ch)
+            plain.append(base)
+    return "".join(accented), "".join(plain)
+
+
+ACCENTED, UNACCENTED = _accent_table()
 
 
 def _col(c: Column | str) -> Column:
@@ -29,9 +50,18 @@ def blank_to_null(c: Column | str) -> Column:
     return F.when(t != F.lit(""), t)
 
 
-def collation_key(c: Column | str) -> Column:
-    """The value under the grouping collation; equal keys are one group."""
-    return F.collate(_col(c), GROUP_COLLATION)
+def group_key(c: Column | str) -> Column:
+    """Grouping key ignoring case and accents: lower case, accented letters replaced by their base.
+
+    'São Lucas', 'SAO LUCAS' and 'sao lucas' all give 'sao lucas'. The key is
+    a plain binary string, so grouping and joining on it hash-partition.
+    """
+    return F.translate(F.lower(_col(c)), ACCENTED, UNACCENTED)
+
+
+def group_key_sql(expr: str) -> str:
+    """``group_key`` as Spark SQL text, for views."""
+    return f"translate(lower({expr}), '{ACCENTED}', '{UNACCENTED}')"
 
 
 def city_state_label(city: Column | str, state: Column | str) -> Column:

@@ -1,75 +1,73 @@
 """Grouping where spellings that differ only in case or accents are one group.
 
-A collated GROUP BY over detail rows plans as a sort-based aggregate, which
-sorts every row. Instead the jobs aggregate on the exact (binary) spelling
-first, where hash aggregation with map-side partial results absorbs skew, and
-only then merge spellings. Merging works on the set of distinct spellings,
-which is as small as the vocabulary, never on detail rows.
-
-The label of a group is its smallest spelling by binary comparison, so results
-are deterministic and come back as plain strings.
+Every job groups on ``group_key(text)``: the text lower-cased with its
+accents removed. It is a plain binary string, so all of the grouping runs as
+hash aggregation with map-side partial results, which absorbs a dominant key
+(one agency holding a third of the rows costs no more than any other).
+
+The label of a group is its smallest spelling by binary comparison. Labels
+are computed on the set of distinct spellings, which is as small as the
+vocabulary, and joined to the aggregated result (one row per group), never to
+detail rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trilha.functions.text import collation_key
+from trilha.functions.text import group_key
 
 
-def group_labels(df: DataFrame, keys: Sequence[str], label_names: Sequence[str] | None = None,
-                 exact: Sequence[str] = ()) -> DataFrame:
-    """Map each distinct spelling of ``keys`` to its group label.
+def group_columns(keys: Sequence[str]) -> list[Column]:
+    """The binary group key of each text key, named ``__group0``, ``__group1``..."""
+    return [group_key(F.col(k)).alias(f"__group{i}") for i, k in enumerate(keys)]
 
-    Rows whose keys match under the grouping collation (all keys together, and
-    the ``exact`` columns exactly) form one group; each label part is the
-    smallest binary spelling of that key among the group's rows. Returns the
-    exact and key columns plus one label column per key.
-    """
-    label_names = list(label_names or [f"{k}__label" for k in keys])
-    # Aggregating every other column keeps the upstream aggregate intact, so
-    # this branch reuses its shuffle instead of reading the detail rows again.
-    others = [c for c in df.columns if c not in (*exact, *keys)]
-    spellings = df.groupBy(*exact, *keys).agg(*[F.count(c).alias(f"__n{i}") for i, c in enumerate(others)]) \
-        if others else df.select(*exact, *keys).distinct()
-    w = Window.partitionBy(*exact, *[collation_key(F.col(k)) for k in keys])
-    return spellings.select(
-        *exact, *keys, *[F.min(k).over(w).alias(n) for k, n in zip(keys, label_names)]
-    )
-
-
-def attach_labels(df: DataFrame, keys: Sequence[str], label_names: Sequence[str] | None = None,
-                  exact: Sequence[str] = ()) -> DataFrame:
-    """Add the group label of ``keys`` to every row of ``df``.
-
-    Call it on pre-aggregated rows. The label table has one row per distinct
-    spelling; the join strategy is left to adaptive execution, which broadcasts
-    it only when its measured size is under the broadcast threshold.
-    """
-    label_names = list(label_names or [f"{k}__label" for k in keys])
-    all_keys = [*exact, *keys]
-    # Fresh names on the label side keep the self join unambiguous.
-    renamed = [f"__key{i}" for i in range(len(all_keys))]
-    labels = group_labels(df, keys, label_names, exact).toDF(*renamed, *label_names)
-    cond = None
-    for k, r in zip(all_keys, renamed):
-        c = F.col(k).eqNullSafe(F.col(r))
-        cond = c if cond is None else cond & c
-    return df.join(labels, cond, "inner").drop(*renamed)
+
+def group_names(keys: Sequence[str]) -> list[str]:
+    return [f"__group{i}" for i in range(len(keys))]
 
 
 def merge_spellings(pre: DataFrame, keys: Sequence[str], label_names: Sequence[str], aggs: Sequence,
                     exact: Sequence[str] = ()) -> DataFrame:
-    """Merge rows of ``pre`` (one per exact spelling) into collation groups.
+    """Merge rows of ``pre`` (one per exact spelling) into groups, labelled by the smallest spelling.
 
-    ``pre`` must already be aggregated by the exact spelling, so this grouping
-    sorts only as many rows as there are distinct spellings. Labels are the
-    smallest binary spelling; ``aggs`` re-aggregate the partial measures.
+    ``pre`` must already be aggregated by the exact spelling, so the string
+    minimum runs over as many rows as there are distinct spellings. ``aggs``
+    re-aggregate the partial measures.
     """
-    groups = [collation_key(F.col(k)).alias(f"__group{i}") for i, k in enumerate(keys)]
-    merged = pre.groupBy(*exact, *groups).agg(
+    merged = pre.groupBy(*exact, *group_columns(keys)).agg(
         *[F.min(k).alias(n) for k, n in zip(keys, label_names)], *aggs)
-    return merged.drop(*[f"__group{i}" for i in range(len(keys))])
+    return merged.drop(*group_names(keys))
+
+
+def with_group_columns(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` with the binary group key of each text key added."""
+    return df.select("*", *group_columns(keys))
+
+
+def label_groups(result: DataFrame, spellings: DataFrame, keys: Sequence[str],
+                 label_names: Sequence[str], exact: Sequence[str] = ()) -> DataFrame:
+    """Join group labels to an aggregated ``result`` keyed by the ``__group`` columns.
+
+    ``result`` has one row per group. ``spellings`` carries the key columns
+    and their ``__group`` columns (for instance the pre-aggregated rows the
+    result came from); it is reduced to distinct spellings before the string
+    minimum, and the label table has one row per group.
+    """
+    gs = group_names(keys)
+    # Counting every other column keeps an upstream aggregate whole, so this
+    # branch reuses its shuffle output instead of reading detail rows again.
+    others = [c for c in spellings.columns if c not in (*exact, *gs, *keys)]
+    distinct = spellings.groupBy(*exact, *gs, *keys).agg(
+        *[F.count(c).alias(f"__n{i}") for i, c in enumerate(others)] or [F.count(F.lit(1)).alias("__n")])
+    labels = distinct.groupBy(*exact, *gs).agg(*[F.min(k).alias(n) for k, n in zip(keys, label_names)])
+    labels = labels.toDF(*[f"__label_key{i}" for i in range(len(exact) + len(gs))], *label_names)
+    cond = None
+    for i, c in enumerate([*exact, *gs]):
+        term = F.col(c).eqNullSafe(F.col(f"__label_key{i}"))
+        cond = term if cond is None else cond & term
+    joined = result.join(labels, cond, "inner")
+    return joined.drop(*gs, *[f"__label_key{i}" for i in range(len(exact) + len(gs))])

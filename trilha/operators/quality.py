@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trilha.functions.parse import clean_column, parse_amount, parse_date, parse_unsigned
-from trilha.functions.text import blank_to_null, collation_key, trim_spaces
+from trilha.functions.text import blank_to_null, group_key, trim_spaces
 from trilha.operators.ranking import share_pct
 from trilha.schemas import (
     AMOUNT,
@@ -266,6 +266,6 @@ def quality_profile(tickets: DataFrame, legs: DataFrame, invalid_mode: str = "In
     t = tickets.agg(F.lit("blank_data_emissao").alias("measure"),
                     F.count_if(F.col("data_emissao").isNull()).alias("rows"), F.count(F.lit(1)).alias("n"))
     lg = legs.agg(F.lit("invalid_transport_mode").alias("measure"),
-                  _count_if(collation_key(F.col("meio_transporte")) == collation_key(F.lit(invalid_mode)))
+                  _count_if(group_key(F.col("meio_transporte")) == group_key(F.lit(invalid_mode)))
                   .alias("rows"), F.count(F.lit(1)).alias("n"))
     return t.unionByName(lg).select("measure", "rows", share_pct(F.col("rows"), F.col("n")).alias("pct"))

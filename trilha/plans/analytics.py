@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trilha.functions.format import format_brl
-from trilha.functions.text import city_state_label, collation_key, short_trip_label
-from trilha.operators.collated import attach_labels, merge_spellings
+from trilha.functions.text import city_state_label, group_key, short_trip_label
+from trilha.operators.collated import group_columns, label_groups, merge_spellings, with_group_columns
 from trilha.operators.ranking import share_pct, top_k, with_position
 
 
@@ -215,10 +215,13 @@ def agency_spend(trips: DataFrame, payments: DataFrame) -> DataFrame:
     """
     per_trip = payments.groupBy("id_viagem").agg(
         F.count(F.lit(1)).alias("n"), F.sum("valor").alias("s"), F.count("valor").alias("c"))
-    joined = trips.select("id_viagem", "nome_orgao_superior").join(per_trip, "id_viagem", "inner")
-    merged = attach_labels(joined, ["nome_orgao_superior"], ["orgao"]).groupBy("orgao").agg(
+    joined = with_group_columns(
+        trips.select("id_viagem", "nome_orgao_superior").join(per_trip, "id_viagem", "inner"),
+        ["nome_orgao_superior"])
+    per_group = joined.groupBy("__group0").agg(
         F.count_distinct("id_viagem").alias("qtd_viagens"), F.sum("n").alias("qtd_pagamentos"),
         F.sum("s").cast("decimal(20,2)").alias("total_pago"), F.sum("c").alias("c"))
+    merged = label_groups(per_group, joined, ["nome_orgao_superior"], ["orgao"])
     return merged.select("orgao", "qtd_viagens", "qtd_pagamentos", "total_pago",
                          _mean("total_pago", "c").alias("ticket_medio"))
 
@@ -238,7 +241,7 @@ def authorised_vs_paid(trips: DataFrame, gold: DataFrame) -> DataFrame:
     left = agency_costs(trips).select("orgao", "qtd_viagens", F.col("custo_total").alias("custo_autorizado"))
     right = gold.select(F.col("orgao").alias("g_orgao"), F.col("qtd_viagens").alias("g_viagens"),
                         "total_pago")
-    joined = left.join(right, collation_key(F.col("orgao")) == collation_key(F.col("g_orgao")), "left")
+    joined = left.join(right, group_key(F.col("orgao")) == group_key(F.col("g_orgao")), "left")
     paid = F.coalesce(F.col("g_viagens"), F.lit(0)).cast("bigint")
     return joined.select("orgao", "qtd_viagens", "custo_autorizado", paid.alias("qtd_viagens_pagas"),
                          "total_pago", (F.col("qtd_viagens") - paid).alias("viagens_sem_pagamento"))
@@ -268,10 +271,12 @@ def transport_modes(legs: DataFrame) -> DataFrame:
 
 def _trips_per_group(legs: DataFrame, key: str, label: str) -> DataFrame:
     """Per group of ``key``: legs and exact distinct trips, trips deduplicated across spellings."""
-    pre = legs.filter(F.col(key).isNotNull()).groupBy(key, "id_viagem").agg(F.count(F.lit(1)).alias("n"))
-    per_trip = attach_labels(pre, [key], [label]).groupBy(label, "id_viagem").agg(F.sum("n").alias("n"))
-    return per_trip.groupBy(label).agg(F.sum("n").alias("qtd_trechos"),
-                                       F.count(F.lit(1)).alias("qtd_viagens"))
+    pre = legs.filter(F.col(key).isNotNull()).groupBy(*group_columns([key]), key, "id_viagem").agg(
+        F.count(F.lit(1)).alias("n"))
+    per_trip = pre.groupBy("__group0", "id_viagem").agg(F.sum("n").alias("n"))
+    per_group = per_trip.groupBy("__group0").agg(F.sum("n").alias("qtd_trechos"),
+                                                 F.count(F.lit(1)).alias("qtd_viagens"))
+    return label_groups(per_group, pre, [key], [label])
 
 
 def distinct_trips_by_mode(legs: DataFrame) -> DataFrame:
@@ -340,23 +345,41 @@ def legs_by_destination(legs: DataFrame) -> DataFrame:
     return merged.select(city_state_label(*DEST_LABELS).alias("destino"), "qtd_trechos")
 
 
+def _destination_trips(legs: DataFrame, trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(legs per exact destination spelling and trip, one row per destination group and trip with its total)."""
+    pre = legs_with_destination(legs).groupBy(*group_columns(DEST_KEYS), *DEST_KEYS, "id_viagem").agg(
+        F.count(F.lit(1)).alias("n"))
+    pairs = pre.groupBy("__group0", "__group1", "id_viagem").agg(F.sum("n").alias("n"))
+    with_total = pairs.join(trips.select("id_viagem", "valor_total"), "id_viagem", "inner")
+    return pre, with_total
+
+
 def trip_destination_pairs(legs: DataFrame, trips: DataFrame) -> DataFrame:
-    """One row per destination group and trip reaching it, with the trip's net total."""
-    pre = legs_with_destination(legs).groupBy(*DEST_KEYS, "id_viagem").agg(F.count(F.lit(1)).alias("n"))
-    pairs = attach_labels(pre, DEST_KEYS, DEST_LABELS).select(*DEST_LABELS, "id_viagem").distinct()
-    return pairs.join(trips.select("id_viagem", "valor_total"), "id_viagem", "inner").select(
-        F.col("cidade_label").alias("destino_cidade"), F.col("uf_label").alias("destino_uf"),
-        "id_viagem", "valor_total")
+    """One row per destination group and trip reaching it, with the trip's net total.
+
+    This result has a row per trip and destination, so its labels are joined
+    to large rows; the label table has one row per destination group and is
+    broadcast by adaptive execution once its size is measured.
+    """
+    pre, pairs = _destination_trips(legs, trips)
+    labelled = label_groups(pairs, pre, DEST_KEYS, DEST_LABELS)
+    return labelled.select(F.col("cidade_label").alias("destino_cidade"), F.col("uf_label").alias("destino_uf"),
+                           "id_viagem", "valor_total")
 
 
 def destinations_min_trips(legs: DataFrame, trips: DataFrame, min_trips: int = 30) -> DataFrame:
-    """Destinations reached by at least ``min_trips`` trips with their mean trip total."""
-    pairs = trip_destination_pairs(legs, trips)
-    agg = pairs.groupBy("destino_cidade", "destino_uf").agg(
-        F.count(F.lit(1)).alias("qtd_viagens"), F.sum("valor_total").alias("s"))
-    return agg.filter(F.col("qtd_viagens") >= min_trips).select(
-        city_state_label("destino_cidade", "destino_uf").alias("destino"), "qtd_viagens",
-        _mean("s", "qtd_viagens").alias("custo_medio"))
+    """Destinations reached by at least ``min_trips`` trips with their mean trip total.
+
+    Counted per destination group before any label is attached, so labels
+    join only the destinations that pass the threshold.
+    """
+    pre, pairs = _destination_trips(legs, trips)
+    per_group = pairs.groupBy("__group0", "__group1").agg(
+        F.count(F.lit(1)).alias("qtd_viagens"), F.sum("valor_total").alias("s")).filter(
+        F.col("qtd_viagens") >= min_trips)
+    labelled = label_groups(per_group, pre, DEST_KEYS, DEST_LABELS)
+    return labelled.select(city_state_label("cidade_label", "uf_label").alias("destino"), "qtd_viagens",
+                           _mean("s", "qtd_viagens").alias("custo_medio"))
 
 
 def costliest_destinations(legs: DataFrame, trips: DataFrame, k: int = 3, min_trips: int = 30) -> DataFrame:
@@ -378,7 +401,7 @@ def first_answer(question: str, ranked: DataFrame, order: list, answer: str, val
 
 def urgent_trip_share(trips: DataFrame, urgent: str = "SIM") -> DataFrame:
     """Per agency group: trips flagged urgent, and their share of the agency's trips and net cost."""
-    is_urgent = F.coalesce(collation_key(F.col("viagem_urgente")) == collation_key(F.lit(urgent)), F.lit(False))
+    is_urgent = F.coalesce(group_key(F.col("viagem_urgente")) == group_key(F.lit(urgent)), F.lit(False))
     zero = F.lit(0).cast("decimal(12,2)")
     pre = trips.groupBy("nome_orgao_superior").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(is_urgent).alias("u"), F.sum("valor_total").alias("s"),
@@ -403,7 +426,7 @@ def payments_by_other_agency(trips: DataFrame, payments: DataFrame) -> DataFrame
     per_payer = payments.groupBy("id_viagem", "nome_orgao_pagador").agg(
         F.count(F.lit(1)).alias("n"), F.sum("valor").alias("s"))
     joined = trips.select("id_viagem", "nome_orgao_superior").join(per_payer, "id_viagem", "inner")
-    other = F.coalesce(collation_key(F.col("nome_orgao_pagador")) != collation_key(F.col("nome_orgao_superior")),
+    other = F.coalesce(group_key(F.col("nome_orgao_pagador")) != group_key(F.col("nome_orgao_superior")),
                        F.lit(False))
     pre = joined.groupBy("nome_orgao_superior").agg(
         F.sum("n").alias("n"), F.sum(F.when(other, F.col("n")).otherwise(F.lit(0))).alias("d"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trilha.operators import quality
 from trilha.operators.quality import union_all
+from trilha.functions.text import group_key_sql
 from trilha.plans import analytics
 from trilha.plans.silver import build_silver, known_children, silver_children, silver_trips, trip_ids
 from trilha.schemas import (
@@ -131,23 +132,23 @@ def stored_silver(layers: Layers) -> dict[str, DataFrame]:
 
 def gold_view_sql(database: str) -> str:
     """The Gold aggregate as SQL over the stored Silver tables of ``database``."""
+    g = group_key_sql("v.nome_orgao_superior")
     return f"""
 WITH per_trip AS (
   SELECT id_viagem, count(1) AS n, sum(valor) AS s, count(valor) AS c
   FROM {database}.silver_pagamento GROUP BY id_viagem),
 paid AS (
-  SELECT v.id_viagem, v.nome_orgao_superior AS nome, p.n, p.s, p.c
+  SELECT v.id_viagem, v.nome_orgao_superior AS nome, {g} AS g, p.n, p.s, p.c
   FROM {database}.silver_viagem v JOIN per_trip p ON v.id_viagem = p.id_viagem),
+per_group AS (
+  SELECT g, count(DISTINCT id_viagem) AS qtd_viagens, sum(n) AS qtd_pagamentos, sum(s) AS s, sum(c) AS c
+  FROM paid GROUP BY g),
 labels AS (
-  SELECT nome, min(nome) OVER (PARTITION BY collate(nome, 'UNICODE_CI_AI')) AS orgao
-  FROM (SELECT DISTINCT nome FROM paid))
-SELECT l.orgao AS orgao,
-       count(DISTINCT a.id_viagem) AS qtd_viagens,
-       sum(a.n) AS qtd_pagamentos,
-       CAST(sum(a.s) AS DECIMAL(20,2)) AS total_pago,
-       try_divide(CAST(sum(a.s) AS DOUBLE), CAST(nullif(sum(a.c), 0) AS DOUBLE)) AS ticket_medio
-FROM paid a JOIN labels l ON a.nome <=> l.nome
-GROUP BY l.orgao"""
+  SELECT g, min(nome) AS orgao FROM (SELECT g, nome FROM paid GROUP BY g, nome) GROUP BY g)
+SELECT l.orgao AS orgao, a.qtd_viagens, a.qtd_pagamentos,
+       CAST(a.s AS DECIMAL(20,2)) AS total_pago,
+       try_divide(CAST(a.s AS DOUBLE), CAST(nullif(a.c, 0) AS DOUBLE)) AS ticket_medio
+FROM per_group a JOIN labels l ON a.g <=> l.g"""
 
 
 def gold_table(layers: Layers, trips: DataFrame, payments: DataFrame) -> DataFrame:
