@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trilha.functions.text import group_key
@@ -59,11 +59,15 @@ def label_groups(result: DataFrame, spellings: DataFrame, keys: Sequence[str],
     """
     gs = group_names(keys)
     # Counting every other column keeps an upstream aggregate whole, so this
-    # branch reuses its shuffle output instead of reading detail rows again.
+    # branch can reuse its shuffle output instead of reading detail rows again.
     others = [c for c in spellings.columns if c not in (*exact, *gs, *keys)]
     distinct = spellings.groupBy(*exact, *gs, *keys).agg(
         *[F.count(c).alias(f"__n{i}") for i, c in enumerate(others)] or [F.count(F.lit(1)).alias("__n")])
-    labels = distinct.groupBy(*exact, *gs).agg(*[F.min(k).alias(n) for k, n in zip(keys, label_names)])
+    # The minimum is a window over the distinct spellings: an aggregate here
+    # would let the optimizer drop the distinct step (a minimum ignores
+    # duplicates) and sort the detail rows instead.
+    w = Window.partitionBy(*exact, *gs)
+    labels = distinct.select(*exact, *gs, *[F.min(k).over(w).alias(n) for k, n in zip(keys, label_names)]).distinct()
     labels = labels.toDF(*[f"__label_key{i}" for i in range(len(exact) + len(gs))], *label_names)
     cond = None
     for i, c in enumerate([*exact, *gs]):

@@ -144,7 +144,8 @@ per_group AS (
   SELECT g, count(DISTINCT id_viagem) AS qtd_viagens, sum(n) AS qtd_pagamentos, sum(s) AS s, sum(c) AS c
   FROM paid GROUP BY g),
 labels AS (
-  SELECT g, min(nome) AS orgao FROM (SELECT g, nome FROM paid GROUP BY g, nome) GROUP BY g)
+  SELECT DISTINCT g, min(nome) OVER (PARTITION BY g) AS orgao
+  FROM (SELECT g, nome FROM paid GROUP BY g, nome))
 SELECT l.orgao AS orgao, a.qtd_viagens, a.qtd_pagamentos,
        CAST(a.s AS DECIMAL(20,2)) AS total_pago,
        try_divide(CAST(a.s AS DOUBLE), CAST(nullif(a.c, 0) AS DOUBLE)) AS ticket_medio
