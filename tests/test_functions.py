@@ -117,3 +117,11 @@ def test_label_groups_joins_one_label_per_group(spark):
     per_group = keyed.groupBy("__group0").agg(F.count_distinct("trip").alias("trips"))
     got = sorted(tuple(r) for r in label_groups(per_group, keyed, ["k"], ["label"]).collect())
     assert got == [(1, "Outra"), (2, "SAO LUCAS")]
+
+
+def test_checked_broadcast_hints_only_small_sides(spark):
+    from trilha.operators.joins import checked_broadcast
+
+    small = spark.range(5)
+    assert "broadcast" in checked_broadcast(small, max_rows=10)._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in checked_broadcast(small, max_rows=3)._jdf.queryExecution().logical().toString().lower()

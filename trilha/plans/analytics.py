@@ -358,11 +358,11 @@ def trip_destination_pairs(legs: DataFrame, trips: DataFrame) -> DataFrame:
     """One row per destination group and trip reaching it, with the trip's net total.
 
     This result has a row per trip and destination, so its labels are joined
-    to large rows; the label table has one row per destination group and is
-    broadcast by adaptive execution once its size is measured.
+    to large rows; the label table (one row per destination group) is
+    broadcast after a size check.
     """
     pre, pairs = _destination_trips(legs, trips)
-    labelled = label_groups(pairs, pre, DEST_KEYS, DEST_LABELS)
+    labelled = label_groups(pairs, pre, DEST_KEYS, DEST_LABELS, large_result=True)
     return labelled.select(F.col("cidade_label").alias("destino_cidade"), F.col("uf_label").alias("destino_uf"),
                            "id_viagem", "valor_total")
 
