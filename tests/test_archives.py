@@ -105,3 +105,36 @@ def test_field_count_report_on_exports(spark, sf001):
         assert r.header_fields == r.expected_fields == len(RAW_COLUMNS[table])
         assert r.bad_records == 0
         assert r.records == len(brute_force_records(sf001, member))
+
+
+@pytest.mark.parametrize("chunk_bytes", [64, 1000, 50_000])
+def test_small_chunks_give_the_same_records(spark, sf001, chunk_bytes):
+    archives = spark.read.parquet(os.path.join(sf001, "raw_files.parquet"))
+    got = [tuple(r) for r in jobs.checked_member_table(archives, "2025_Viagem.csv", chunk_bytes=chunk_bytes).collect()]
+    assert sorted(got) == sorted(brute_force_records(sf001, "2025_Viagem.csv"))
+
+
+def test_record_aligned_cut_skips_quoted_newlines():
+    from trilha.sources.archives import record_aligned_cut
+
+    buf = b'a;"x\r\ny";b\r\nc;d\r\ne;"open\r\n'
+    assert record_aligned_cut(buf, len(buf)) == buf.index(b"e;")
+    assert record_aligned_cut(b'a;"x\ny', 6) == -1
+    assert record_aligned_cut(b'a;""""\nb', 8) == 7
+
+
+def test_quoted_newlines_across_chunk_edges(spark):
+    # Made-up archive: every record carries a quoted CR LF, so most cut candidates fall inside quotes.
+    header = ";".join(RAW_COLUMNS["raw_viagem"])
+    rows = []
+    for i in range(30):
+        fields = [f"{i:03d}"] + [""] * 21
+        fields[17] = f'"linha\r\n{i};""q""\r\nfim"'
+        rows.append(";".join(fields))
+    body = header + "\r\n" + "\r\n".join(rows) + "\r\n"
+    content = make_archive({m: (body if m == "2025_Viagem.csv" else "H\r\n") for m in ARCHIVE_MEMBERS})
+    archives = spark.createDataFrame([(1, "x.zip", content)], "file_id bigint, file_name string, content binary")
+    for chunk_bytes in (16, 70, 333):
+        got = {r.id_viagem: r.motivo for r in
+               jobs.checked_member_table(archives, "2025_Viagem.csv", chunk_bytes=chunk_bytes).collect()}
+        assert got == {f"{i:03d}": f'linha\r\n{i};"q"\r\nfim' for i in range(30)}

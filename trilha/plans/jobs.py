@@ -26,7 +26,7 @@ from trilha.schemas import (
     raw_schema,
     silver_schema,
 )
-from trilha.sources.archives import member_records
+from trilha.sources.archives import CHUNK_BYTES, member_records
 from trilha.sources.catalog import Layers
 
 
@@ -61,7 +61,8 @@ def stored_counts(layers: Layers, tables: list[str], name: str = "table_name") -
                       for t in tables])
 
 
-def checked_member_table(archives: DataFrame, member: str, keep_file_id: bool = False) -> DataFrame:
+def checked_member_table(archives: DataFrame, member: str, keep_file_id: bool = False,
+                         chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Raw rows of ``member`` over all archives; a record or header of the wrong width fails the job.
 
     With ``keep_file_id`` the source archive's ``file_id`` is kept as a last column.
@@ -69,16 +70,16 @@ def checked_member_table(archives: DataFrame, member: str, keep_file_id: bool =
     table = ARCHIVE_MEMBERS[member]
     cols = RAW_COLUMNS[table]
     expected = len(cols)
-    recs = member_records(archives, member)
+    recs = member_records(archives, member, chunk_bytes)
     ok = F.size("fields") == F.lit(expected)
     guard = F.raise_error(F.format_string(
-        f"{member} of archive %s, record %s: %s fields, expected {expected}",
-        F.col("file_id"), F.col("record_no"), F.size("fields")))
+        f"{member} of archive %s, chunk %s, record %s: %s fields, expected {expected}",
+        F.col("file_id"), F.col("chunk_no"), F.col("record_no"), F.size("fields")))
     first = F.when(ok, F.col("fields")[0]).otherwise(guard)
-    checked = recs.select("record_no", first.alias(cols[0]),
+    checked = recs.select("is_header", first.alias(cols[0]),
                           *[F.col("fields")[i].alias(c) for i, c in enumerate(cols) if i > 0],
                           *(["file_id"] if keep_file_id else []))
-    return checked.filter(F.col("record_no") > 0).drop("record_no")
+    return checked.filter(~F.col("is_header")).drop("is_header")
 
 
 def raw_from_archives(archives: DataFrame) -> dict[str, DataFrame]:
