@@ -101,3 +101,17 @@ def test_validation_passes_on_clean_fixture(spark):
     report = validation_report(golden_raw(spark))
     assert report.filter("violations > 0").count() == 0
     assert report.count() == 20
+
+
+def test_foreign_key_check_counts_rows_of_unknown_trips(spark, silver):
+    from trilha.operators.quality import validate_silver
+
+    # Payments built without dropping orphans: trip 999 appears in one raw payment.
+    raw = golden_raw(spark)
+    loose = dict(silver)
+    loose["silver_pagamento"] = raw["raw_pagamento"].selectExpr("trim(id_viagem) AS id_viagem",
+                                                                "trim(tipo_pagamento) AS tipo_pagamento",
+                                                                "CAST(NULL AS DECIMAL(10,2)) AS valor")
+    report = {(r.check_name, r.table_name): r.violations for r in validate_silver(loose, {}).collect()}
+    assert report[("foreign_key", "silver_pagamento")] == 1
+    assert report[("foreign_key", "silver_trecho")] == 0

@@ -186,9 +186,14 @@ def check_unique_leg_sequence(legs: DataFrame) -> DataFrame:
 
 
 def foreign_key_violations(child: DataFrame, trips: DataFrame) -> DataFrame:
-    """Child rows whose trip id is no trip."""
+    """Per child trip id that is no trip: how many child rows carry it.
+
+    Children are reduced to one row per trip id before the anti join, so the
+    join moves distinct ids, not rows.
+    """
+    per_id = child.groupBy("id_viagem").agg(F.count(F.lit(1)).alias("rows"))
     ids = trips.select(F.col("id_viagem").alias("__trip"))
-    return child.join(ids, child["id_viagem"] == ids["__trip"], "left_anti")
+    return per_id.join(ids, per_id["id_viagem"].eqNullSafe(ids["__trip"]), "left_anti")
 
 
 def column_checks(table: str, df: DataFrame, from_raw: bool) -> DataFrame:
@@ -230,7 +235,7 @@ def validate_silver(silver: dict[str, DataFrame], known_raw: dict[str, DataFrame
         F.coalesce(F.sum("rows"), F.lit(0)).alias("violations"), F.lit("silver_trecho").alias("table_name"))
     fks = [foreign_key_violations(silver[t], silver["silver_viagem"]).agg(
         F.lit("foreign_key").alias("check_name"), F.lit("id_viagem").alias("column_name"),
-        F.count(F.lit(1)).alias("violations"), F.lit(t).alias("table_name"))
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("violations"), F.lit(t).alias("table_name"))
         for t in ("silver_pagamento", "silver_passagem", "silver_trecho")]
     return union_all([*per_column, pk, uq, *fks]).select(
         "check_name", "table_name", "column_name", F.col("violations").cast("bigint"))
