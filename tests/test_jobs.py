@@ -95,6 +95,9 @@ def test_incremental_merge_is_idempotent(spark, layers, sf0001):
             jobs.incremental_silver_merge(layers, archives).collect()}
     twice = {r.table_name: (r.rows_before, r.rows_after) for r in
              jobs.incremental_silver_merge(layers, archives).collect()}
+    archive_trips = read_raw_tables(spark, sf0001)["raw_viagem"].count()
+    new_trips = jobs.raw_from_archives(archives)["raw_viagem"].count()
+    assert once["silver_viagem"] == (archive_trips, archive_trips + new_trips)
     assert all(after >= before for before, after in once.values())
     assert all(before == after for before, after in twice.values())
     assert {t: a for t, (_, a) in once.items()} == {t: a for t, (_, a) in twice.items()}
@@ -107,6 +110,10 @@ def test_stream_restart_neither_loses_nor_repeats(spark, layers, sf0001):
     first = counts(ingest_archive_stream(layers, sf0001))
     again = counts(ingest_archive_stream(layers, sf0001))
     assert first == again == batch
+    # A new session knows no tables; the restart finds the stored ones without reading archives again.
+    for table in first:
+        spark.sql(f"DROP TABLE IF EXISTS {layers.name(table)}")
+    assert counts(ingest_archive_stream(layers, sf0001)) == batch
 
 
 def test_monthly_spend_is_partitioned_by_month(spark, layers):
