@@ -31,7 +31,3 @@ def share_pct(part: Column, whole: Column, decimals: int = 1) -> Column:
     """part / whole * 100, rounded half to even; NULL when ``whole`` is 0."""
     ratio = F.try_divide(part.cast("double"), F.nullif(whole.cast("double"), F.lit(0.0)))
     return F.bround(ratio * F.lit(100.0), decimals)
-
-
-def round_half_even(c: Column, decimals: int = 1) -> Column:
-    return F.bround(c, decimals)

@@ -21,7 +21,7 @@ from trilha.operators.quality import union_all
 from trilha.plans import analytics, jobs
 from trilha.plans.silver import build_silver, project_trip_columns, silver_trips
 from trilha.schemas import GOLD_TABLE, SURROGATE_KEYS
-from trilha.sources.archives import archive_members, field_count_report, member_records
+from trilha.sources.archives import archive_members, field_count_report
 from trilha.sources.catalog import Layers
 from trilha.sources.raw import read_archives, read_raw, read_raw_tables
 from trilha.streaming.archive_stream import ingest_archive_stream
@@ -322,10 +322,6 @@ def bind_positional(spark: SparkSession, folder: str) -> DataFrame:
     return field_count_report(read_archives(spark, folder))
 
 
-def archive_records(spark: SparkSession, folder: str, member: str) -> DataFrame:
-    return member_records(read_archives(spark, folder), member)
-
-
 # ---------------------------------------------------------------- publishing jobs
 
 def load_raw(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,12 +63,6 @@ def known_children(raw_child: DataFrame, raw_viagem: DataFrame) -> DataFrame:
     return raw_child.join(ids, trim_spaces(raw_child["id_viagem"]) == ids["id_viagem"], "left_semi")
 
 
-def orphan_children(raw_child: DataFrame, raw_viagem: DataFrame) -> DataFrame:
-    """Raw child rows whose trimmed trip id is no Silver trip id."""
-    ids = trip_ids(raw_viagem)
-    return raw_child.join(ids, trim_spaces(raw_child["id_viagem"]) == ids["id_viagem"], "left_anti")
-
-
 def silver_children(raw_child: DataFrame, raw_viagem: DataFrame, table: str,
                     strict: bool = True, with_ids: bool = True) -> DataFrame:
     """Silver rows of child ``table`` from raw child rows whose trip is in ``raw_viagem``.
