@@ -109,7 +109,8 @@ class Layers:
         written = {}
         for table, df in tables.items():
             path = self.slot_path(table, self._idle_slot(table))
-            writer = df.write.mode("overwrite").format("parquet")
+            # Static overwrite: the whole idle slot is replaced whatever the session default.
+            writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format("parquet")
             if partition_by.get(table):
                 writer = writer.partitionBy(*partition_by[table])
             writer.save(path)
