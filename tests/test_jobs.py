@@ -132,3 +132,17 @@ def test_create_layers_empties_all_eight_tables(spark, layers):
                    "silver_viagem": (18, 0), "silver_pagamento": (7, 0), "silver_passagem": (12, 0),
                    "silver_trecho": (11, 0)}
     assert dict(layers.table("silver_viagem").dtypes)["valor_total"] == "decimal(12,2)"
+
+
+def test_stored_silver_is_bucketed_by_trip(spark, layers):
+    raw = golden_raw(spark)
+    for _ in range(3):
+        jobs.reload_silver(layers, raw)
+    details = {r.col_name: r.data_type for r in spark.sql(
+        f"DESCRIBE TABLE EXTENDED {layers.name('silver_pagamento')}").collect()}
+    assert details["Num Buckets"] == str(layers.silver_buckets())
+    assert "id_viagem" in details["Bucket Columns"]
+    per_trip = layers.table("silver_pagamento").groupBy("id_viagem").count()
+    plan = per_trip._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and "Exchange" not in plan
+    assert layers.table("silver_trecho").count() == 6

@@ -44,7 +44,7 @@ def create_layers(layers: Layers) -> DataFrame:
     spark = layers.spark
     empty = {t: spark.createDataFrame([], raw_schema(t)) for t in RAW_COLUMNS}
     empty.update({s: spark.createDataFrame([], silver_schema(s)) for s in SILVER_OF_RAW.values()})
-    layers.publish(empty)
+    layers.publish(empty, bucket_by=silver_buckets(layers))
     return union_all([layers.table(t).agg(F.lit(t).alias("table_name"),
                                           F.lit(len(layers.table(t).columns)).alias("columns"),
                                           F.count(F.lit(1)).alias("rows")) for t in empty])
@@ -121,10 +121,16 @@ def assert_valid(report: DataFrame) -> None:
 def reload_silver(layers: Layers, raw: dict[str, DataFrame]) -> DataFrame:
     """Rebuild, validate and publish the four Silver tables; returns the row reconciliation."""
     assert_valid(validation_report(raw))
-    layers.publish(build_silver(raw, strict=True, with_ids=True))
+    layers.publish(build_silver(raw, strict=True, with_ids=True), bucket_by=silver_buckets(layers))
     return quality.reconcile_counts(raw, stored_silver(layers))
 
 
+def silver_buckets(layers: Layers) -> dict[str, tuple[list[str], int]]:
+    """Silver tables are stored bucketed by trip id, so joins between them do not shuffle."""
+    n = layers.silver_buckets()
+    return {s: (["id_viagem"], n) for s in SILVER_OF_RAW.values()} if n > 0 else {}
+
+
 def stored_silver(layers: Layers) -> dict[str, DataFrame]:
     return {s: layers.table(s) for s in SILVER_OF_RAW.values()}
 
@@ -264,7 +270,7 @@ def incremental_silver_merge(layers: Layers, archives: DataFrame) -> DataFrame:
 
     report = quality.validate_silver(merged, {})
     assert_valid(report)
-    layers.publish(merged)
+    layers.publish(merged, bucket_by=silver_buckets(layers))
     after = stored_silver(layers)
     return union_all([after[t].agg(F.lit(t).alias("table_name"), F.lit(counts_before[t]).alias("rows_before"),
                                    F.count(F.lit(1)).alias("rows_after")) for t in after])

@@ -46,6 +46,11 @@ class Layers:
     def slot_path(self, table: str, slot: str) -> str:
         return f"{self.root}/{table}/{slot}"
 
+    def silver_buckets(self) -> int:
+        """Buckets of the stored Silver tables: ``trilha.silver.buckets``, else the shuffle partitions."""
+        configured = self.spark.conf.get("trilha.silver.buckets", None)
+        return int(configured) if configured else int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def checkpoint_dir(self, purpose: str) -> str:
         return f"{checkpoint_root(self.spark, self.root + '/_checkpoints')}/{self.database}/{purpose}"
 
@@ -99,24 +104,50 @@ class Layers:
         return False
 
     # -- writes
-    def publish(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> None:
+    def publish(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None,
+                bucket_by: dict[str, tuple[list[str], int]] | None = None) -> None:
         """Write every table into its idle slot, then repoint all of them.
 
-        Nothing becomes visible until all writes succeeded.
+        Nothing becomes visible until all writes succeeded. ``bucket_by`` maps a
+        table to (columns, buckets): its rows are hash-partitioned on those
+        columns into that many files, sorted within each, and the table is
+        declared bucketed, so later joins and aggregations on the columns need
+        no shuffle.
         """
         self.create()
         partition_by = partition_by or {}
+        bucket_by = bucket_by or {}
         written = {}
         for table, df in tables.items():
-            path = self.slot_path(table, self._idle_slot(table))
-            # Static overwrite: the whole idle slot is replaced whatever the session default.
-            writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format("parquet")
-            if partition_by.get(table):
-                writer = writer.partitionBy(*partition_by[table])
-            writer.save(path)
-            written[table] = path
-        for table, path in written.items():
-            self._point(table, path, partition_by.get(table))
+            slot = self._idle_slot(table)
+            path = self.slot_path(table, slot)
+            if bucket_by.get(table):
+                cols, n = bucket_by[table]
+                staging = self.name(f"__{table}_{slot}")
+                self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
+                (df.repartition(n, *cols).write.mode("overwrite").option("partitionOverwriteMode", "static")
+                 .bucketBy(n, *cols).sortBy(*cols).option("path", path).format("parquet").saveAsTable(staging))
+                # Dropping the staging entry of an external table keeps its files.
+                self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
+            else:
+                # Static overwrite: the whole idle slot is replaced whatever the session default.
+                writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format("parquet")
+                if partition_by.get(table):
+                    writer = writer.partitionBy(*partition_by[table])
+                writer.save(path)
+            written[table] = (path, df.schema)
+        for table, (path, schema) in written.items():
+            if bucket_by.get(table):
+                self._point_bucketed(table, path, schema.toDDL(), *bucket_by[table])
+            else:
+                self._point(table, path, partition_by.get(table))
+
+    def _point_bucketed(self, table: str, path: str, ddl: str, cols: list[str], n: int) -> None:
+        names = ", ".join(cols)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self.spark.sql(f"CREATE TABLE {self.name(table)} ({ddl}) USING parquet "
+                       f"CLUSTERED BY ({names}) SORTED BY ({names}) INTO {n} BUCKETS LOCATION '{path}'")
+        self.spark.catalog.refreshTable(self.name(table))
 
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Publish one table and return it read back from storage."""
