@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from fixtures import golden_raw
+from fixtures import golden_raw, raw_frame
 from trilha.operators import quality
 from trilha.plans import analytics
 from trilha.plans.silver import build_silver
@@ -115,3 +115,20 @@ def test_foreign_key_check_counts_rows_of_unknown_trips(spark, silver):
     report = {(r.check_name, r.table_name): r.violations for r in validate_silver(loose, {}).collect()}
     assert report[("foreign_key", "silver_pagamento")] == 1
     assert report[("foreign_key", "silver_trecho")] == 0
+
+
+def test_gold_without_semi_join_ignores_bad_orphans_and_fails_on_known_bad_values(spark):
+    from trilha.plans.silver import build_silver as build
+
+    raw = dict(golden_raw(spark))
+    # Made-up rows: an orphan with an unreadable amount must not matter; the same text on a known trip must fail.
+    raw["raw_pagamento"] = raw["raw_pagamento"].unionByName(
+        raw_frame(spark, "raw_pagamento", [dict(id_viagem="998", tipo_pagamento="DIÁRIAS", valor="12x")]))
+    loose = build(raw, with_ids=False, drop_orphans=False)
+    got = rows(analytics.top_paying_agencies(analytics.agency_spend(loose["silver_viagem"], loose["silver_pagamento"])))
+    assert got[0][:4] == ("Justiça", 2, 3, Decimal("2072.97"))
+    raw["raw_pagamento"] = raw["raw_pagamento"].unionByName(
+        raw_frame(spark, "raw_pagamento", [dict(id_viagem="003", tipo_pagamento="DIÁRIAS", valor="12x")]))
+    loose = build(raw, with_ids=False, drop_orphans=False)
+    with pytest.raises(Exception, match="invalid payment value"):
+        analytics.agency_spend(loose["silver_viagem"], loose["silver_pagamento"]).collect()

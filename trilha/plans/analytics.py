@@ -211,13 +211,21 @@ def agency_spend(trips: DataFrame, payments: DataFrame) -> DataFrame:
 
     Payments are reduced to one row per trip before the join, so the join moves
     one row per trip instead of one per payment. Credit goes to the trip's
-    agency; trips without payments vanish.
+    agency; trips without payments vanish. Payments may still include orphans
+    (see ``silver_children``): the inner join drops them.
     """
-    per_trip = payments.groupBy("id_viagem").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("valor").alias("s"), F.count("valor").alias("c"))
-    joined = with_group_columns(
-        trips.select("id_viagem", "nome_orgao_superior").join(per_trip, "id_viagem", "inner"),
-        ["nome_orgao_superior"])
+    partial = [F.count(F.lit(1)).alias("n"), F.sum("valor").alias("s"), F.count("valor").alias("c")]
+    checked = "__unparsed" in payments.columns
+    if checked:
+        partial.append(F.sum("__unparsed").alias("bad"))
+    per_trip = payments.groupBy("id_viagem").agg(*partial)
+    joined = trips.select("id_viagem", "nome_orgao_superior").join(per_trip, "id_viagem", "inner")
+    if checked:
+        # Payments still holding orphans were parsed leniently; a bad value of a known trip fails here.
+        guard = F.raise_error(F.format_string("invalid payment value for trip %s", F.col("id_viagem")))
+        joined = joined.select("id_viagem", "nome_orgao_superior",
+                               F.when(F.col("bad") == 0, F.col("n")).otherwise(guard).alias("n"), "s", "c")
+    joined = with_group_columns(joined, ["nome_orgao_superior"])
     per_group = joined.groupBy("__group0").agg(
         F.count_distinct("id_viagem").alias("qtd_viagens"), F.sum("n").alias("qtd_pagamentos"),
         F.sum("s").cast("decimal(20,2)").alias("total_pago"), F.sum("c").alias("c"))

@@ -33,6 +33,15 @@ def _silver(spark: SparkSession, folder: str, with_ids: bool = False) -> dict[st
     return build_silver(read_raw_tables(spark, folder), strict=True, with_ids=with_ids)
 
 
+def _joined_to_trips(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Silver tables for the Gold aggregate, which inner-joins payments to trips.
+
+    The join itself drops payments of unknown trips, so they are not removed
+    beforehand by a separate semi join on the same key.
+    """
+    return build_silver(read_raw_tables(spark, folder), strict=True, with_ids=False, drop_orphans=False)
+
+
 def _trips(spark: SparkSession, folder: str) -> DataFrame:
     return silver_trips(read_raw(spark, folder, "raw_viagem"))
 
@@ -224,7 +233,7 @@ def top_paying_units(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_agency_spend(spark: SparkSession, folder: str) -> DataFrame:
-    s = _silver(spark, folder)
+    s = _joined_to_trips(spark, folder)
     return analytics.agency_spend(s["silver_viagem"], s["silver_pagamento"])
 
 
@@ -344,7 +353,7 @@ def scan_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_table(spark: SparkSession, folder: str) -> DataFrame:
-    s = _silver(spark, folder)
+    s = _joined_to_trips(spark, folder)
     return jobs.gold_table(_layers(spark), s["silver_viagem"], s["silver_pagamento"])
 
 
@@ -356,7 +365,7 @@ def gold_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def q7_top_paying_agencies(spark: SparkSession, folder: str) -> DataFrame:
     layers = _layers(spark)
-    s = _silver(spark, folder)
+    s = _joined_to_trips(spark, folder)
     jobs.gold_table(layers, s["silver_viagem"], s["silver_pagamento"])
     return analytics.top_paying_agencies(layers.table(GOLD_TABLE))
 

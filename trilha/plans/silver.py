@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trilha.functions.parse import clean_column
-from trilha.functions.text import trim_spaces
+from trilha.functions.text import blank_to_null, trim_spaces
 from trilha.operators.keys import with_row_id
-from trilha.schemas import SILVER_COLUMNS, SURROGATE_KEYS, TOTAL_TYPE
+from trilha.schemas import AMOUNT, DATE, SILVER_COLUMNS, SURROGATE_KEYS, TOTAL_TYPE, UNSIGNED
 
 # Columns Silver trips keep from Raw, in Silver order, still as text.
 TRIP_KEPT_COLUMNS = [c for c, _, _ in SILVER_COLUMNS["silver_viagem"]]
@@ -64,18 +64,30 @@ def known_children(raw_child: DataFrame, raw_viagem: DataFrame) -> DataFrame:
 
 
 def silver_children(raw_child: DataFrame, raw_viagem: DataFrame, table: str,
-                    strict: bool = True, with_ids: bool = True) -> DataFrame:
+                    strict: bool = True, with_ids: bool = True, drop_orphans: bool = True) -> DataFrame:
     """Silver rows of child ``table`` from raw child rows whose trip is in ``raw_viagem``.
 
     ``raw_viagem`` only needs an ``id_viagem`` column; it may be raw trips or
     any set of trip ids.
+
+    With ``drop_orphans=False`` the orphan rows are kept, for plans that
+    inner-join the rows to trips anyway (the semi join would be a second join
+    on the same key). Values are then parsed leniently, since orphans must not
+    fail a job, and the column ``__unparsed`` counts the values of the row that
+    did not parse; such plans must fail when a row that reaches a trip has any.
     """
     key = SURROGATE_KEYS[table]
     # Ids are taken on the scan, before the semi join shuffles rows around.
     src = with_row_id(raw_child, key) if with_ids else raw_child
-    kept = known_children(src, raw_viagem)
-    cols = [clean_column(c, k, strict) for c, k, _ in SILVER_COLUMNS[table]]
-    return kept.select(*([F.col(key)] if with_ids else []), *cols)
+    ids = [F.col(key)] if with_ids else []
+    if drop_orphans:
+        kept = known_children(src, raw_viagem)
+        return kept.select(*ids, *[clean_column(c, k, strict) for c, k, _ in SILVER_COLUMNS[table]])
+    typed = [(c, k) for c, k, _ in SILVER_COLUMNS[table] if k in (AMOUNT, DATE, UNSIGNED)]
+    unparsed = sum((F.when(blank_to_null(c).isNotNull() & clean_column(c, k, strict=False).isNull(), 1)
+                    .otherwise(0) for c, k in typed), F.lit(0))
+    return src.select(*ids, *[clean_column(c, k, strict=False) for c, k, _ in SILVER_COLUMNS[table]],
+                      unparsed.alias("__unparsed"))
 
 
 def silver_payments(raw_pagamento: DataFrame, raw_viagem: DataFrame,
@@ -93,13 +105,15 @@ def silver_legs(raw_trecho: DataFrame, raw_viagem: DataFrame,
     return silver_children(raw_trecho, raw_viagem, "silver_trecho", strict, with_ids)
 
 
-def build_silver(raw: dict[str, DataFrame], strict: bool = True,
-                 with_ids: bool = True) -> dict[str, DataFrame]:
-    """All four Silver tables from the four Raw tables, keyed by Silver table name."""
+def build_silver(raw: dict[str, DataFrame], strict: bool = True, with_ids: bool = True,
+                 drop_orphans: bool = True) -> dict[str, DataFrame]:
+    """All four Silver tables from the four Raw tables, keyed by Silver table name.
+
+    ``drop_orphans=False`` keeps children of unknown trips; see ``silver_children``.
+    """
     v = raw["raw_viagem"]
-    return {
-        "silver_viagem": silver_trips(v, strict),
-        "silver_pagamento": silver_payments(raw["raw_pagamento"], v, strict, with_ids),
-        "silver_passagem": silver_tickets(raw["raw_passagem"], v, strict, with_ids),
-        "silver_trecho": silver_legs(raw["raw_trecho"], v, strict, with_ids),
-    }
+    tables = {"silver_viagem": silver_trips(v, strict)}
+    for raw_table, table in (("raw_pagamento", "silver_pagamento"), ("raw_passagem", "silver_passagem"),
+                             ("raw_trecho", "silver_trecho")):
+        tables[table] = silver_children(raw[raw_table], v, table, strict, with_ids, drop_orphans)
+    return tables
