@@ -146,3 +146,17 @@ def test_stored_silver_is_bucketed_by_trip(spark, layers):
     plan = per_trip._jdf.queryExecution().executedPlan().toString()
     assert "Bucketed: true" in plan and "Exchange" not in plan
     assert layers.table("silver_trecho").count() == 6
+
+
+def test_type_bounds_judge_text_by_width_and_typed_values_by_parsing(spark):
+    from trilha.operators.quality import check_type_bounds
+
+    # Made-up trips: a 21-character id, a long but valid amount, a 9-integer-digit amount, a bad date.
+    trips = raw_frame(spark, "raw_viagem", [
+        dict(id_viagem="1" * 21, nome_orgao_superior="A"),
+        dict(id_viagem="002", nome_orgao_superior="A", valor_diarias="0000000000000000000000000001,00"),
+        dict(id_viagem="003", nome_orgao_superior="A", valor_passagens="123.456.789,00"),
+        dict(id_viagem="004", nome_orgao_superior="A", data_fim="31/02/2025"),
+    ])
+    got = {r.column_name: r.violations for r in check_type_bounds({"silver_viagem": trips}).collect()}
+    assert got == {"id_viagem": 1, "valor_passagens": 1, "data_fim": 1}

@@ -120,19 +120,22 @@ def distinct_sequences(raw_trecho: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- Silver constraints
 
 def type_bound_flags(table: str) -> list[tuple[str, Column]]:
-    """(column, violation condition) over raw text for every column of a Silver table."""
+    """(column, violation condition) over raw text for every column of a Silver table.
+
+    Text columns must fit their width in characters; typed columns must parse
+    (an amount must also fit decimal(10,2), a sequence a 32-bit int).
+    """
     out = []
     for c, kind, width in SILVER_COLUMNS[table]:
         t = trim_spaces(c) if kind == REQUIRED else blank_to_null(c)
-        too_wide = F.length(t) > F.lit(width)
         if kind in (REQUIRED, TEXT):
-            bad = too_wide
+            bad = F.length(t) > F.lit(width)
         elif kind == DATE:
-            bad = too_wide | (t.isNotNull() & parse_date(c).isNull())
+            bad = t.isNotNull() & parse_date(c).isNull()
         elif kind == AMOUNT:
-            bad = too_wide | (t.isNotNull() & parse_amount(c).isNull())
+            bad = t.isNotNull() & parse_amount(c).isNull()
         elif kind == UNSIGNED:
-            bad = too_wide | (t.isNotNull() & parse_unsigned(c).isNull())
+            bad = t.isNotNull() & parse_unsigned(c).isNull()
         else:
             raise ValueError(kind)
         out.append((c, F.coalesce(bad, F.lit(False))))
