@@ -11,6 +11,8 @@ replaces what an earlier run left there.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 SLOTS = ("a", "b")
@@ -117,30 +119,36 @@ class Layers:
         self.create()
         partition_by = partition_by or {}
         bucket_by = bucket_by or {}
-        written = {}
+        targets = {table: self.slot_path(table, self._idle_slot(table)) for table in tables}
+        # The tables of one refresh are written as concurrent jobs; repointing waits for all of them.
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            futures = [pool.submit(self._write_slot, table, df, targets[table], partition_by.get(table),
+                                   bucket_by.get(table)) for table, df in tables.items()]
+            for future in futures:
+                future.result()
         for table, df in tables.items():
-            slot = self._idle_slot(table)
-            path = self.slot_path(table, slot)
             if bucket_by.get(table):
-                cols, n = bucket_by[table]
-                staging = self.name(f"__{table}_{slot}")
-                self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
-                (df.repartition(n, *cols).write.mode("overwrite").option("partitionOverwriteMode", "static")
-                 .bucketBy(n, *cols).sortBy(*cols).option("path", path).format("parquet").saveAsTable(staging))
-                # Dropping the staging entry of an external table keeps its files.
-                self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
+                self._point_bucketed(table, targets[table], df.schema.toDDL(), *bucket_by[table])
             else:
-                # Static overwrite: the whole idle slot is replaced whatever the session default.
-                writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format("parquet")
-                if partition_by.get(table):
-                    writer = writer.partitionBy(*partition_by[table])
-                writer.save(path)
-            written[table] = (path, df.schema)
-        for table, (path, schema) in written.items():
-            if bucket_by.get(table):
-                self._point_bucketed(table, path, schema.toDDL(), *bucket_by[table])
-            else:
-                self._point(table, path, partition_by.get(table))
+                self._point(table, targets[table], partition_by.get(table))
+
+    def _write_slot(self, table: str, df: DataFrame, path: str, partition_by: list[str] | None,
+                    buckets: tuple[list[str], int] | None) -> None:
+        if buckets:
+            slot = path.rstrip("/").rsplit("/", 1)[1]
+            cols, n = buckets
+            staging = self.name(f"__{table}_{slot}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
+            (df.repartition(n, *cols).write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .bucketBy(n, *cols).sortBy(*cols).option("path", path).format("parquet").saveAsTable(staging))
+            # Dropping the staging entry of an external table keeps its files.
+            self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
+        else:
+            # Static overwrite: the whole idle slot is replaced whatever the session default.
+            writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format("parquet")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.save(path)
 
     def _point_bucketed(self, table: str, path: str, ddl: str, cols: list[str], n: int) -> None:
         names = ", ".join(cols)
