@@ -160,3 +160,10 @@ def test_type_bounds_judge_text_by_width_and_typed_values_by_parsing(spark):
     ])
     got = {r.column_name: r.violations for r in check_type_bounds({"silver_viagem": trips}).collect()}
     assert got == {"id_viagem": 1, "valor_passagens": 1, "data_fim": 1}
+
+
+def test_odd_rows_are_refused_for_repeated_leg_sequences(spark, layers, odd):
+    raw = read_raw_tables(spark, odd)
+    with pytest.raises(jobs.ValidationError, match="unique silver_trecho"):
+        jobs.reload_silver(layers, raw)
+    assert not layers.exists("silver_viagem")

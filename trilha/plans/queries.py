@@ -34,7 +34,7 @@ def _silver(spark: SparkSession, folder: str, with_ids: bool = False) -> dict[st
 
 
 def _joined_to_trips(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Silver tables for the Gold aggregate, which inner-joins payments to trips.
+    """Silver tables for plans built on the Gold aggregate, which inner-joins payments to trips.
 
     The join itself drops payments of unknown trips, so they are not removed
     beforehand by a separate semi join on the same key.
@@ -238,7 +238,7 @@ def gold_agency_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def authorised_vs_paid(spark: SparkSession, folder: str) -> DataFrame:
-    s = _silver(spark, folder)
+    s = _joined_to_trips(spark, folder)
     gold = analytics.agency_spend(s["silver_viagem"], s["silver_pagamento"])
     return analytics.authorised_vs_paid(s["silver_viagem"], gold)
 
