@@ -132,3 +132,22 @@ def test_gold_without_semi_join_ignores_bad_orphans_and_fails_on_known_bad_value
     loose = build(raw, with_ids=False, drop_orphans=False)
     with pytest.raises(Exception, match="invalid payment value"):
         analytics.agency_spend(loose["silver_viagem"], loose["silver_pagamento"]).collect()
+
+
+def test_destinations_without_semi_join_ignore_bad_orphans_and_fail_on_known_bad_values(spark):
+    from trilha.plans.silver import build_silver as build
+
+    raw = dict(golden_raw(spark))
+    # Made-up legs: an unreadable per-diem count on an orphan must not matter; on a known trip it must fail.
+    raw["raw_trecho"] = raw["raw_trecho"].unionByName(raw_frame(spark, "raw_trecho", [
+        dict(id_viagem="998", sequencia_trecho="1", destino_cidade="Santos", destino_uf="São Paulo",
+             numero_diarias="x")]))
+    loose = build(raw, with_ids=False, drop_orphans=False)
+    got = rows(analytics.costliest_destinations(loose["silver_trecho"], loose["silver_viagem"], min_trips=2))
+    assert got == [("Santos/São Paulo", 2, 1005.0), ("Brasília/Distrito Federal", 2, 855.0)]
+    raw["raw_trecho"] = raw["raw_trecho"].unionByName(raw_frame(spark, "raw_trecho", [
+        dict(id_viagem="003", sequencia_trecho="9", destino_cidade="Santos", destino_uf="São Paulo",
+             numero_diarias="x")]))
+    loose = build(raw, with_ids=False, drop_orphans=False)
+    with pytest.raises(Exception, match="invalid leg value"):
+        analytics.costliest_destinations(loose["silver_trecho"], loose["silver_viagem"], min_trips=2).collect()

@@ -336,10 +336,11 @@ def destination_labels(legs: DataFrame) -> DataFrame:
                        city_state_label(F.col("destino_cidade"), F.col("destino_uf")).alias("destino"))
 
 
-def legs_with_destination(legs: DataFrame) -> DataFrame:
+def legs_with_destination(legs: DataFrame, keep_unparsed: bool = False) -> DataFrame:
     """Legs whose destination city and state are both present."""
+    cols = ["id_viagem", "sequencia_trecho", "destino_cidade", "destino_uf"]
     return legs.filter(F.col("destino_cidade").isNotNull() & F.col("destino_uf").isNotNull()).select(
-        "id_viagem", "sequencia_trecho", "destino_cidade", "destino_uf")
+        *cols, *(["__unparsed"] if keep_unparsed else []))
 
 
 DEST_KEYS = ["destino_cidade", "destino_uf"]
@@ -353,13 +354,26 @@ def legs_by_destination(legs: DataFrame) -> DataFrame:
     return merged.select(city_state_label(*DEST_LABELS).alias("destino"), "qtd_trechos")
 
 
-def _destination_trips(legs: DataFrame, trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(legs per exact destination spelling and trip, one row per destination group and trip with its total)."""
-    pre = legs_with_destination(legs).groupBy(*group_columns(DEST_KEYS), *DEST_KEYS, "id_viagem").agg(
-        F.count(F.lit(1)).alias("n"))
-    pairs = pre.groupBy("__group0", "__group1", "id_viagem").agg(F.sum("n").alias("n"))
-    with_total = pairs.join(trips.select("id_viagem", "valor_total"), "id_viagem", "inner")
-    return pre, with_total
+def _destination_trips(legs: DataFrame, trips: DataFrame) -> DataFrame:
+    """One row per destination spelling, trip and trip total, for legs whose trip exists.
+
+    Legs are first reduced to one row per exact destination spelling and trip;
+    the inner join with trips then both attaches the trip's net total and
+    drops legs of unknown trips, so ``legs`` may still hold orphans (see
+    ``silver_children``). The rows carry the ``__group`` keys of both parts.
+    """
+    partial = [F.count(F.lit(1)).alias("n")]
+    checked = "__unparsed" in legs.columns
+    if checked:
+        partial.append(F.sum("__unparsed").alias("bad"))
+    pre = legs_with_destination(legs, keep_unparsed=checked).groupBy(
+        *group_columns(DEST_KEYS), *DEST_KEYS, "id_viagem").agg(*partial)
+    known = pre.join(trips.select("id_viagem", "valor_total"), "id_viagem", "inner")
+    if checked:
+        # Legs still holding orphans were parsed leniently; a bad value of a known trip fails here.
+        guard = F.raise_error(F.format_string("invalid leg value for trip %s", F.col("id_viagem")))
+        known = known.withColumn("n", F.when(F.col("bad") == 0, F.col("n")).otherwise(guard)).drop("bad")
+    return known
 
 
 def trip_destination_pairs(legs: DataFrame, trips: DataFrame) -> DataFrame:
@@ -369,8 +383,9 @@ def trip_destination_pairs(legs: DataFrame, trips: DataFrame) -> DataFrame:
     to large rows; the label table (one row per destination group) is
     broadcast after a size check.
     """
-    pre, pairs = _destination_trips(legs, trips)
-    labelled = label_groups(pairs, pre, DEST_KEYS, DEST_LABELS, large_result=True)
+    known = _destination_trips(legs, trips)
+    pairs = known.groupBy("__group0", "__group1", "id_viagem", "valor_total").agg(F.sum("n").alias("n"))
+    labelled = label_groups(pairs, known, DEST_KEYS, DEST_LABELS, large_result=True)
     return labelled.select(F.col("cidade_label").alias("destino_cidade"), F.col("uf_label").alias("destino_uf"),
                            "id_viagem", "valor_total")
 
@@ -381,11 +396,12 @@ def destinations_min_trips(legs: DataFrame, trips: DataFrame, min_trips: int = 3
     Counted per destination group before any label is attached, so labels
     join only the destinations that pass the threshold.
     """
-    pre, pairs = _destination_trips(legs, trips)
+    known = _destination_trips(legs, trips)
+    pairs = known.groupBy("__group0", "__group1", "id_viagem", "valor_total").agg(F.sum("n").alias("n"))
     per_group = pairs.groupBy("__group0", "__group1").agg(
         F.count(F.lit(1)).alias("qtd_viagens"), F.sum("valor_total").alias("s")).filter(
         F.col("qtd_viagens") >= min_trips)
-    labelled = label_groups(per_group, pre, DEST_KEYS, DEST_LABELS)
+    labelled = label_groups(per_group, known, DEST_KEYS, DEST_LABELS)
     return labelled.select(city_state_label("cidade_label", "uf_label").alias("destino"), "qtd_viagens",
                            _mean("s", "qtd_viagens").alias("custo_medio"))
 

@@ -34,9 +34,10 @@ def _silver(spark: SparkSession, folder: str, with_ids: bool = False) -> dict[st
 
 
 def _joined_to_trips(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Silver tables for plans built on the Gold aggregate, which inner-joins payments to trips.
+    """Silver tables for plans that inner-join every child row to its trip.
 
-    The join itself drops payments of unknown trips, so they are not removed
+    Used by the Gold aggregate (payments) and the destination reports (legs):
+    the join itself drops children of unknown trips, so they are not removed
     beforehand by a separate semi join on the same key.
     """
     return build_silver(read_raw_tables(spark, folder), strict=True, with_ids=False, drop_orphans=False)
@@ -276,17 +277,17 @@ def legs_by_destination_label(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_destination_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    s = _silver(spark, folder)
+    s = _joined_to_trips(spark, folder)
     return analytics.trip_destination_pairs(s["silver_trecho"], s["silver_viagem"])
 
 
 def destinations_min_trips(spark: SparkSession, folder: str) -> DataFrame:
-    s = _silver(spark, folder)
+    s = _joined_to_trips(spark, folder)
     return analytics.destinations_min_trips(s["silver_trecho"], s["silver_viagem"])
 
 
 def q2_costliest_destinations(spark: SparkSession, folder: str) -> DataFrame:
-    s = _silver(spark, folder)
+    s = _joined_to_trips(spark, folder)
     return analytics.costliest_destinations(s["silver_trecho"], s["silver_viagem"])
 
 
