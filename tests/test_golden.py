@@ -151,3 +151,16 @@ def test_destinations_without_semi_join_ignore_bad_orphans_and_fail_on_known_bad
     loose = build(raw, with_ids=False, drop_orphans=False)
     with pytest.raises(Exception, match="invalid leg value"):
         analytics.costliest_destinations(loose["silver_trecho"], loose["silver_viagem"], min_trips=2).collect()
+
+
+def test_gold_check_holds_when_only_trip_counts_are_read(spark):
+    from trilha.plans.silver import build_silver as build
+
+    raw = dict(golden_raw(spark))
+    # Made-up payment with an unreadable amount on a known trip.
+    raw["raw_pagamento"] = raw["raw_pagamento"].unionByName(
+        raw_frame(spark, "raw_pagamento", [dict(id_viagem="003", tipo_pagamento="DIÁRIAS", valor="12x")]))
+    loose = build(raw, with_ids=False, drop_orphans=False)
+    gold = analytics.agency_spend(loose["silver_viagem"], loose["silver_pagamento"])
+    with pytest.raises(Exception, match="invalid payment value"):
+        gold.select("orgao", "qtd_viagens").collect()

@@ -222,10 +222,12 @@ def agency_spend(trips: DataFrame, payments: DataFrame) -> DataFrame:
     joined = trips.select("id_viagem", "nome_orgao_superior").join(per_trip, "id_viagem", "inner")
     if checked:
         # Payments still holding orphans were parsed leniently; a bad value of a known trip fails here.
+        # The check sits in the group key, which every aggregate needs and which reads both join sides.
         guard = F.raise_error(F.format_string("invalid payment value for trip %s", F.col("id_viagem")))
-        joined = joined.select("id_viagem", "nome_orgao_superior",
-                               F.when(F.col("bad") == 0, F.col("n")).otherwise(guard).alias("n"), "s", "c")
-    joined = with_group_columns(joined, ["nome_orgao_superior"])
+        joined = joined.select("*", F.when(F.col("bad") == 0, group_key(F.col("nome_orgao_superior")))
+                               .otherwise(guard).alias("__group0")).drop("bad")
+    else:
+        joined = with_group_columns(joined, ["nome_orgao_superior"])
     per_group = joined.groupBy("__group0").agg(
         F.count_distinct("id_viagem").alias("qtd_viagens"), F.sum("n").alias("qtd_pagamentos"),
         F.sum("s").cast("decimal(20,2)").alias("total_pago"), F.sum("c").alias("c"))
@@ -371,8 +373,10 @@ def _destination_trips(legs: DataFrame, trips: DataFrame) -> DataFrame:
     known = pre.join(trips.select("id_viagem", "valor_total"), "id_viagem", "inner")
     if checked:
         # Legs still holding orphans were parsed leniently; a bad value of a known trip fails here.
+        # The check sits in the trip total, which every destination report reads, and reads both join sides.
         guard = F.raise_error(F.format_string("invalid leg value for trip %s", F.col("id_viagem")))
-        known = known.withColumn("n", F.when(F.col("bad") == 0, F.col("n")).otherwise(guard)).drop("bad")
+        known = known.withColumn("valor_total", F.when(F.col("bad") == 0, F.col("valor_total")).otherwise(guard))
+        known = known.drop("bad")
     return known
 
 
