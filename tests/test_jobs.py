@@ -167,3 +167,9 @@ def test_odd_rows_are_refused_for_repeated_leg_sequences(spark, layers, odd):
     with pytest.raises(jobs.ValidationError, match="unique silver_trecho"):
         jobs.reload_silver(layers, raw)
     assert not layers.exists("silver_viagem")
+
+
+def test_stream_into_another_lake_starts_over(spark, layers, sf0001, tmp_path):
+    first = counts(ingest_archive_stream(layers, sf0001))
+    elsewhere = Layers(spark, database=layers.database + "_x", root=str(tmp_path / "lake"))
+    assert counts(ingest_archive_stream(elsewhere, sf0001)) == first

@@ -47,11 +47,12 @@ def start_archive_stream(layers: Layers, source: str, checkpoint: str, trigger_o
 def ingest_archive_stream(layers: Layers, folder: str) -> DataFrame:
     """Stream every archive of ``<folder>/raw_files.parquet`` into the Raw tables; rows per table.
 
-    The checkpoint is kept per source folder, so a restart resumes where the
-    previous run stopped and archives already written are not read again.
+    The checkpoint is kept per source folder and lake root, so a restart
+    resumes where the previous run stopped and archives already written are
+    not read again, while a stream into another lake starts from the beginning.
     """
     source = os.path.join(folder, "raw_files.parquet")
-    source_key = hashlib.sha1(source.encode()).hexdigest()[:12]
+    source_key = hashlib.sha1(f"{source}\n{layers.root}".encode()).hexdigest()[:12]
     query = start_archive_stream(layers, source, layers.checkpoint_dir(f"archive_stream_{source_key}"))
     query.awaitTermination()
     frames = []
