@@ -1,9 +1,9 @@
 """Gold aggregate and the business questions, over Silver DataFrames.
 
 Every function takes Silver tables (stored or built lazily from Raw) and
-returns a lazy DataFrame. Text keys group ignoring case and accents; see
-``trilha.operators.collated`` for why the plans aggregate on the exact spelling
-first and merge spellings afterwards.
+returns a lazy DataFrame. Text keys group ignoring case and accents through a
+binary group key; see ``trilha.operators.collated`` for how spellings are
+merged with hash aggregation and labelled with their smallest spelling.
 
 Measures are summed as decimals; means are returned as doubles computed as
 sum / count of the non-NULL values, so no precision is lost before the final
