@@ -98,6 +98,14 @@ def test_incremental_merge_is_idempotent(spark, layers, sf0001):
     archive_trips = read_raw_tables(spark, sf0001)["raw_viagem"].count()
     new_trips = jobs.raw_from_archives(archives)["raw_viagem"].count()
     assert once["silver_viagem"] == (archive_trips, archive_trips + new_trips)
+    from trilha.plans.silver import known_children
+
+    new_raw = jobs.raw_from_archives(archives)
+    all_trips = read_raw_tables(spark, sf0001)["raw_viagem"].unionByName(new_raw["raw_viagem"])
+    for raw_table, silver_table in (("raw_pagamento", "silver_pagamento"), ("raw_passagem", "silver_passagem"),
+                                    ("raw_trecho", "silver_trecho")):
+        before_rows = once[silver_table][0]
+        assert once[silver_table][1] == before_rows + known_children(new_raw[raw_table], all_trips).count()
     assert all(after >= before for before, after in once.values())
     assert all(before == after for before, after in twice.values())
     assert {t: a for t, (_, a) in once.items()} == {t: a for t, (_, a) in twice.items()}

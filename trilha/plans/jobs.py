@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trilha.operators import quality
+from trilha.operators.joins import checked_broadcast
 from trilha.operators.quality import union_all
 from trilha.functions.text import group_key_sql
 from trilha.plans import analytics
@@ -251,8 +252,10 @@ def incremental_silver_merge(layers: Layers, archives: DataFrame) -> DataFrame:
     counts_before = {t: df.count() for t, df in before.items()}
     new_raw = raw_from_archives(archives)
 
+    # The delivery is small next to stored Silver: its trip ids are broadcast after a size check,
+    # so the stored tables stream through the anti joins without being shuffled.
     new_trips = silver_trips(new_raw["raw_viagem"])
-    new_ids = trip_ids(new_raw["raw_viagem"]).distinct()
+    new_ids = checked_broadcast(trip_ids(new_raw["raw_viagem"]).distinct())
     kept_trips = before["silver_viagem"].join(new_ids, "id_viagem", "left_anti")
     merged = {"silver_viagem": kept_trips.unionByName(new_trips)}
     merged_ids = merged["silver_viagem"].select("id_viagem")
@@ -264,7 +267,10 @@ def incremental_silver_merge(layers: Layers, archives: DataFrame) -> DataFrame:
         old = before[silver_table]
         offset = old.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
         kept = old.join(new_ids, "id_viagem", "left_anti")
-        fresh = silver_children(new_raw[raw_table], merged_ids, silver_table)
+        # Trips the new child rows point at, looked up with the (small) set of their ids.
+        child_ids = checked_broadcast(trip_ids(new_raw[raw_table]).distinct())
+        reachable = merged_ids.join(child_ids, "id_viagem", "left_semi")
+        fresh = silver_children(new_raw[raw_table], reachable, silver_table)
         fresh = fresh.withColumn(key, F.col(key) + F.lit(offset))
         merged[silver_table] = kept.unionByName(fresh)
 
