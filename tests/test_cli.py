@@ -22,3 +22,11 @@ def test_prints_a_query(spark, sf0001, capsys):
 def test_rejects_unknown_names(sf0001):
     with pytest.raises(SystemExit):
         main(["no_such_query", sf0001])
+
+
+def test_writes_a_query_result(spark, sf0001, tmp_path):
+    out = str(tmp_path / "top")
+    main(["q1_top_agencies_by_cost", sf0001, "--output", out])
+    written = spark.read.parquet(out)
+    assert written.columns == ["orgao", "qtd_viagens", "custo_total", "custo_medio"]
+    assert written.count() == 5
