@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trilha.llm import decontaminate, mixing, quality_rules, secrets, sharding
+from trilha.llm import decontaminate, mixing, near_duplicates, quality_rules, secrets, sharding
 from trilha.llm.ordering import stored
 
 
@@ -50,3 +50,8 @@ def documents_in_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mixture of one and a half times the corpus takes."""
     documents, _ = mixing.plan_mixture(_table(spark, folder, "documents"), mixing.rotating_weights((3, 1, 2)))
     return documents.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-identical documents that each document belongs to, by four-word shingles."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), shingle_words=4)
