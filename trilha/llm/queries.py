@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trilha.llm import decontaminate, mixing, near_duplicates, quality_rules, secrets, sharding
+from trilha.llm import decontaminate, mixing, near_duplicates, ordinal_quality, quality_rules, secrets, sharding, toxicity
 from trilha.llm.ordering import stored
 
 
@@ -55,3 +55,24 @@ def documents_in_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-identical documents that each document belongs to, by four-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), shingle_words=4)
+
+
+def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; labels of every fourth document or so are held out from learning."""
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").where(~_fold(4))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels), carry=("doc_id", "lang"))
+    return scored.select("doc_id", _fold(4).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "flagged")
+
+
+def _fold(folds: int) -> F.Column:
+    """Whether a document belongs to the held-out fold of its id's checksum."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 2, F.lit(False))
+
+
+def graded_quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade of every document: 0 for junk, 1 for sound but toxic text, 2 for sound and civil text."""
+    docs = _table(spark, folder, "documents")
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("toxic") == 0, 2)
+    model = ordinal_quality.fit_grades(docs, _table(spark, folder, "labels").select("doc_id", grade.alias("grade")), grades=3)
+    return ordinal_quality.grade_documents(docs, model, at_least=1)

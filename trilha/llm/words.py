@@ -121,9 +121,12 @@ def slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[tuple[int, int
         row = end
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> Words:
-    """Find and hash the words of texts laid end to end; fold_case ignores the case of A to Z."""
-    inside = ~IS_SPACE[data]
+def split_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False, separators: np.ndarray = IS_SPACE) -> Words:
+    """Find and hash the words of texts laid end to end.
+
+    fold_case ignores the case of A to Z; `separators` marks the bytes that end a word.
+    """
+    inside = ~separators[data]
     begins, closes = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
