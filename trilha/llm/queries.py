@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trilha.llm import decontaminate, mixing, near_duplicates, ordinal_quality, quality_rules, secrets, sharding, toxicity
+from trilha.llm import decontaminate, mixing, near_duplicates, ordinal_quality, quality_rules, repeated_passages, secrets, sharding, toxicity
 from trilha.llm.ordering import stored
 
 
@@ -76,3 +76,9 @@ def graded_quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("toxic") == 0, 2)
     model = ordinal_quality.fit_grades(docs, _table(spark, folder, "labels").select("doc_id", grade.alias("grade")), grades=3)
     return ordinal_quality.grade_documents(docs, model, at_least=1)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to passages that already occur earlier, and a digest of the rest."""
+    kept = repeated_passages.remove_repeats(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
