@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from trilha.llm.ordering import stored
 from trilha.llm.words import mix, slices, split_words
+from trilha.operators.joins import checked_broadcast
 
 SHINGLE_WORDS, MIN_CONTAINMENT = 5, 0.8
 SAMPLES = 24
@@ -123,5 +125,5 @@ def _search_block(docs: DataFrame, block: pa.Table, containment: float) -> DataF
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, containment: float = MIN_CONTAINMENT) -> DataFrame:
     """The documents that hold no test item, with all their columns; rows without doc_id stay."""
-    held = find_benchmark_items(docs, benchmark, containment).select(F.col("doc_id")).distinct()
-    return docs.join(held, "doc_id", "left_anti").select(*docs.columns)
+    held = stored(find_benchmark_items(docs, benchmark, containment).select("doc_id").distinct())
+    return docs.join(checked_broadcast(held, 1_000_000), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

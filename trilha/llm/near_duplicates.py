@@ -200,3 +200,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .withColumn("component_id", F.coalesce("component_id", "doc_id"))
         .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
     )
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each class, with all its columns; of rows that repeat a doc_id one stays.
+
+    Rows without doc_id stay.
+    """
+    found = stored(near_duplicates(docs, shingle_words, percent).select("doc_id", "kept"))
+    ids = found.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("_rows"), F.max("kept").alias("_kept"))
+    special = ids.where("_rows > 1 or not _kept")
+    marked = docs.join(checked_broadcast(special, 1_000_000), "doc_id", "left")
+    once = marked.where("_rows is null")
+    repeated = marked.where("_rows > 1 and _kept").dropDuplicates(["doc_id"])
+    return once.unionAll(repeated).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from trilha.llm.hashed_text import SIZE, FeatureMatrix, linear_scores
 from trilha.llm.samples import Adam, labelled_sample, sigmoid
-from trilha.llm.words import IS_SPACE, map_texts, split_words, sums
+from trilha.llm.words import IS_SPACE, filter_texts, map_texts, split_words, sums
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 MIN_WORDS, MAX_REPEATED_PERCENT, MIN_PROBABILITY = 50, 50, 0.5
@@ -88,6 +88,14 @@ def text_statistics(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return words.counts, letters, sums(SYMBOLS[data], offsets), again, sums(covered, words.first)
 
 
+def judge(model: QualityModel, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The values of FIELDS for texts laid end to end."""
+    counts, *others, repeats = text_statistics(data, offsets)
+    failed = (counts < MIN_WORDS) | (100 * repeats > MAX_REPEATED_PERCENT * counts)
+    probability = sigmoid(model.slope * linear_scores(data, offsets, model.weights) + model.offset)
+    return counts, *others, repeats, failed, probability, ~failed & (probability >= MIN_PROBABILITY)
+
+
 def apply_quality_rules(docs: DataFrame, model: QualityModel, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """One row per document with its statistics, calibrated quality probability and verdict.
 
@@ -96,12 +104,10 @@ def apply_quality_rules(docs: DataFrame, model: QualityModel, carry: tuple[str,
     rejected; repeated rows get the same verdict; a carried column named like an output gives way.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    return map_texts(docs, FIELDS, lambda data, offsets: judge(shared.value, data, offsets), carry=carry)
 
-    def compute(data: np.ndarray, offsets: np.ndarray) -> tuple:
-        model = shared.value
-        counts, *others, repeats = text_statistics(data, offsets)
-        failed = (counts < MIN_WORDS) | (100 * repeats > MAX_REPEATED_PERCENT * counts)
-        probability = sigmoid(model.slope * linear_scores(data, offsets, model.weights) + model.offset)
-        return counts, *others, repeats, failed, probability, ~failed & (probability >= MIN_PROBABILITY)
 
-    return map_texts(docs, FIELDS, compute, carry=carry)
+def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The documents that the quality rules keep, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return filter_texts(docs, lambda data, offsets: judge(shared.value, data, offsets)[-1])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trilha.llm import decontaminate, mixing, near_duplicates, ordinal_quality, quality_rules, repeated_passages, secrets, sharding, toxicity
+from trilha.llm import decontaminate, language_model, mixing, near_duplicates, ordinal_quality, quality_rules, repeated_passages, secrets, sharding, toxicity
 from trilha.llm.ordering import stored
 
 
@@ -82,3 +82,10 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to passages that already occur earlier, and a digest of the rest."""
     kept = repeated_passages.remove_repeats(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under the documents outside the held-out fold."""
+    docs = _table(spark, folder, "documents")
+    scores = language_model.score_texts(docs, docs.where(~_fold(7)))
+    return scores.select("doc_id", _fold(7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")

@@ -168,3 +168,14 @@ def map_texts(
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in carry), *new], [*carry, *fields])
 
     return rows.mapInArrow(run, schema)
+
+
+def filter_texts(docs: DataFrame, keep: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """The rows, with all their columns, whose whole text passes `keep`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            masks = [keep(data, offsets) for _, _, data, offsets in slices(batch.column("text"))]
+            yield batch.filter(pa.array(np.concatenate([np.zeros(0, bool), *masks])))
+
+    return docs.mapInArrow(run, docs.schema)
