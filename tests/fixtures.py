@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import io
+import zipfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trilha.schemas import RAW_COLUMNS, raw_schema
@@ -61,3 +64,11 @@ def golden_raw(spark: SparkSession) -> dict[str, DataFrame]:
         "raw_passagem": raw_frame(spark, "raw_passagem", tickets),
         "raw_trecho": raw_frame(spark, "raw_trecho", legs),
     }
+
+
+def make_archive(members: dict[str, str]) -> bytes:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for name, text in members.items():
+            zf.writestr(name, text.encode("latin-1"))
+    return buf.getvalue()

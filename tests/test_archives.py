@@ -10,6 +10,7 @@ import zipfile
 import pyarrow.parquet as pq
 import pytest
 
+from fixtures import make_archive
 from trilha.plans import jobs
 from trilha.schemas import ARCHIVE_MEMBERS, RAW_COLUMNS
 from trilha.sources.archives import archive_members, field_count_report, member_records
@@ -29,14 +30,6 @@ def brute_force_records(folder, member):
     return out
 
 
-def make_archive(members: dict[str, str]) -> bytes:
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-        for name, text in members.items():
-            zf.writestr(name, text.encode("latin-1"))
-    return buf.getvalue()
-
-
 @pytest.mark.parametrize("member", list(ARCHIVE_MEMBERS))
 def test_member_rows_equal_brute_force(spark, sf001, member):
     archives = spark.read.parquet(os.path.join(sf001, "raw_files.parquet"))
@@ -114,13 +107,13 @@ def test_small_chunks_give_the_same_records(spark, sf001, chunk_bytes):
     assert sorted(got) == sorted(brute_force_records(sf001, "2025_Viagem.csv"))
 
 
-def test_record_aligned_cut_skips_quoted_newlines():
-    from trilha.sources.archives import record_aligned_cut
+def test_whole_records_end_outside_quotes():
+    from trilha.sources.archives import whole_records
 
-    buf = b'a;"x\r\ny";b\r\nc;d\r\ne;"open\r\n'
-    assert record_aligned_cut(buf, len(buf)) == buf.index(b"e;")
-    assert record_aligned_cut(b'a;"x\ny', 6) == -1
-    assert record_aligned_cut(b'a;""""\nb', 8) == 7
+    assert whole_records(b'a;"x\ny";b\nc;d') == len(b'a;"x\ny";b\n')
+    assert whole_records(b'a;"x\ny') == 0
+    assert whole_records(b'a 5" b\n"c') == len(b'a 5" b\n')
+    assert whole_records(b"") == 0
 
 
 def test_quoted_newlines_across_chunk_edges(spark):
@@ -138,3 +131,16 @@ def test_quoted_newlines_across_chunk_edges(spark):
         got = {r.id_viagem: r.motivo for r in
                jobs.checked_member_table(archives, "2025_Viagem.csv", chunk_bytes=chunk_bytes).collect()}
         assert got == {f"{i:03d}": f'linha\r\n{i};"q"\r\nfim' for i in range(30)}
+
+
+def test_stray_quotes_and_long_fields_do_not_depend_on_chunks(spark):
+    # Made-up members: a quote inside an unquoted field, quoted line breaks, text after a closing quote, blank lines.
+    width = len(RAW_COLUMNS["raw_viagem"])
+    rest = ";" * (width - 2)
+    body = "H" + ";" * (width - 1) + "\r\n" + (
+        f'1;tela 5" nova{rest}\r\n2;"a\r\nb;""c"""{rest}\r\n\r\n3;"x"y"z{rest}\n4;{"w" * 200_000}{rest}\r\n') * 3
+    archives = spark.createDataFrame([(1, make_archive({"2025_Viagem.csv": body}))], "file_id long, content binary")
+    want = sorted([("1", 'tela 5" nova'), ("2", 'a\r\nb;"c"'), ("3", 'xy"z'), ("4", "w" * 200_000)] * 3)
+    for chunk_bytes in (64, 5_000, 32 << 20):
+        rows = jobs.checked_member_table(archives, "2025_Viagem.csv", chunk_bytes=chunk_bytes)
+        assert sorted((r[0], r[1]) for r in rows.collect()) == want

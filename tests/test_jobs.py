@@ -7,8 +7,9 @@ import uuid
 
 import pytest
 
-from fixtures import golden_raw, raw_frame
+from fixtures import golden_raw, make_archive, raw_frame
 from trilha.plans import jobs
+from trilha.schemas import RAW_COLUMNS, export_members
 from trilha.sources.catalog import Layers
 from trilha.sources.raw import read_archives, read_raw_tables
 from trilha.streaming.archive_stream import ingest_archive_stream
@@ -120,7 +121,9 @@ def test_stream_restart_neither_loses_nor_repeats(spark, layers, sf0001):
     assert first == again == batch
     # A new session knows no tables; the restart finds the stored ones without reading archives again.
     for table in first:
-        spark.sql(f"DROP TABLE IF EXISTS {layers.name(table)}")
+        assert layers.table(table).columns == RAW_COLUMNS[table]
+        spark.sql(f"DROP VIEW {layers.name(table)}")
+        spark.sql(f"DROP TABLE {layers.name(table)}_por_arquivo")
     assert counts(ingest_archive_stream(layers, sf0001)) == batch
 
 
@@ -128,7 +131,7 @@ def test_monthly_spend_is_partitioned_by_month(spark, layers):
     trips = jobs.build_silver(golden_raw(spark))["silver_viagem"]
     out = jobs.monthly_spend(layers, trips)
     assert {r.mes for r in out.collect()} == {"2025-03", "2025-02", "2025-01"}
-    path = layers.slot_path("gold_gasto_mensal", layers.current_slot("gold_gasto_mensal"))
+    path = layers.location("gold_gasto_mensal")
     folders = os.listdir(path.removeprefix("file:"))
     assert "mes=2025-03" in folders
 
@@ -181,3 +184,29 @@ def test_stream_into_another_lake_starts_over(spark, layers, sf0001, tmp_path):
     first = counts(ingest_archive_stream(layers, sf0001))
     elsewhere = Layers(spark, database=layers.database + "_x", root=str(tmp_path / "lake"))
     assert counts(ingest_archive_stream(elsewhere, sf0001)) == first
+
+
+def test_results_survive_later_refreshes(spark, layers, sf0001):
+    archives = read_archives(spark, sf0001)
+    sizes = jobs.run_all_layers(layers, archives)
+    leading = jobs.analyse_layers(layers)
+    jobs.run_all_layers(layers, archives)
+    jobs.run_all_layers(Layers(spark, layers.database), archives)
+    parsed = {t: rows.count() for t, rows in jobs.raw_from_archives(archives).items()}
+    assert {r.table_name: r.rows for r in sizes.collect() if r.table_name in parsed} == parsed
+    # No destination of this small archive has the 30 trips that the second question asks for.
+    assert [r.question for r in leading.collect()] == ["q1", "q3", "q4", "q5", "q6", "q7"]
+
+
+def test_merge_refuses_values_that_are_too_wide(spark, layers):
+    jobs.reload_silver(layers, golden_raw(spark))
+    before = layers.location("silver_viagem")
+    # A made-up archive of another year whose only trip has an agency name of 300 characters.
+    trip = ["99"] + [""] * 21
+    trip[RAW_COLUMNS["raw_viagem"].index("nome_orgao_superior")] = "A" * 300
+    members = {m: ";".join(RAW_COLUMNS[t]) + "\r\n" + (";".join(trip) + "\r\n" if t == "raw_viagem" else "")
+               for m, t in export_members(2026).items()}
+    archives = spark.createDataFrame([(1, "a.zip", make_archive(members))], "file_id long, file_name string, content binary")
+    with pytest.raises(jobs.ValidationError, match="nome_orgao_superior"):
+        jobs.incremental_silver_merge(layers, archives, year=2026)
+    assert layers.location("silver_viagem") == before

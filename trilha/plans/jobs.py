@@ -1,7 +1,7 @@
 """Layer jobs: extract to Raw, transform to Silver, publish Gold, answer the questions.
 
-Each job reads whole tables and writes through ``Layers``, whose slot-based
-publishing keeps a failed run from changing what readers see. Every job can be
+Each job reads whole tables and writes through ``Layers``, whose publishing into
+new folders keeps a failed run from changing what readers see. Every job can be
 rerun from the start: writes replace, never append, and validation runs before
 anything is published.
 """
@@ -18,12 +18,13 @@ from trilha.functions.text import group_key_sql
 from trilha.plans import analytics
 from trilha.plans.silver import build_silver, known_children, silver_children, silver_trips, trip_ids
 from trilha.schemas import (
-    ARCHIVE_MEMBERS,
     GOLD_TABLE,
     GOLD_VIEW,
+    MEMBER_TABLES,
     RAW_COLUMNS,
     SILVER_OF_RAW,
     SURROGATE_KEYS,
+    export_members,
     raw_schema,
     silver_schema,
 )
@@ -68,7 +69,7 @@ def checked_member_table(archives: DataFrame, member: str, keep_file_id: bool =
 
     With ``keep_file_id`` the source archive's ``file_id`` is kept as a last column.
     """
-    table = ARCHIVE_MEMBERS[member]
+    table = MEMBER_TABLES[member.split("_", 1)[1]]
     cols = RAW_COLUMNS[table]
     expected = len(cols)
     recs = member_records(archives, member, chunk_bytes)
@@ -83,14 +84,14 @@ def checked_member_table(archives: DataFrame, member: str, keep_file_id: bool =
     return checked.filter(~F.col("is_header")).drop("is_header")
 
 
-def raw_from_archives(archives: DataFrame) -> dict[str, DataFrame]:
-    """The four Raw tables parsed from every archive, bound by position."""
-    return {table: checked_member_table(archives, member) for member, table in ARCHIVE_MEMBERS.items()}
+def raw_from_archives(archives: DataFrame, year: int = 2025) -> dict[str, DataFrame]:
+    """The four Raw tables parsed from every archive of an export year, bound by position."""
+    return {table: checked_member_table(archives, member) for member, table in export_members(year).items()}
 
 
-def ingest_archives(layers: Layers, archives: DataFrame) -> DataFrame:
+def ingest_archives(layers: Layers, archives: DataFrame, year: int = 2025) -> DataFrame:
     """Unzip every archive, parse its members as text and replace the four Raw tables."""
-    layers.publish(raw_from_archives(archives))
+    layers.publish(raw_from_archives(archives, year))
     return stored_counts(layers, list(RAW_COLUMNS), "raw_table")
 
 
@@ -192,6 +193,13 @@ def seven_answers(layers: Layers, silver: dict[str, DataFrame]) -> dict[str, Dat
     }
 
 
+def store_answers(layers: Layers, silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Answer each question once and keep the answers as tables ``resposta_q1`` to ``resposta_q7``."""
+    answers = seven_answers(layers, silver)
+    layers.publish({f"resposta_{q}": df for q, df in answers.items()})
+    return {q: layers.table(f"resposta_{q}") for q in answers}
+
+
 def leading_row_specs() -> dict[str, tuple]:
     """(answer column, value column, ranking order) of each question's leading row."""
     return {
@@ -218,39 +226,40 @@ def analyse_layers(layers: Layers) -> DataFrame:
     silver = stored_silver(layers)
     gold_table(layers, silver["silver_viagem"], silver["silver_pagamento"])
     gold_view(layers)
-    answers = seven_answers(layers, silver)
-    for df in answers.values():
-        df.collect()
+    answers = store_answers(layers, silver)
     return leading_rows(answers, list(answers))
 
 
-def run_all_layers(layers: Layers, archives: DataFrame) -> DataFrame:
+def run_all_layers(layers: Layers, archives: DataFrame, year: int = 2025) -> DataFrame:
     """Archives -> Raw -> Silver -> Gold -> seven answers; returns the published table sizes."""
     create_layers(layers)
-    ingest_archives(layers, archives)
+    ingest_archives(layers, archives, year)
     reload_silver(layers, stored_raw(layers))
     silver = stored_silver(layers)
     gold_table(layers, silver["silver_viagem"], silver["silver_pagamento"])
     gold_view(layers)
-    for df in seven_answers(layers, silver).values():
-        df.collect()
+    store_answers(layers, silver)
     return stored_counts(layers, [*RAW_COLUMNS, *SILVER_OF_RAW.values(), GOLD_TABLE])
 
 
 # ---------------------------------------------------------------- incremental merge
 
-def incremental_silver_merge(layers: Layers, archives: DataFrame) -> DataFrame:
+def incremental_silver_merge(layers: Layers, archives: DataFrame, year: int = 2025) -> DataFrame:
     """Upsert the trips of new archives, and their children, into the stored Silver tables.
 
     A new trip replaces the stored trip with the same id, and the replaced trip's
     old children go with it. New child rows are kept when their trip exists
     after the merge. New child ids start above the largest stored id, so they
-    never collide with kept rows. The merged tables are validated, then
-    published together.
+    never collide with kept rows. The archives are first stored as parsed, in
+    tables ``entrega_*``, so that the ids come from a scan and stay the same when a
+    task is retried. The merged tables and the widths of the new raw values are
+    validated, then the tables are published together.
     """
     before = stored_silver(layers)
     counts_before = {t: df.count() for t, df in before.items()}
-    new_raw = raw_from_archives(archives)
+    parsed = raw_from_archives(archives, year)
+    layers.publish({f"entrega_{table}": rows for table, rows in parsed.items()})
+    new_raw = {table: layers.table(f"entrega_{table}") for table in parsed}
 
     # The delivery is small next to stored Silver: its trip ids are broadcast after a size check,
     # so the stored tables stream through the anti joins without being shuffled.
@@ -259,6 +268,7 @@ def incremental_silver_merge(layers: Layers, archives: DataFrame) -> DataFrame:
     kept_trips = before["silver_viagem"].join(new_ids, "id_viagem", "left_anti")
     merged = {"silver_viagem": kept_trips.unionByName(new_trips)}
     merged_ids = merged["silver_viagem"].select("id_viagem")
+    arriving = {"silver_viagem": new_raw["raw_viagem"]}
 
     for raw_table, silver_table in SILVER_OF_RAW.items():
         if silver_table == "silver_viagem":
@@ -270,12 +280,13 @@ def incremental_silver_merge(layers: Layers, archives: DataFrame) -> DataFrame:
         # Trips the new child rows point at, looked up with the (small) set of their ids.
         child_ids = checked_broadcast(trip_ids(new_raw[raw_table]).distinct())
         reachable = merged_ids.join(child_ids, "id_viagem", "left_semi")
+        arriving[silver_table] = known_children(new_raw[raw_table], reachable)
         fresh = silver_children(new_raw[raw_table], reachable, silver_table)
         fresh = fresh.withColumn(key, F.col(key) + F.lit(offset))
         merged[silver_table] = kept.unionByName(fresh)
 
-    report = quality.validate_silver(merged, {})
-    assert_valid(report)
+    assert_valid(quality.check_type_bounds(arriving).withColumn("check_name", F.lit("type_bounds")))
+    assert_valid(quality.validate_silver(merged, {}))
     layers.publish(merged, bucket_by=silver_buckets(layers))
     after = stored_silver(layers)
     return union_all([after[t].agg(F.lit(t).alias("table_name"), F.lit(counts_before[t]).alias("rows_before"),

@@ -48,14 +48,22 @@ def raw_schema(table: str) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS[table]])
 
 
-# Archive members and the Raw table each one loads, with the fields a record must carry.
-ARCHIVE_MEMBERS: dict[str, str] = {
-    "2025_Viagem.csv": "raw_viagem",
-    "2025_Pagamento.csv": "raw_pagamento",
-    "2025_Passagem.csv": "raw_passagem",
-    "2025_Trecho.csv": "raw_trecho",
+# The Raw table that each member of an export archive loads, by the member's name without its year.
+MEMBER_TABLES: dict[str, str] = {
+    "Viagem.csv": "raw_viagem",
+    "Pagamento.csv": "raw_pagamento",
+    "Passagem.csv": "raw_passagem",
+    "Trecho.csv": "raw_trecho",
 }
 
+
+def export_members(year: int = 2025) -> dict[str, str]:
+    """Members of an export archive of ``year`` and the Raw table each one loads."""
+    return {f"{year}_{name}": table for name, table in MEMBER_TABLES.items()}
+
+
+ARCHIVE_MEMBERS = export_members()
+
 SILVER_OF_RAW: dict[str, str] = {
     "raw_viagem": "silver_viagem",
     "raw_pagamento": "silver_pagamento",

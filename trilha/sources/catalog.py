@@ -1,21 +1,21 @@
 """The Raw, Silver and Gold layers as tables of the session catalog.
 
 Each table is a Parquet table with an explicit location under the lake root.
-A table owns two storage slots, ``a`` and ``b``. A refresh writes the new rows
-into the slot the table does not point at, and only after every table of the
-refresh has been written are the tables repointed. A failure while writing
-therefore leaves the published tables untouched, a rerun starts over cleanly,
-and no run ever deletes files itself: Spark's overwrite of the idle slot
-replaces what an earlier run left there.
+Every refresh writes into new folders named after its run, and only after every
+table of the refresh has been written are the tables pointed there. A failure
+while writing therefore leaves the published tables untouched, and a result built
+before a refresh still reads the files it was built on. Folders of earlier runs
+stay until the storage's own retention removes them.
 """
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-
-SLOTS = ("a", "b")
+from pyspark.sql.types import StructType
 
 
 def lake_root(spark: SparkSession, database: str) -> str:
@@ -27,14 +27,8 @@ def lake_root(spark: SparkSession, database: str) -> str:
     return f"{warehouse}/{database}.lake"
 
 
-def checkpoint_root(spark: SparkSession, fallback: str) -> str:
-    """The cluster's shared checkpoint folder, or ``fallback`` when the session names none."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return (configured or fallback).rstrip("/")
-
-
 class Layers:
-    """Catalog tables of one database with slot-based, all-or-nothing publishing."""
+    """Catalog tables of one database with all-or-nothing publishing."""
 
     def __init__(self, spark: SparkSession, database: str = "viagens", root: str | None = None):
         self.spark = spark
@@ -45,8 +39,9 @@ class Layers:
     def name(self, table: str) -> str:
         return f"{self.database}.{table}"
 
-    def slot_path(self, table: str, slot: str) -> str:
-        return f"{self.root}/{table}/{slot}"
+    def appended_path(self, table: str) -> str:
+        """Where a table that only grows by partitions keeps them."""
+        return f"{self.root}/{table}/appended"
 
     def silver_buckets(self) -> int:
         """Buckets of the stored Silver tables: ``trilha.silver.buckets``, else the shuffle partitions."""
@@ -54,7 +49,8 @@ class Layers:
         return int(configured) if configured else int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
     def checkpoint_dir(self, purpose: str) -> str:
-        return f"{checkpoint_root(self.spark, self.root + '/_checkpoints')}/{self.database}/{purpose}"
+        """Folder of a stream's progress; it lies in the lake, so any session finds it again."""
+        return f"{self.root}/_checkpoints/{purpose}"
 
     # -- catalog
     def create(self) -> None:
@@ -67,25 +63,37 @@ class Layers:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    def current_slot(self, table: str) -> str | None:
-        if not self.exists(table):
-            return None
+    def _details(self, table: str) -> dict[str, str]:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
-        location = next((r["data_type"] for r in rows if r["col_name"] == "Location"), "")
-        for slot in SLOTS:
-            if location.rstrip("/").endswith(f"/{table}/{slot}"):
-                return slot
-        return None
-
-    def _idle_slot(self, table: str) -> str:
-        return "b" if self.current_slot(table) == "a" else "a"
-
-    def _point(self, table: str, path: str, partition_by: list[str] | None) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.catalog.createTable(self.name(table), path=path, source="parquet")
+        return {r["col_name"]: r["data_type"] for r in rows}
+
+    def location(self, table: str) -> str:
+        """The folder that a stored table points at."""
+        return self._details(table)["Location"].rstrip("/")
+
+    def _point(self, table: str, path: str, schema: StructType, partition_by: list[str] | None = None,
+               buckets: tuple[list[str], int] | None = None) -> None:
+        """Make ``table`` read ``path``; a table of the same shape is moved in place and never missing."""
+        name = self.name(table)
+        if self.exists(table):
+            same_columns = [(f.name, f.dataType) for f in self.table(table).schema] == [(f.name, f.dataType) for f in schema]
+            stored_buckets = int(self._details(table).get("Num Buckets", 0))
+            if same_columns and not partition_by and stored_buckets == (buckets[1] if buckets else 0):
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+                self.spark.catalog.refreshTable(name)
+                return
+            self.spark.sql(f"DROP TABLE {name}")
         if partition_by:
-            self.spark.catalog.recoverPartitions(self.name(table))
-        self.spark.catalog.refreshTable(self.name(table))
+            self.spark.catalog.createTable(name, path=path, source="parquet")
+            self.spark.catalog.recoverPartitions(name)
+        else:
+            clustered = ""
+            if buckets:
+                names = ", ".join(buckets[0])
+                clustered = f"CLUSTERED BY ({names}) SORTED BY ({names}) INTO {buckets[1]} BUCKETS"
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {clustered} LOCATION '{path}'")
+        self.spark.catalog.refreshTable(name)
 
     def path_exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -93,22 +101,21 @@ class Layers:
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(hpath))
 
-    def attach(self, table: str, partition_by: list[str] | None = None) -> bool:
-        """Register a table written by an earlier session; False when it has no data yet."""
+    def attach(self, table: str, partition_by: list[str]) -> bool:
+        """Register an appended table that an earlier session wrote; False when it has no data yet."""
         if self.exists(table):
             return True
-        for slot in SLOTS:
-            path = self.slot_path(table, slot)
-            if self.path_exists(path):
-                self.create()
-                self._point(table, path, partition_by)
-                return True
-        return False
+        path = self.appended_path(table)
+        if not self.path_exists(path):
+            return False
+        self.create()
+        self._point(table, path, self.spark.read.parquet(path).schema, partition_by)
+        return True
 
     # -- writes
     def publish(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None,
                 bucket_by: dict[str, tuple[list[str], int]] | None = None) -> None:
-        """Write every table into its idle slot, then repoint all of them.
+        """Write every table into a new folder, then point all of them there.
 
         Nothing becomes visible until all writes succeeded. ``bucket_by`` maps a
         table to (columns, buckets): its rows are hash-partitioned on those
@@ -119,44 +126,32 @@ class Layers:
         self.create()
         partition_by = partition_by or {}
         bucket_by = bucket_by or {}
-        targets = {table: self.slot_path(table, self._idle_slot(table)) for table in tables}
+        run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        targets = {table: f"{self.root}/{table}/{run}" for table in tables}
         # The tables of one refresh are written as concurrent jobs; repointing waits for all of them.
         with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-            futures = [pool.submit(self._write_slot, table, df, targets[table], partition_by.get(table),
+            futures = [pool.submit(self._write_files, table, df, targets[table], partition_by.get(table),
                                    bucket_by.get(table)) for table, df in tables.items()]
             for future in futures:
                 future.result()
         for table, df in tables.items():
-            if bucket_by.get(table):
-                self._point_bucketed(table, targets[table], df.schema.toDDL(), *bucket_by[table])
-            else:
-                self._point(table, targets[table], partition_by.get(table))
+            self._point(table, targets[table], df.schema, partition_by.get(table), bucket_by.get(table))
 
-    def _write_slot(self, table: str, df: DataFrame, path: str, partition_by: list[str] | None,
+    def _write_files(self, table: str, df: DataFrame, path: str, partition_by: list[str] | None,
                     buckets: tuple[list[str], int] | None) -> None:
         if buckets:
-            slot = path.rstrip("/").rsplit("/", 1)[1]
             cols, n = buckets
-            staging = self.name(f"__{table}_{slot}")
-            self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
-            (df.repartition(n, *cols).write.mode("overwrite").option("partitionOverwriteMode", "static")
-             .bucketBy(n, *cols).sortBy(*cols).option("path", path).format("parquet").saveAsTable(staging))
+            staging = self.name(f"__{table}_{uuid.uuid4().hex}")
+            (df.repartition(n, *cols).write.bucketBy(n, *cols).sortBy(*cols).option("path", path)
+             .format("parquet").saveAsTable(staging))
             # Dropping the staging entry of an external table keeps its files.
-            self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
+            self.spark.sql(f"DROP TABLE {staging}")
         else:
-            # Static overwrite: the whole idle slot is replaced whatever the session default.
-            writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format("parquet")
+            writer = df.write.format("parquet")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.save(path)
 
-    def _point_bucketed(self, table: str, path: str, ddl: str, cols: list[str], n: int) -> None:
-        names = ", ".join(cols)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.sql(f"CREATE TABLE {self.name(table)} ({ddl}) USING parquet "
-                       f"CLUSTERED BY ({names}) SORTED BY ({names}) INTO {n} BUCKETS LOCATION '{path}'")
-        self.spark.catalog.refreshTable(self.name(table))
-
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Publish one table and return it read back from storage."""
         self.publish({table: df}, {table: partition_by} if partition_by else None)
@@ -169,11 +164,11 @@ class Layers:
         never duplicates rows.
         """
         self.create()
-        path = self.slot_path(table, "a")
+        path = self.appended_path(table)
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).format("parquet").save(path))
         if not self.exists(table):
-            self._point(table, path, partition_by)
+            self._point(table, path, df.schema, partition_by)
         else:
             self.spark.catalog.recoverPartitions(self.name(table))
             self.spark.catalog.refreshTable(self.name(table))

@@ -5,7 +5,8 @@ Each micro-batch parses its archives exactly as the batch extract does and
 writes the records into the Raw tables partitioned by the archive's
 ``file_id``, replacing those partitions. The stream's checkpoint records which
 files were processed; a batch that is replayed after a failure rewrites the
-same partitions, so every archive lands exactly once.
+same partitions, so every archive lands exactly once. The Raw tables are views
+of that storage with exactly the Raw columns.
 """
 
 from __future__ import annotations
@@ -16,18 +17,24 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trilha.operators.quality import union_all
 from trilha.plans.jobs import checked_member_table
-from trilha.schemas import ARCHIVE_MEMBERS, RAW_COLUMNS
+from trilha.schemas import ARCHIVE_MEMBERS, RAW_COLUMNS, raw_schema
 from trilha.sources.catalog import Layers
 
 SOURCE_PARTITION = "file_id"
 
 
+def stored_name(table: str) -> str:
+    """The table behind a Raw view, which also holds the archive of each row."""
+    return f"{table}_por_arquivo"
+
+
 def write_archive_batch(layers: Layers, archives: DataFrame) -> None:
     """Parse one batch of archives and replace their partitions in the Raw tables."""
     for member, table in ARCHIVE_MEMBERS.items():
         rows = checked_member_table(archives.select("file_id", "content"), member, keep_file_id=True)
-        layers.append(table, rows, [SOURCE_PARTITION])
+        layers.append(stored_name(table), rows, [SOURCE_PARTITION])
 
 
 def start_archive_stream(layers: Layers, source: str, checkpoint: str, trigger_once: bool = True):
@@ -47,22 +54,22 @@ def start_archive_stream(layers: Layers, source: str, checkpoint: str, trigger_o
 def ingest_archive_stream(layers: Layers, folder: str) -> DataFrame:
     """Stream every archive of ``<folder>/raw_files.parquet`` into the Raw tables; rows per table.
 
-    The checkpoint is kept per source folder and lake root, so a restart
-    resumes where the previous run stopped and archives already written are
-    not read again, while a stream into another lake starts from the beginning.
+    The checkpoint lies in the lake, one per source folder, so a restart in any
+    session resumes where the previous run stopped and archives already written
+    are not read again, while a stream into another lake starts from the
+    beginning. Progress without its stored tables is an error, not an empty result.
     """
     source = os.path.join(folder, "raw_files.parquet")
-    source_key = hashlib.sha1(f"{source}\n{layers.root}".encode()).hexdigest()[:12]
+    source_key = hashlib.sha1(source.encode()).hexdigest()[:12]
     query = start_archive_stream(layers, source, layers.checkpoint_dir(f"archive_stream_{source_key}"))
     query.awaitTermination()
     frames = []
-    for table in RAW_COLUMNS:
-        if layers.attach(table, [SOURCE_PARTITION]):
-            frames.append(layers.table(table).agg(F.lit(table).alias("raw_table"),
-                                                  F.count(F.lit(1)).alias("rows")))
+    for table, columns in RAW_COLUMNS.items():
+        if layers.attach(stored_name(table), [SOURCE_PARTITION]):
+            rows = layers.create_view(table, f"SELECT {', '.join(columns)} FROM {layers.name(stored_name(table))}")
+        elif layers.spark.read.parquet(source).isEmpty():
+            rows = layers.spark.createDataFrame([], raw_schema(table))
         else:
-            frames.append(layers.spark.createDataFrame([(table, 0)], "raw_table string, rows bigint"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+            raise FileNotFoundError(f"the stream has read {source}, but {layers.appended_path(stored_name(table))} is gone")
+        frames.append(rows.agg(F.lit(table).alias("raw_table"), F.count(F.lit(1)).alias("rows")))
+    return union_all(frames)
