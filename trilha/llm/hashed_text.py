@@ -37,23 +37,24 @@ def linear_scores(data: np.ndarray, offsets: np.ndarray, weights: np.ndarray) ->
 
 
 class FeatureMatrix:
-    """Sparse features of a bounded sample of texts; a row's product equals its linear score."""
+    """Sparse features of a bounded sample of texts; a row's product equals its linear score.
+
+    The features stay in blocks of about a megabyte of text, so that products need little memory besides.
+    """
 
     def __init__(self, texts: pa.ChunkedArray) -> None:
-        rows, buckets, values = [], [], []
-        for row, _, data, offsets in slices(texts):
+        self.length = len(texts)
+        self.blocks = []
+        for row, _, data, offsets in slices(texts, 1 << 20):
             for bucket, edges in _buckets(data, offsets):
                 counts = np.diff(edges)
                 text = np.repeat(np.arange(len(counts)), counts)
                 keys, times = np.unique(text * SIZE + bucket, return_counts=True)
-                rows.append((keys // SIZE + row).astype(np.int32))
-                buckets.append((keys % SIZE).astype(np.int32))
-                values.append((times / counts[keys // SIZE]).astype(np.float32))
-        self.rows, self.buckets, self.values = (np.concatenate(x) if x else np.zeros(0, t) for x, t in ((rows, np.int32), (buckets, np.int32), (values, np.float32)))
-        self.length = len(texts)
+                text = keys // SIZE
+                self.blocks.append(((text + row).astype(np.int32), (keys % SIZE).astype(np.int32), (times / counts[text]).astype(np.float32)))
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.buckets], self.length)
+        return sum((np.bincount(rows, values * weights[buckets], self.length) for rows, buckets, values in self.blocks), np.zeros(self.length))
 
     def gradient(self, errors: np.ndarray) -> np.ndarray:
-        return np.bincount(self.buckets, self.values * errors[self.rows], SIZE)
+        return sum((np.bincount(buckets, values * errors[rows], SIZE) for rows, buckets, values in self.blocks), np.zeros(SIZE))
