@@ -125,3 +125,10 @@ def test_checked_broadcast_hints_only_small_sides(spark):
     small = spark.range(5)
     assert "broadcast" in checked_broadcast(small, max_rows=10)._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in checked_broadcast(small, max_rows=3)._jdf.queryExecution().logical().toString().lower()
+
+
+def test_group_key_ignores_accents_stored_as_separate_marks(spark):
+    from trilha.functions.text import group_key
+
+    row = spark.createDataFrame([("Sa\u0303o", "SÃO")], "a string, b string").select(group_key("a"), group_key("b")).first()
+    assert tuple(row) == ("sao", "sao")

@@ -134,11 +134,12 @@ def test_gold_without_semi_join_ignores_bad_orphans_and_fails_on_known_bad_value
         analytics.agency_spend(loose["silver_viagem"], loose["silver_pagamento"]).collect()
 
 
-def test_destinations_without_semi_join_ignore_bad_orphans_and_fail_on_known_bad_values(spark):
+def test_destinations_ignore_values_they_do_not_read_and_validation_reports_them(spark):
+    from trilha.plans import jobs
     from trilha.plans.silver import build_silver as build
 
     raw = dict(golden_raw(spark))
-    # Made-up legs: an unreadable per-diem count on an orphan must not matter; on a known trip it must fail.
+    # Made-up legs: an unreadable per-diem count on an orphan must not matter; on a known trip validation must report it.
     raw["raw_trecho"] = raw["raw_trecho"].unionByName(raw_frame(spark, "raw_trecho", [
         dict(id_viagem="998", sequencia_trecho="1", destino_cidade="Santos", destino_uf="São Paulo",
              numero_diarias="x")]))
@@ -149,8 +150,10 @@ def test_destinations_without_semi_join_ignore_bad_orphans_and_fail_on_known_bad
         dict(id_viagem="003", sequencia_trecho="9", destino_cidade="Santos", destino_uf="São Paulo",
              numero_diarias="x")]))
     loose = build(raw, with_ids=False, drop_orphans=False)
-    with pytest.raises(Exception, match="invalid leg value"):
-        analytics.costliest_destinations(loose["silver_trecho"], loose["silver_viagem"], min_trips=2).collect()
+    got = rows(analytics.costliest_destinations(loose["silver_trecho"], loose["silver_viagem"], min_trips=2))
+    assert {r[0]: r[1] for r in got}["Santos/São Paulo"] >= 2
+    broken = {(r.table_name, r.column_name): r.violations for r in jobs.validation_report(raw).collect() if r.violations}
+    assert broken == {("silver_trecho", "*"): 1}
 
 
 def test_gold_check_holds_when_only_trip_counts_are_read(spark):

@@ -42,3 +42,15 @@ def test_silver_rows_plus_orphans_equal_raw_rows(spark, sf001):
         orphans[r.table_name] = orphans.get(r.table_name, 0) + r.rows
     for r in queries.reconcile_counts(spark, sf001).collect():
         assert r.raw_rows - r.silver_rows == orphans.get(r.raw_table, 0)
+
+
+@pytest.mark.parametrize("name, scans", [("q2_costliest_destinations", 2), ("q6_destination_states", 2), ("gold_agency_spend", 2)])
+def test_tables_are_scanned_once(spark, sf001, name, scans):
+    df = getattr(queries, name)(spark, sf001)
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == scans
+
+
+def test_destination_report_reads_only_destinations_of_legs(spark, sf001):
+    plan = queries.q2_costliest_destinations(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    (line,) = [line for line in plan.splitlines() if "FileScan" in line and "destino_cidade" in line]
+    assert not any(c in line.split("ReadSchema: ")[1] for c in ("destino_data", "origem_data", "numero_diarias"))

@@ -33,6 +33,8 @@ def _accent_table() -> tuple[str, str]:
 
 
 ACCENTED, UNACCENTED = _accent_table()
+# Accents stored as marks of their own have no counterpart in the second text, so translate removes them.
+ACCENTED += "".join(map(chr, range(0x300, 0x370)))
 
 
 def _col(c: Column | str) -> Column:

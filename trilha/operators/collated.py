@@ -50,16 +50,16 @@ def with_group_columns(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def label_groups(result: DataFrame, spellings: DataFrame, keys: Sequence[str],
-                 label_names: Sequence[str], exact: Sequence[str] = (), large_result: bool = False) -> DataFrame:
+                 label_names: Sequence[str], exact: Sequence[str] = ()) -> DataFrame:
     """Join group labels to an aggregated ``result`` keyed by the ``__group`` columns.
 
-    ``result`` has one row per group. ``spellings`` carries the key columns
+    ``result`` has many rows per group; where it has one, aggregate the smallest
+    spelling along with the measures instead. ``spellings`` carries the key columns
     and their ``__group`` columns (for instance the pre-aggregated rows the
     result came from); it is reduced to distinct spellings before the string
     minimum, and the label table has one row per group.
 
-    With ``large_result`` (a result with many rows per group) the label table
-    is broadcast when its measured size is under the bound of
+    The label table is broadcast when its measured size is under the bound of
     ``checked_broadcast``, so the large side is not shuffled for the join.
     """
     gs = group_names(keys)
@@ -74,8 +74,7 @@ def label_groups(result: DataFrame, spellings: DataFrame, keys: Sequence[str],
     w = Window.partitionBy(*exact, *gs)
     labels = distinct.select(*exact, *gs, *[F.min(k).over(w).alias(n) for k, n in zip(keys, label_names)]).distinct()
     labels = labels.toDF(*[f"__label_key{i}" for i in range(len(exact) + len(gs))], *label_names)
-    if large_result:
-        labels = checked_broadcast(labels)
+    labels = checked_broadcast(labels)
     cond = None
     for i, c in enumerate([*exact, *gs]):
         term = F.col(c).eqNullSafe(F.col(f"__label_key{i}"))

@@ -230,9 +230,9 @@ def agency_spend(trips: DataFrame, payments: DataFrame) -> DataFrame:
         joined = with_group_columns(joined, ["nome_orgao_superior"])
     per_group = joined.groupBy("__group0").agg(
         F.count_distinct("id_viagem").alias("qtd_viagens"), F.sum("n").alias("qtd_pagamentos"),
-        F.sum("s").cast("decimal(20,2)").alias("total_pago"), F.sum("c").alias("c"))
-    merged = label_groups(per_group, joined, ["nome_orgao_superior"], ["orgao"])
-    return merged.select("orgao", "qtd_viagens", "qtd_pagamentos", "total_pago",
+        F.sum("s").cast("decimal(20,2)").alias("total_pago"), F.sum("c").alias("c"),
+        F.min("nome_orgao_superior").alias("orgao"))
+    return per_group.select("orgao", "qtd_viagens", "qtd_pagamentos", "total_pago",
                          _mean("total_pago", "c").alias("ticket_medio"))
 
 
@@ -283,10 +283,9 @@ def _trips_per_group(legs: DataFrame, key: str, label: str) -> DataFrame:
     """Per group of ``key``: legs and exact distinct trips, trips deduplicated across spellings."""
     pre = legs.filter(F.col(key).isNotNull()).groupBy(*group_columns([key]), key, "id_viagem").agg(
         F.count(F.lit(1)).alias("n"))
-    per_trip = pre.groupBy("__group0", "id_viagem").agg(F.sum("n").alias("n"))
-    per_group = per_trip.groupBy("__group0").agg(F.sum("n").alias("qtd_trechos"),
-                                                 F.count(F.lit(1)).alias("qtd_viagens"))
-    return label_groups(per_group, pre, [key], [label])
+    per_trip = pre.groupBy("__group0", "id_viagem").agg(F.sum("n").alias("n"), F.min(key).alias(label))
+    return per_trip.groupBy("__group0").agg(F.sum("n").alias("qtd_trechos"), F.count(F.lit(1)).alias("qtd_viagens"),
+                                            F.min(label).alias(label))
 
 
 def distinct_trips_by_mode(legs: DataFrame) -> DataFrame:
@@ -338,11 +337,10 @@ def destination_labels(legs: DataFrame) -> DataFrame:
                        city_state_label(F.col("destino_cidade"), F.col("destino_uf")).alias("destino"))
 
 
-def legs_with_destination(legs: DataFrame, keep_unparsed: bool = False) -> DataFrame:
+def legs_with_destination(legs: DataFrame) -> DataFrame:
     """Legs whose destination city and state are both present."""
-    cols = ["id_viagem", "sequencia_trecho", "destino_cidade", "destino_uf"]
     return legs.filter(F.col("destino_cidade").isNotNull() & F.col("destino_uf").isNotNull()).select(
-        *cols, *(["__unparsed"] if keep_unparsed else []))
+        "id_viagem", "sequencia_trecho", "destino_cidade", "destino_uf")
 
 
 DEST_KEYS = ["destino_cidade", "destino_uf"]
@@ -364,20 +362,9 @@ def _destination_trips(legs: DataFrame, trips: DataFrame) -> DataFrame:
     drops legs of unknown trips, so ``legs`` may still hold orphans (see
     ``silver_children``). The rows carry the ``__group`` keys of both parts.
     """
-    partial = [F.count(F.lit(1)).alias("n")]
-    checked = "__unparsed" in legs.columns
-    if checked:
-        partial.append(F.sum("__unparsed").alias("bad"))
-    pre = legs_with_destination(legs, keep_unparsed=checked).groupBy(
-        *group_columns(DEST_KEYS), *DEST_KEYS, "id_viagem").agg(*partial)
-    known = pre.join(trips.select("id_viagem", "valor_total"), "id_viagem", "inner")
-    if checked:
-        # Legs still holding orphans were parsed leniently; a bad value of a known trip fails here.
-        # The check sits in the trip total, which every destination report reads, and reads both join sides.
-        guard = F.raise_error(F.format_string("invalid leg value for trip %s", F.col("id_viagem")))
-        known = known.withColumn("valor_total", F.when(F.col("bad") == 0, F.col("valor_total")).otherwise(guard))
-        known = known.drop("bad")
-    return known
+    pre = legs_with_destination(legs).groupBy(*group_columns(DEST_KEYS), *DEST_KEYS, "id_viagem").agg(
+        F.count(F.lit(1)).alias("n"))
+    return pre.join(trips.select("id_viagem", "valor_total"), "id_viagem", "inner")
 
 
 def trip_destination_pairs(legs: DataFrame, trips: DataFrame) -> DataFrame:
@@ -389,7 +376,7 @@ def trip_destination_pairs(legs: DataFrame, trips: DataFrame) -> DataFrame:
     """
     known = _destination_trips(legs, trips)
     pairs = known.groupBy("__group0", "__group1", "id_viagem", "valor_total").agg(F.sum("n").alias("n"))
-    labelled = label_groups(pairs, known, DEST_KEYS, DEST_LABELS, large_result=True)
+    labelled = label_groups(pairs, known, DEST_KEYS, DEST_LABELS)
     return labelled.select(F.col("cidade_label").alias("destino_cidade"), F.col("uf_label").alias("destino_uf"),
                            "id_viagem", "valor_total")
 
@@ -397,16 +384,15 @@ def trip_destination_pairs(legs: DataFrame, trips: DataFrame) -> DataFrame:
 def destinations_min_trips(legs: DataFrame, trips: DataFrame, min_trips: int = 30) -> DataFrame:
     """Destinations reached by at least ``min_trips`` trips with their mean trip total.
 
-    Counted per destination group before any label is attached, so labels
-    join only the destinations that pass the threshold.
+    The smallest spelling of each group goes through the same aggregations as
+    its measures, so legs and trips are read and joined once.
     """
-    known = _destination_trips(legs, trips)
-    pairs = known.groupBy("__group0", "__group1", "id_viagem", "valor_total").agg(F.sum("n").alias("n"))
+    labels = [F.min(k).alias(n) for k, n in zip(DEST_KEYS, DEST_LABELS)]
+    pairs = _destination_trips(legs, trips).groupBy("__group0", "__group1", "id_viagem", "valor_total").agg(*labels)
     per_group = pairs.groupBy("__group0", "__group1").agg(
-        F.count(F.lit(1)).alias("qtd_viagens"), F.sum("valor_total").alias("s")).filter(
-        F.col("qtd_viagens") >= min_trips)
-    labelled = label_groups(per_group, known, DEST_KEYS, DEST_LABELS)
-    return labelled.select(city_state_label("cidade_label", "uf_label").alias("destino"), "qtd_viagens",
+        F.count(F.lit(1)).alias("qtd_viagens"), F.sum("valor_total").alias("s"),
+        *[F.min(n).alias(n) for n in DEST_LABELS]).filter(F.col("qtd_viagens") >= min_trips)
+    return per_group.select(city_state_label("cidade_label", "uf_label").alias("destino"), "qtd_viagens",
                            _mean("s", "qtd_viagens").alias("custo_medio"))
 
 
