@@ -470,3 +470,35 @@ def legs_outside_trip_dates(trips: DataFrame, legs: DataFrame) -> DataFrame:
     per_trip = joined.groupBy("id_viagem", "data_inicio", "data_fim").agg(
         F.sum("n").alias("qtd_trechos"), F.sum(F.when(bad, F.col("n")).otherwise(F.lit(0))).alias("qtd_fora"))
     return per_trip.filter(F.col("qtd_fora") > 0)
+
+
+def ticket_lead_time(trips: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Per number of days between a ticket's issue and its trip's start: tickets, mean price, urgent ones.
+
+    Tickets are summed per trip and issue date before the join. Negative days mean a ticket issued
+    after the start; tickets or trips without a date form the NULL row.
+    """
+    per_date = tickets.groupBy("id_viagem", "data_emissao").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("valor_passagem").alias("s"), F.count("valor_passagem").alias("c"))
+    urgent = F.coalesce(F.lower("viagem_urgente") == "sim", F.lit(False))
+    joined = trips.select("id_viagem", "data_inicio", urgent.alias("urgente")).join(per_date, "id_viagem", "inner")
+    per_day = joined.groupBy(F.date_diff("data_inicio", "data_emissao").alias("antecedencia_dias")).agg(
+        F.sum("n").alias("qtd_passagens"), F.sum("s").alias("s"), F.sum("c").alias("c"),
+        F.sum(F.when(F.col("urgente"), F.col("n")).otherwise(F.lit(0))).alias("qtd_urgentes"))
+    return per_day.select("antecedencia_dias", "qtd_passagens", _mean("s", "c").alias("valor_medio"), "qtd_urgentes")
+
+
+def audit_trips(trips: DataFrame, payments: DataFrame) -> DataFrame:
+    """Trips whose cost, dates and payments do not fit together, each with the list of its findings."""
+    paid = payments.groupBy("id_viagem").agg(F.sum("valor").cast("decimal(20,2)").alias("total_pago"), F.lit(True).alias("pago"))
+    findings = {
+        "custo_zero": F.col("valor_total") == 0,
+        "custo_negativo": F.col("valor_total") < 0,
+        "sem_pagamento": F.col("pago").isNull(),
+        "pago_acima": F.col("total_pago") > F.col("valor_total"),
+        "datas_invertidas": F.col("duracao_dias") < 1,
+    }
+    found = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in findings.items()]))
+    return trips.join(paid, "id_viagem", "left").select(
+        "id_viagem", "nome_orgao_superior", "situacao", "duracao_dias", "valor_total", "total_pago",
+        found.alias("achados")).filter(F.size("achados") > 0)

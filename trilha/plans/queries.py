@@ -318,6 +318,16 @@ def legs_outside_trip_dates(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.legs_outside_trip_dates(s["silver_viagem"], s["silver_trecho"])
 
 
+def ticket_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    s = _silver(spark, folder)
+    return analytics.ticket_lead_time(s["silver_viagem"], s["silver_passagem"])
+
+
+def audit_trips(spark: SparkSession, folder: str) -> DataFrame:
+    s = _silver(spark, folder)
+    return analytics.audit_trips(s["silver_viagem"], s["silver_pagamento"])
+
+
 # ---------------------------------------------------------------- archives
 
 def scan_zip_members(spark: SparkSession, folder: str) -> DataFrame:

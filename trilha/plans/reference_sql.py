@@ -491,6 +491,25 @@ GROUP BY v.id_viagem, v.data_inicio, v.data_fim
 HAVING qtd_fora > 0""")
 
 
+TICKET_LEAD_TIME_SQL = _with("""
+SELECT CAST(v.data_inicio - t.data_emissao AS INTEGER) AS antecedencia_dias, count(*) AS qtd_passagens,
+       CAST(sum(t.valor_passagem) AS DOUBLE) / nullif(count(t.valor_passagem), 0) AS valor_medio,
+       count(*) FILTER (WHERE lower(v.viagem_urgente) = 'sim') AS qtd_urgentes
+FROM silver_passagem t JOIN silver_viagem v USING (id_viagem) GROUP BY 1""")
+
+AUDIT_TRIPS_SQL = _with("""
+SELECT * FROM (
+  SELECT v.id_viagem, v.nome_orgao_superior, v.situacao, v.duracao_dias, v.valor_total,
+         CAST(p.total AS DECIMAL(20,2)) AS total_pago,
+         list_filter([CASE WHEN v.valor_total = 0 THEN 'custo_zero' END, CASE WHEN v.valor_total < 0 THEN 'custo_negativo' END,
+                      CASE WHEN p.id_viagem IS NULL THEN 'sem_pagamento' END,
+                      CASE WHEN p.total > v.valor_total THEN 'pago_acima' END,
+                      CASE WHEN v.duracao_dias < 1 THEN 'datas_invertidas' END], lambda x: x IS NOT NULL) AS achados
+  FROM silver_viagem v
+  LEFT JOIN (SELECT id_viagem, sum(valor) AS total FROM silver_pagamento GROUP BY id_viagem) p USING (id_viagem))
+WHERE len(achados) > 0""")
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per query name."""
     return {
@@ -551,4 +570,6 @@ def reference_sql() -> dict[str, str]:
         "urgent_trip_share": URGENT_TRIP_SHARE_SQL,
         "payer_differs_from_agency": PAYER_DIFFERS_FROM_AGENCY_SQL,
         "legs_outside_trip_dates": LEGS_OUTSIDE_TRIP_DATES_SQL,
+        "ticket_lead_time": TICKET_LEAD_TIME_SQL,
+        "audit_trips": AUDIT_TRIPS_SQL,
     }
