@@ -277,3 +277,32 @@ def quality_profile(tickets: DataFrame, legs: DataFrame, invalid_mode: str = "In
                   _count_if(group_key(F.col("meio_transporte")) == group_key(F.lit(invalid_mode)))
                   .alias("rows"), F.count(F.lit(1)).alias("n"))
     return t.unionByName(lg).select("measure", "rows", share_pct(F.col("rows"), F.col("n")).alias("pct"))
+
+
+# Columns whose missing values the quality gate measures, and the least value of those with a range.
+EXPECTED_COLUMNS = [("silver_viagem", "nome_orgao_superior"), ("silver_viagem", "duracao_dias"),
+                    ("silver_pagamento", "tipo_pagamento"), ("silver_pagamento", "valor"),
+                    ("silver_trecho", "meio_transporte"), ("silver_trecho", "destino_cidade"), ("silver_trecho", "destino_uf")]
+LEAST_VALUES = [("silver_viagem", "valor_total", 0), ("silver_viagem", "duracao_dias", 1)]
+
+
+def quality_gate(raw: dict[str, DataFrame], silver: dict[str, DataFrame], max_discarded: float = 1.0,
+                 max_missing: float = 5.0, max_out_of_range: float = 1.0) -> DataFrame:
+    """Discarded rows, missing values and values out of range, each as a percentage against its limit.
+
+    Percentages are 0 where there are no rows. Each Silver table is read once.
+    """
+    frames = []
+    for raw_table, table in SILVER_OF_RAW.items():
+        tests = [("ausentes", c, max_missing, F.count_if(F.col(c).isNull() | (F.col(c).cast("string") == "")))
+                 for t, c in EXPECTED_COLUMNS if t == table]
+        tests += [("faixa", c, max_out_of_range, _count_if(F.col(c) < least)) for t, c, least in LEAST_VALUES if t == table]
+        counted = silver[table].agg(F.count(F.lit(1)).alias("rows"), *[t[3].alias(f"c{i}") for i, t in enumerate(tests)])
+        all_rows = raw[raw_table].agg(F.count(F.lit(1)).alias("raw_rows"))
+        results = [("descartes", "*", max_discarded, F.col("raw_rows") - F.col("rows"), F.col("raw_rows"))]
+        results += [(name, c, limit, F.col(f"c{i}"), F.col("rows")) for i, (name, c, limit, _) in enumerate(tests)]
+        rows = [F.struct(F.lit(name).alias("teste"), F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
+                         F.coalesce(F.try_divide(part * F.lit(100.0), whole), F.lit(0.0)).alias("valor_pct"),
+                         F.lit(float(limit)).alias("limite_pct")) for name, c, limit, part, whole in results]
+        frames.append(counted.crossJoin(all_rows).select(F.inline(F.array(*rows))))
+    return union_all(frames).withColumn("aprovado", F.col("valor_pct") <= F.col("limite_pct"))

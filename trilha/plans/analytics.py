@@ -502,3 +502,56 @@ def audit_trips(trips: DataFrame, payments: DataFrame) -> DataFrame:
     return trips.join(paid, "id_viagem", "left").select(
         "id_viagem", "nome_orgao_superior", "situacao", "duracao_dias", "valor_total", "total_pago",
         found.alias("achados")).filter(F.size("achados") > 0)
+
+
+def spend_cube(trips: DataFrame, payments: DataFrame) -> DataFrame:
+    """Payments by start month, agency and payment type, with every subtotal (``nivel`` names its dimensions).
+
+    Distinct trips do not add up, so each level counts its own. Payments are reduced to one row per
+    trip and type spelling before the join. A label is the group's smallest spelling among all joined rows,
+    found over the finished groups.
+    """
+    per_type = payments.groupBy("id_viagem", "tipo_pagamento").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("valor").alias("s"))
+    joined = trips.select("id_viagem", F.date_format("data_inicio", "yyyy-MM").alias("mes"), "nome_orgao_superior").join(
+        per_type, "id_viagem", "inner")
+    keyed = with_group_columns(joined, ["nome_orgao_superior", "tipo_pagamento"])
+    dims = {"mes": "mes", "orgao": "__group0", "tipo_pagamento": "__group1"}
+    cube = keyed.cube(*dims.values()).agg(
+        *[(F.grouping(key) == 0).alias(f"by_{name}") for name, key in dims.items()],
+        F.count_distinct("id_viagem").alias("qtd_viagens"), F.sum("n").alias("qtd_pagamentos"),
+        F.sum("s").cast("decimal(20,2)").alias("total_pago"),
+        F.min("nome_orgao_superior").alias("orgao"), F.min("tipo_pagamento").alias("tipo_pagamento"))
+
+    def label(name: str):
+        group = Window.partitionBy(f"by_{name}", dims[name])
+        return F.when(F.col(f"by_{name}"), F.min(name).over(group)).alias(name)
+
+    level = F.concat_ws(",", *[F.when(F.col(f"by_{name}"), F.lit(name)) for name in dims])
+    return cube.select(level.alias("nivel"), "mes", label("orgao"), label("tipo_pagamento"),
+                       "qtd_viagens", "qtd_pagamentos", "total_pago")
+
+
+def stopovers_and_stays(legs: DataFrame) -> DataFrame:
+    """Per destination state: arrivals, and whether the traveller passed through, stayed or ended the trip there.
+
+    An arrival's departure is the earliest origin date among the trip's legs with the next higher
+    sequence number. Without such a leg the trip ends there; without either date the arrival is
+    undated; a departure after the arrival's day is a stay, else it is a stopover.
+    """
+    numbered = legs.filter(F.col("sequencia_trecho").isNotNull()).select(
+        "id_viagem", F.col("sequencia_trecho").cast("bigint").alias("seq"), "origem_data", "destino_data", "destino_uf")
+    leaving = F.struct("seq", F.min("origem_data").over(Window.partitionBy("id_viagem", "seq")).alias("data"))
+    # Read from the last leg backwards, so the legs before a row in this order are the later ones.
+    later = Window.partitionBy("id_viagem").orderBy(F.col("seq").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    arrivals = (numbered.withColumn("leaving", leaving).withColumn("next", F.min("leaving").over(later))
+                .filter(F.col("destino_uf").isNotNull()))
+    kind = (F.when(F.col("next").isNull(), "fins")
+            .when(F.col("destino_data").isNull() | F.col("next.data").isNull(), "sem_data")
+            .when(F.col("next.data") > F.col("destino_data"), "estadias").otherwise("escalas"))
+    kinds = ["escalas", "estadias", "fins", "sem_data"]
+    pre = arrivals.select("destino_uf", kind.alias("kind")).groupBy("destino_uf").agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(F.col("kind") == k).alias(k) for k in kinds])
+    merged = merge_spellings(pre, ["destino_uf"], ["label"], [
+        F.sum("n").alias("chegadas"), *[F.sum(k).alias(k) for k in kinds]])
+    return merged.select(F.col("label").alias("destino_uf"), "chegadas", *kinds)

@@ -8,13 +8,14 @@ anything is published.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trilha.functions.text import group_key_sql, short_trip_label
 from trilha.operators import quality
 from trilha.operators.joins import checked_broadcast
 from trilha.operators.quality import union_all
-from trilha.functions.text import group_key_sql
+from trilha.operators.ranking import with_position
 from trilha.plans import analytics
 from trilha.plans.silver import build_silver, known_children, silver_children, silver_trips, trip_ids
 from trilha.schemas import (
@@ -120,6 +121,18 @@ def assert_valid(report: DataFrame) -> None:
         raise ValidationError(f"Silver not published, constraint violations: {detail}")
 
 
+def gated_silver(layers: Layers, raw: dict[str, DataFrame], **limits: float) -> DataFrame:
+    """Publish Silver only if every quality test stays within its limit; returns all tests either way.
+
+    The limits are those of ``quality.quality_gate``. Silver constraints hold as in any reload: data
+    that breaks one is not published.
+    """
+    tests = layers.write("silver_testes", quality.quality_gate(raw, build_silver(raw, with_ids=False), **limits))
+    if tests.filter(~F.col("aprovado")).isEmpty() and validation_report(raw).filter(F.col("violations") > 0).isEmpty():
+        layers.publish(build_silver(raw, strict=True, with_ids=True), bucket_by=silver_buckets(layers))
+    return tests
+
+
 def reload_silver(layers: Layers, raw: dict[str, DataFrame]) -> DataFrame:
     """Rebuild, validate and publish the four Silver tables; returns the row reconciliation."""
     assert_valid(validation_report(raw))
@@ -221,6 +234,32 @@ def leading_rows(answers: dict[str, DataFrame], questions: list[str]) -> DataFra
                       for q in questions])
 
 
+def chart_bars(answers: dict[str, DataFrame]) -> DataFrame:
+    """The bars of the report's charts for questions two to seven: label, value and drawing position.
+
+    Horizontal charts are drawn from the bottom, so their rankings are reversed and the leader comes last.
+    """
+    labels = {"q3": short_trip_label("id_viagem", "nome_orgao_superior"), "q7": F.left("orgao", F.lit(45))}
+    values = {"q7": F.col("total_pago").cast("double") / F.lit(1_000_000.0)}
+    frames = []
+    for question, (answer, value, order) in leading_row_specs().items():
+        if question not in answers:
+            continue
+        ranked = with_position(answers[question], order)
+        if question not in ("q4", "q5"):
+            ranked = ranked.withColumn("posicao", F.count(F.lit(1)).over(Window.partitionBy()) - F.col("posicao") + F.lit(1))
+        frames.append(ranked.select(
+            F.lit(question).alias("question"), F.col("posicao").cast("int").alias("ordem"),
+            labels.get(question, F.col(answer)).alias("rotulo"),
+            values.get(question, F.col(value)).cast("double").alias("valor")))
+    return union_all(frames)
+
+
+def spend_dashboard(layers: Layers, trips: DataFrame, payments: DataFrame) -> DataFrame:
+    """Store the payments by month, agency and type with all subtotals as the Gold table ``gold_painel``."""
+    return layers.write("gold_painel", analytics.spend_cube(trips, payments))
+
+
 def analyse_layers(layers: Layers) -> DataFrame:
     """Build Gold table and view from stored Silver, answer the seven questions, report leading rows."""
     silver = stored_silver(layers)

@@ -291,6 +291,22 @@ def q2_costliest_destinations(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.costliest_destinations(s["silver_trecho"], s["silver_viagem"])
 
 
+def stopover_or_destination(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.stopovers_and_stays(_silver(spark, folder)["silver_trecho"])
+
+
+def report_chart_series(spark: SparkSession, folder: str) -> DataFrame:
+    s = _silver(spark, folder)
+    return jobs.chart_bars({
+        "q2": q2_costliest_destinations(spark, folder),
+        "q3": analytics.longest_trips(s["silver_viagem"]),
+        "q4": analytics.payment_types(s["silver_pagamento"]),
+        "q5": analytics.transport_modes(s["silver_trecho"]),
+        "q6": analytics.top_destination_states(s["silver_trecho"]),
+        "q7": q7_top_paying_agencies(spark, folder),
+    })
+
+
 def top_1_answer(spark: SparkSession, folder: str) -> DataFrame:
     s = _silver(spark, folder)
     trips, pays, legs = s["silver_viagem"], s["silver_pagamento"], s["silver_trecho"]
@@ -356,6 +372,15 @@ def reload_silver(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.reload_silver(_layers(spark), read_raw_tables(spark, folder))
 
 
+def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.gated_silver(_layers(spark), read_raw_tables(spark, folder))
+
+
+def gold_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    s = _silver(spark, folder)
+    return jobs.spend_dashboard(_layers(spark), s["silver_viagem"], s["silver_pagamento"])
+
+
 def scan_table(spark: SparkSession, folder: str) -> DataFrame:
     layers = _layers(spark)
     jobs.reload_silver(layers, read_raw_tables(spark, folder))

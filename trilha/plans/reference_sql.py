@@ -510,6 +510,36 @@ SELECT * FROM (
 WHERE len(achados) > 0""")
 
 
+STOPOVERS_AND_STAYS_SQL = _with("""
+, legs AS (SELECT * FROM silver_trecho WHERE sequencia_trecho IS NOT NULL),
+departures AS (SELECT id_viagem, sequencia_trecho AS seq, min(origem_data) AS data FROM legs GROUP BY ALL),
+numbered AS (SELECT *, lead(seq) OVER w AS next_seq, lead(data) OVER w AS next_data
+             FROM departures WINDOW w AS (PARTITION BY id_viagem ORDER BY seq)),
+arrivals AS (
+  SELECT l.destino_uf, CASE WHEN n.next_seq IS NULL THEN 'fim'
+                            WHEN l.destino_data IS NULL OR n.next_data IS NULL THEN 'sem_data'
+                            WHEN n.next_data > l.destino_data THEN 'estadia' ELSE 'escala' END AS kind
+  FROM legs l JOIN numbered n ON l.id_viagem = n.id_viagem AND l.sequencia_trecho = n.seq
+  WHERE l.destino_uf IS NOT NULL)
+SELECT min(destino_uf) AS destino_uf, count(*) AS chegadas, count(*) FILTER (WHERE kind = 'escala') AS escalas,
+       count(*) FILTER (WHERE kind = 'estadia') AS estadias, count(*) FILTER (WHERE kind = 'fim') AS fins,
+       count(*) FILTER (WHERE kind = 'sem_data') AS sem_data
+FROM arrivals GROUP BY strip_accents(lower(destino_uf))""")
+
+SPEND_CUBE_SQL = _with("""
+, joined AS (
+  SELECT strftime(v.data_inicio, '%Y-%m') AS mes, v.id_viagem, p.valor,
+         strip_accents(lower(v.nome_orgao_superior)) AS og, strip_accents(lower(p.tipo_pagamento)) AS tg,
+         min(v.nome_orgao_superior) OVER (PARTITION BY strip_accents(lower(v.nome_orgao_superior))) AS orgao,
+         min(p.tipo_pagamento) OVER (PARTITION BY strip_accents(lower(p.tipo_pagamento))) AS tipo_pagamento
+  FROM silver_viagem v JOIN silver_pagamento p USING (id_viagem))
+SELECT concat_ws(',', CASE WHEN grouping(mes) = 0 THEN 'mes' END, CASE WHEN grouping(orgao) = 0 THEN 'orgao' END,
+                 CASE WHEN grouping(tipo_pagamento) = 0 THEN 'tipo_pagamento' END) AS nivel,
+       mes, orgao, tipo_pagamento, count(DISTINCT id_viagem) AS qtd_viagens, count(*) AS qtd_pagamentos,
+       CAST(sum(valor) AS DECIMAL(20,2)) AS total_pago
+FROM joined GROUP BY CUBE (mes, orgao, tipo_pagamento)""")
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per query name."""
     return {
@@ -572,4 +602,6 @@ def reference_sql() -> dict[str, str]:
         "legs_outside_trip_dates": LEGS_OUTSIDE_TRIP_DATES_SQL,
         "ticket_lead_time": TICKET_LEAD_TIME_SQL,
         "audit_trips": AUDIT_TRIPS_SQL,
+        "stopover_or_destination": STOPOVERS_AND_STAYS_SQL,
+        "gold_dashboard": SPEND_CUBE_SQL,
     }
