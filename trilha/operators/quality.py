@@ -142,6 +142,16 @@ def type_bound_flags(table: str) -> list[tuple[str, Column]]:
     return out
 
 
+def broken_row(table: str) -> Column:
+    """Whether a raw row breaks any column constraint of the Silver table it would reach."""
+    kinds = {c: k for c, k, _ in SILVER_COLUMNS[table]}
+    value = lambda c: clean_column(c, kinds[c], strict=False)
+    tests = [bad for _, bad in type_bound_flags(table)]
+    tests += [value(c).isNull() for t, c in NOT_NULL_COLUMNS if t == table]
+    tests += [F.coalesce(value(c) < 0, F.lit(False)) for t, c in NON_NEGATIVE_COLUMNS if t == table]
+    return reduce(lambda a, b: a | b, tests)
+
+
 def check_type_bounds(known_raw: dict[str, DataFrame]) -> DataFrame:
     """Per Silver table and column with violations: values that fail to parse or exceed their width.
 

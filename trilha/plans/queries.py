@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from trilha.operators import quality
 from trilha.operators.keys import key_report
 from trilha.operators.quality import union_all
-from trilha.plans import analytics, jobs
+from trilha.plans import analytics, deliveries, jobs
 from trilha.plans.silver import build_silver, project_trip_columns, silver_trips
 from trilha.schemas import GOLD_TABLE, SURROGATE_KEYS
 from trilha.sources.archives import archive_members, field_count_report
 from trilha.sources.catalog import Layers
-from trilha.sources.raw import read_archives, read_raw, read_raw_tables
+from trilha.sources.raw import read_archives, read_deliveries, read_raw, read_raw_tables
+from trilha.streaming import delivery_stream
 from trilha.streaming.archive_stream import ingest_archive_stream
 
 DATABASE = "viagens"
@@ -422,6 +423,29 @@ def incremental_silver_merge(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.incremental_silver_merge(layers, read_archives(spark, folder))
 
 
+def _source_key(folder: str) -> str:
+    """Separates what is kept between runs by the folder it was read from."""
+    return hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:8]
+
+
 def stream_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    source_key = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:8]
-    return ingest_archive_stream(_layers(spark, f"{DATABASE}_stream_{source_key}"), folder)
+    return ingest_archive_stream(_layers(spark, f"{DATABASE}_stream_{_source_key(folder)}"), folder)
+
+
+# ---------------------------------------------------------------- monthly deliveries
+
+def load_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    layers = _layers(spark, f"{DATABASE}_entregas_{_source_key(folder)}")
+    return deliveries.load_deliveries(layers, read_deliveries(spark, folder))
+
+
+def raw_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.raw_by_month(_layers(spark, f"{DATABASE}_meses"), read_deliveries(spark, folder))
+
+
+def trip_history(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.trip_history(read_deliveries(spark, folder))
+
+
+def live_agency_spend(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery_stream.live_agency_spend(_layers(spark, f"{DATABASE}_gastos_{_source_key(folder)}"), folder)

@@ -40,10 +40,13 @@ def project_trip_columns(raw_viagem: DataFrame) -> DataFrame:
     return raw_viagem.select(*TRIP_KEPT_COLUMNS)
 
 
-def silver_trips(raw_viagem: DataFrame, strict: bool = True) -> DataFrame:
-    """Typed trips with net total and inclusive duration; one row per raw row."""
+def silver_trips(raw_viagem: DataFrame, strict: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Typed trips with net total and inclusive duration; one row per raw row.
+
+    Columns named in ``carry`` are passed on unchanged, before the Silver columns.
+    """
     cleaned = raw_viagem.select(
-        *[clean_column(c, k, strict) for c, k, _ in SILVER_COLUMNS["silver_viagem"]]
+        *carry, *[clean_column(c, k, strict) for c, k, _ in SILVER_COLUMNS["silver_viagem"]]
     )
     return cleaned.withColumns({
         "valor_total": net_total(F.col("valor_diarias"), F.col("valor_passagens"),

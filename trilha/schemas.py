@@ -57,8 +57,14 @@ MEMBER_TABLES: dict[str, str] = {
 }
 
 
-def export_members(year: int = 2025) -> dict[str, str]:
-    """Members of an export archive of ``year`` and the Raw table each one loads."""
+ANY_YEAR = "[0-9]" * 4
+
+
+def export_members(year: int | str = 2025) -> dict[str, str]:
+    """Members of an export archive of ``year`` and the Raw table each one loads.
+
+    With ``ANY_YEAR`` the names are patterns that fit the members of every year.
+    """
     return {f"{year}_{name}": table for name, table in MEMBER_TABLES.items()}
 
 

@@ -83,16 +83,16 @@ class Layers:
                 self.spark.catalog.refreshTable(name)
                 return
             self.spark.sql(f"DROP TABLE {name}")
-        if partition_by:
-            self.spark.catalog.createTable(name, path=path, source="parquet")
+        layout = ""
+        if buckets:
+            names = ", ".join(buckets[0])
+            layout = f"CLUSTERED BY ({names}) SORTED BY ({names}) INTO {buckets[1]} BUCKETS"
+        elif partition_by:
+            layout = f"PARTITIONED BY ({', '.join(partition_by)})"
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION '{path}'")
+        if partition_by and self.path_exists(path):
             self.spark.catalog.recoverPartitions(name)
-        else:
-            clustered = ""
-            if buckets:
-                names = ", ".join(buckets[0])
-                clustered = f"CLUSTERED BY ({names}) SORTED BY ({names}) INTO {buckets[1]} BUCKETS"
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
-            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {clustered} LOCATION '{path}'")
         self.spark.catalog.refreshTable(name)
 
     def path_exists(self, path: str) -> bool:
@@ -173,6 +173,18 @@ class Layers:
             self.spark.catalog.recoverPartitions(self.name(table))
             self.spark.catalog.refreshTable(self.name(table))
 
+    def growing(self, table: str, schema: StructType, partition_by: list[str] | None = None) -> DataFrame:
+        """A table that only grows, found again by any session; it may hold no rows yet."""
+        if not self.exists(table):
+            self.create()
+            self._point(table, self.appended_path(table), schema, partition_by)
+        return self.table(table)
+
+    def add_rows(self, table: str, df: DataFrame) -> None:
+        """Add a few rows to a growing table as one file, so readers see all of them or none."""
+        df.coalesce(1).write.mode("append").parquet(self.appended_path(table))
+        self.spark.catalog.refreshTable(self.name(table))
+
     def create_view(self, view: str, select_sql: str) -> DataFrame:
         """Create or replace a permanent view over stored tables; returns its rows."""
         self.create()

@@ -24,3 +24,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, "raw_files.parquet")).select(
         "file_id", "file_name", "content"
     )
+
+
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly deliveries, ``<folder>/raw_deliveries.parquet`` (delivery_id, reference_month, content)."""
+    return spark.read.parquet(os.path.join(folder, "raw_deliveries.parquet")).select(
+        "delivery_id", "reference_month", "content"
+    )

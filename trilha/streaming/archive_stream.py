@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trilha.operators.quality import union_all
@@ -37,20 +38,26 @@ def write_archive_batch(layers: Layers, archives: DataFrame) -> None:
         layers.append(stored_name(table), rows, [SOURCE_PARTITION])
 
 
-def start_archive_stream(layers: Layers, source: str, checkpoint: str, trigger_once: bool = True):
-    """Start the stream over the archive files matching ``source`` (a Parquet file or folder)."""
-    spark = layers.spark
-    schema = spark.read.parquet(source).select("file_id", "file_name", "content").schema
+def start_stream(spark: SparkSession, source: str, columns: list[str], write: Callable[[DataFrame], None],
+                 checkpoint: str, trigger_once: bool = True):
+    """Hand the new rows of ``source`` (a Parquet file or folder) to ``write``, batch by batch."""
+    schema = spark.read.parquet(source).select(*columns).schema
     folder, pattern = (os.path.dirname(source), os.path.basename(source)) if source.endswith(".parquet") \
         else (source, "*.parquet")
     stream = (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
               .option("maxFilesPerTrigger", 1).parquet(folder))
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, _batch_id: write_archive_batch(layers, batch)))
+              .foreachBatch(lambda batch, _batch_id: write(batch)))
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def start_archive_stream(layers: Layers, source: str, checkpoint: str, trigger_once: bool = True):
+    """Start the stream over the archive files matching ``source``."""
+    return start_stream(layers.spark, source, ["file_id", "file_name", "content"],
+                        lambda batch: write_archive_batch(layers, batch), checkpoint, trigger_once)
+
+
 def ingest_archive_stream(layers: Layers, folder: str) -> DataFrame:
     """Stream every archive of ``<folder>/raw_files.parquet`` into the Raw tables; rows per table.
 
