@@ -5,8 +5,10 @@ from __future__ import annotations
 import base64
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 import tiktoken
@@ -50,12 +52,14 @@ def find_secrets(text: str, encoding: tiktoken.Encoding, limit: float = MAX_CHAR
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(found)
+    found.sort()
+    starts, reach = [start for start, _, _ in found], list(accumulate((end for _, _, end in found), max))
     for m in CANDIDATE.finditer(text):
         word = m[0]
         if IDENTIFIER.fullmatch(word) or len(word) in DIGEST_LENGTHS and DIGEST.fullmatch(word):
             continue
-        if any(start < m.end() and m.start() < end for start, _, end in known):
+        before = bisect_left(starts, m.end())
+        if before and reach[before - 1] > m.start():
             continue
         if len(word) <= limit * len(encoding.encode_ordinary(word)):
             found.append((m.start(), 3, m.end()))
