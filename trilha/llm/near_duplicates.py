@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trilha.llm.components import connected_components
@@ -20,7 +20,7 @@ BINS = BAND_ROWS * BANDS
 PROBES = 32
 
 TILE_SETS, TILE_SHINGLES = 1000, 1_000_000
-"""Candidates around one hub are compared in tiles of two parts, each about this large."""
+"""Candidates around one hub are compared in tiles of one or two parts, each about this large."""
 
 _random = np.random.default_rng(77)
 _PROBE = _random.integers(0, BINS, (PROBES, BINS))
@@ -157,6 +157,38 @@ def confirm(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     return rows.select("tile", "set_id", "text").mapInArrow(run, "a long, b long")
 
 
+def _tiles_for(shingles: str) -> Column:
+    """How many parts the sets of a group fill."""
+    return F.greatest(F.ceil(F.count("*") / TILE_SETS), F.ceil(F.sum(shingles) / TILE_SHINGLES))
+
+
+def _upto(count: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+
+
+def _tiles_with_hub(around: DataFrame) -> DataFrame:
+    """(set_id, tile): each part of the sets around a hub, together with the hub."""
+    part = F.explode(F.when(F.col("set_id") == F.col("hub"), _upto("parts")).otherwise(F.array("part"))).alias("part")
+    return around.select("set_id", "hub", part).select("set_id", F.xxhash64("hub", "part").alias("tile"))
+
+
+def _tiles_of_sets_apart(around: DataFrame, classes: DataFrame) -> DataFrame:
+    """(set_id, tile) for the comparisons that can still join classes around a hub.
+
+    Sets of the hub's largest class are connected already. Only the sets apart from it are compared with all
+    others, so the work grows with the group's size times the number of sets apart, not with its square.
+    """
+    rooted = around.join(classes.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    sizes = rooted.groupBy("hub", "root").agg(F.count("*").alias("n"))
+    rooted = rooted.join(sizes.groupBy("hub").agg(F.max(F.struct("n", "root"))["root"].alias("main")), "hub")
+    apart = rooted.where("root <> main")
+    blocks = apart.groupBy("hub").agg(_tiles_for("n_shingles").alias("blocks"))
+    everyone = rooted.join(blocks, "hub").select("set_id", "hub", "part", F.explode(_upto("blocks")).alias("block"))
+    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).alias("block")
+    apart = apart.join(blocks, "hub").select("set_id", "hub", F.explode(_upto("parts")).alias("part"), block)
+    return everyone.unionAll(apart).select("set_id", F.xxhash64("hub", "part", "block").alias("tile")).distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -167,8 +199,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     doc_id is linked to equal sets only, and is kept if none of them has a doc_id.
 
     Equal sets count as one from the start. In each band bucket every set is paired with the
-    bucket's smallest set only, its hub. Sets around one hub are then compared with each other on their full
-    shingles, so no link between members of a bucket is lost, and only links that connect them go on.
+    bucket's smallest set only, its hub. Sets around one hub are then compared on their full shingles, in parts
+    together with the hub; sets that this leaves apart from the hub's largest class are compared with all
+    others. So no connection between members of a bucket is lost, and only links that connect them go on.
     """
     sketches = stored(sketch_documents(docs, shingle_words))
     with_words = sketches.where("set_id is not null")
@@ -181,16 +214,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .where("hub < _last").groupBy("hub", "set_id").agg(F.max("n_shingles").alias("n_shingles"))
     )
     around = stored(around)
-    parts = around.groupBy("hub").agg(F.greatest(F.ceil(F.count("*") / TILE_SETS), F.ceil(F.sum("n_shingles") / TILE_SHINGLES)).alias("parts"))
-    own = F.pmod(F.xxhash64("set_id"), F.col("parts"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")
-    tiles = around.join(parts, "hub").select("set_id", "hub", own.alias("own"), other).select(
-        "set_id", F.xxhash64("hub", F.least("own", "other"), F.greatest("own", "other")).alias("tile"))
-
+    parts = around.groupBy("hub").agg(_tiles_for("n_shingles").alias("parts"))
+    around = around.join(parts, "hub").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")))
     owners = around.select("set_id").distinct().join(first, "set_id").select(F.col("first_doc").alias("doc_id"), "set_id")
     texts = docs.select("doc_id", "text").join(checked_broadcast(owners, 1_000_000), "doc_id")
-    rows = texts.join(tiles, "set_id").repartition("tile").sortWithinPartitions("tile")
-    classes = connected_components(stored(confirm(rows, shingle_words, percent)))
+
+    def links_in(tiles: DataFrame) -> DataFrame:
+        rows = texts.join(tiles, "set_id").repartition("tile").sortWithinPartitions("tile")
+        return stored(confirm(rows, shingle_words, percent))
+
+    links = links_in(_tiles_with_hub(around))
+    classes = connected_components(links)
+    wide = stored(around.where("parts > 1"))
+    if not wide.isEmpty():
+        classes = connected_components(links.unionAll(links_in(_tiles_of_sets_apart(wide, classes))))
 
     named = first.join(classes, first.set_id == classes.node, "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = named.groupBy("root").agg(F.min("first_doc").alias("component_id"))
