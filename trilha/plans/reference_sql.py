@@ -540,6 +540,30 @@ SELECT concat_ws(',', CASE WHEN grouping(mes) = 0 THEN 'mes' END, CASE WHEN grou
 FROM joined GROUP BY CUBE (mes, orgao, tipo_pagamento)""")
 
 
+QUALITY_GATE_SQL = _with("""
+, shares AS (
+  SELECT 'descartes' AS teste, 'silver_viagem' AS table_name, '*' AS column_name,
+         (SELECT count(*) FROM raw_viagem) AS n,
+         (SELECT count(*) FROM raw_viagem) - (SELECT count(*) FROM silver_viagem) AS bad, 1.0 AS limite
+  UNION ALL SELECT 'descartes', 'silver_pagamento', '*', (SELECT count(*) FROM raw_pagamento),
+         (SELECT count(*) FROM raw_pagamento) - (SELECT count(*) FROM silver_pagamento), 1
+  UNION ALL SELECT 'descartes', 'silver_passagem', '*', (SELECT count(*) FROM raw_passagem),
+         (SELECT count(*) FROM raw_passagem) - (SELECT count(*) FROM silver_passagem), 1
+  UNION ALL SELECT 'descartes', 'silver_trecho', '*', (SELECT count(*) FROM raw_trecho),
+         (SELECT count(*) FROM raw_trecho) - (SELECT count(*) FROM silver_trecho), 1
+  UNION ALL SELECT 'ausentes', 'silver_viagem', 'nome_orgao_superior', count(*), count(*) - count(nullif(nome_orgao_superior, '')), 5 FROM silver_viagem
+  UNION ALL SELECT 'ausentes', 'silver_viagem', 'duracao_dias', count(*), count(*) - count(duracao_dias), 5 FROM silver_viagem
+  UNION ALL SELECT 'ausentes', 'silver_pagamento', 'tipo_pagamento', count(*), count(*) - count(nullif(tipo_pagamento, '')), 5 FROM silver_pagamento
+  UNION ALL SELECT 'ausentes', 'silver_pagamento', 'valor', count(*), count(*) - count(valor), 5 FROM silver_pagamento
+  UNION ALL SELECT 'ausentes', 'silver_trecho', 'meio_transporte', count(*), count(*) - count(meio_transporte), 5 FROM silver_trecho
+  UNION ALL SELECT 'ausentes', 'silver_trecho', 'destino_cidade', count(*), count(*) - count(destino_cidade), 5 FROM silver_trecho
+  UNION ALL SELECT 'ausentes', 'silver_trecho', 'destino_uf', count(*), count(*) - count(destino_uf), 5 FROM silver_trecho
+  UNION ALL SELECT 'faixa', 'silver_viagem', 'valor_total', count(*), count(*) FILTER (WHERE valor_total < 0), 1 FROM silver_viagem
+  UNION ALL SELECT 'faixa', 'silver_viagem', 'duracao_dias', count(*), count(*) FILTER (WHERE duracao_dias < 1), 1 FROM silver_viagem)
+SELECT teste, table_name, column_name, coalesce(100.0 * bad / nullif(n, 0), 0)::DOUBLE AS valor_pct,
+       limite::DOUBLE AS limite_pct, valor_pct <= limite_pct AS aprovado FROM shares""")
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per query name."""
     return {
@@ -604,4 +628,5 @@ def reference_sql() -> dict[str, str]:
         "audit_trips": AUDIT_TRIPS_SQL,
         "stopover_or_destination": STOPOVERS_AND_STAYS_SQL,
         "gold_dashboard": SPEND_CUBE_SQL,
+        "quality_gate": QUALITY_GATE_SQL,
     }
