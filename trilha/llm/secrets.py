@@ -27,7 +27,6 @@ DIGEST_LENGTHS = {32, 40, 56, 64, 96, 128}
 IDENTIFIER = re.compile(
     r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUID
     r"|[0-9+/_=-]+"  # numbers, dates, rulers
-    r"|(?:[A-Za-z]{2,}[0-9]{0,4}|[0-9]+)(?:[+/_-]+(?:[A-Za-z]{2,}[0-9]{0,4}|[0-9]+))*[+/_-]*"  # words joined by separators
 )
 MAX_CHARS_PER_TOKEN = 2.2
 
@@ -46,8 +45,8 @@ def find_secrets(text: str, encoding: tiktoken.Encoding, limit: float = MAX_CHAR
     """(start, kind, end) of every secret in a text, in order; kind indexes KINDS.
 
     Random strings are runs of 20 or more key characters that the vocabulary packs into at most
-    `limit` characters per token. Digests of usual lengths, UUIDs, numbers and words joined by separators are
-    not random strings, nor is anything that overlaps a known format.
+    `limit` characters per token, also if they consist of letters only. Digests of usual lengths, UUIDs and numbers
+    are not random strings, nor is anything that overlaps a known format.
     """
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
