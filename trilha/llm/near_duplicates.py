@@ -217,7 +217,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     parts = around.groupBy("hub").agg(_tiles_for("n_shingles").alias("parts"))
     around = around.join(parts, "hub").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")))
     owners = around.select("set_id").distinct().join(first, "set_id").select(F.col("first_doc").alias("doc_id"), "set_id")
-    texts = docs.select("doc_id", "text").join(checked_broadcast(owners, 1_000_000), "doc_id")
+    texts = docs.select("doc_id", "text").join(owners, "doc_id")
 
     def links_in(tiles: DataFrame) -> DataFrame:
         rows = texts.join(tiles, "set_id").repartition("tile").sortWithinPartitions("tile")

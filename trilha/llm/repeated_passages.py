@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from trilha.llm.ordering import stored
 from trilha.llm.quality_rules import repeated
 from trilha.llm.words import Words, map_texts, slices, split_words
-from trilha.operators.joins import checked_broadcast
 
 WINDOW, PHRASE = 20, 8
 """Words in a passage that counts as repeated, and in the phrases that lead to such passages."""
@@ -100,9 +99,9 @@ def _candidates(rows: DataFrame, window: int) -> DataFrame:
                 cuts = np.searchsorted(starts, words.first)
                 lists += [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("_row", "doc_id", "text")), pa.array(lists, pa.list_(pa.int64()))], ["_row", "doc_id", "text", "windows"])
+                [*(batch.column(c) for c in ("_row", "doc_id")), pa.array(lists, pa.list_(pa.int64()))], ["_row", "doc_id", "windows"])
 
-    return rows.select("_row", "doc_id", "text", "phrases").mapInArrow(run, rows.select("_row", "doc_id", "text", F.col("phrases").alias("windows")).schema)
+    return rows.select("_row", "doc_id", "text", "phrases").mapInArrow(run, rows.select("_row", "doc_id", F.col("phrases").alias("windows")).schema)
 
 
 def _cut(rows: DataFrame, window: int) -> DataFrame:
@@ -159,21 +158,18 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     is_copy = F.col("_first").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("_first")) & (F.col("n_words") >= window)
     copies = sketches.where(is_copy)
 
-    phrases = sketches.where(~is_copy).select("_row", "inside", F.explode("phrases").alias("phrase"))
-    recurring = phrases.groupBy("phrase").agg(F.min("_row").alias("_least"), F.max("_row").alias("_most")).where("_least < _most")
+    phrases = sketches.where(~is_copy).select("_row", F.explode("phrases").alias("phrase"))
+    recurring = phrases.groupBy("phrase").count().where("count > 1")
     per_row = phrases.join(recurring.select("phrase"), "phrase").groupBy("_row").agg(F.collect_set("phrase").alias("phrases"))
     alone = sketches.where(~is_copy & F.col("inside")).select("_row", F.array().cast("array<long>").alias("phrases"))
     per_row = stored(per_row.unionAll(alone).groupBy("_row").agg(F.flatten(F.collect_list("phrases")).alias("phrases")))
 
-    affected = stored(_candidates(docs.join(checked_broadcast(per_row), "_row"), window))
-    windows = affected.select("doc_id", "_row", F.explode("windows").alias("window"))
+    affected = _candidates(docs.join(per_row, "_row").dropDuplicates(["_row"]), window)  # not stored: both joins read one shuffle of the texts
+    windows = affected.select("doc_id", F.explode("windows").alias("window"))
     starts_here = windows.groupBy("window").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").agg(F.collect_list("window").alias("_here"))
-    cut = affected.join(starts_here, "doc_id", "left").withColumn(
-        "earlier", F.array_except("windows", F.coalesce("_here", F.array().cast("array<long>"))))
-
-    settled = affected.select("_row").unionAll(copies.select("_row")).distinct()
-    untouched = docs.join(checked_broadcast(settled, 1_000_000), "_row", "left_anti").withColumn("earlier", F.lit(None).cast("array<long>"))
-    return (
-        _cut(cut, window).unionAll(_cut(untouched, window))
-        .unionAll(copies.select("doc_id", "n_words", F.col("n_words").alias("n_removed"), F.lit("").alias("kept_text")))
-    )
+    earlier = affected.join(starts_here, "doc_id", "left").select(
+        "_row", F.array_except("windows", F.coalesce("_here", F.array().cast("array<long>"))).alias("earlier"), F.lit(False).alias("_copy"))
+
+    settled = earlier.unionAll(copies.select("_row", F.lit(None).cast("array<long>"), F.lit(True)).distinct())
+    left = docs.join(settled, "_row", "left").where("_copy is null or not _copy")
+    return _cut(left, window).unionAll(copies.select("doc_id", "n_words", F.col("n_words").alias("n_removed"), F.lit("").alias("kept_text")))
