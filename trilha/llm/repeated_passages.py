@@ -145,7 +145,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     A word goes if a run of `window` words around it also starts earlier: in a document with a
     smaller doc_id, or before in the same one. Runs are compared as they stand in the input. Null texts
     have no words. Rows that share a doc_id count as one place in that order, so what only they have in common stays;
-    rows without doc_id lose their text only if it is a whole copy.
+    rows without doc_id lose text to other rows only if it is a whole copy.
 
     Whole copies are settled by their fingerprint. Of the other texts, each window is represented by one short
     phrase; phrases that occur once are dropped by a count. Every batch of the remaining texts gets an automaton of
@@ -165,10 +165,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     per_row = stored(per_row.unionAll(alone).groupBy("_row").agg(F.flatten(F.collect_list("phrases")).alias("phrases")))
 
     affected = _candidates(docs.join(per_row, "_row").dropDuplicates(["_row"]), window)  # not stored: both joins read one shuffle of the texts
-    windows = affected.select("doc_id", F.explode("windows").alias("window"))
+    windows = affected.where("doc_id is not null").select("doc_id", F.explode("windows").alias("window"))
     starts_here = windows.groupBy("window").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").agg(F.collect_list("window").alias("_here"))
-    earlier = affected.join(starts_here, "doc_id", "left").select(
-        "_row", F.array_except("windows", F.coalesce("_here", F.array().cast("array<long>"))).alias("earlier"), F.lit(False).alias("_copy"))
+    none = F.array().cast("array<long>")
+    elsewhere = F.when(F.col("doc_id").isNull(), none).otherwise(F.array_except("windows", F.coalesce("_here", none)))
+    earlier = affected.join(starts_here, "doc_id", "left").select("_row", elsewhere.alias("earlier"), F.lit(False).alias("_copy"))
 
     settled = earlier.unionAll(copies.select("_row", F.lit(None).cast("array<long>"), F.lit(True)).distinct())
     left = docs.join(settled, "_row", "left").where("_copy is null or not _copy")
