@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trilha.llm.components import connected_components
@@ -208,11 +208,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     first = stored(with_words.groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), F.max("n_shingles").alias("n_shingles")))
 
     keyed = with_words.dropDuplicates(["set_id"]).select("set_id", "n_shingles", F.explode("bands").alias("band"))
-    bucket = Window.partitionBy("band")
-    around = (
-        keyed.withColumn("hub", F.min("set_id").over(bucket)).withColumn("_last", F.max("set_id").over(bucket))
-        .where("hub < _last").groupBy("hub", "set_id").agg(F.max("n_shingles").alias("n_shingles"))
-    )
+    hubs = keyed.groupBy("band").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("_last")).where("hub < _last")
+    around = keyed.join(hubs, "band").groupBy("hub", "set_id").agg(F.max("n_shingles").alias("n_shingles"))
     around = stored(around)
     parts = around.groupBy("hub").agg(_tiles_for("n_shingles").alias("parts"))
     around = around.join(parts, "hub").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")))
