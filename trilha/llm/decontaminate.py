@@ -7,13 +7,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from trilha.llm.ordering import stored
-from trilha.llm.words import mix, slices, split_words
-from trilha.operators.joins import checked_broadcast
+from trilha.llm.words import filter_texts, mix, slices, split_words
 
 SHINGLE_WORDS, MIN_CONTAINMENT = 5, 0.8
 SAMPLES = 24
@@ -90,16 +89,21 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, containment: flo
     them works. Items and documents that are null or have no words match nothing. Repeated rows
     give repeated pairs.
     """
-    rows = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull())
-    blocks = max(1, -(-rows.count() // block_rows))
     found = None
-    for block in range(blocks):
-        own = rows if blocks == 1 else rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        pairs = _search_block(docs, own.toArrow(), containment)
+    for block in _blocks(benchmark, block_rows):
+        pairs = _search_block(docs, block, containment)
         found = pairs if found is None else found.unionAll(pairs)
     return found
 
 
+def _blocks(benchmark: DataFrame, block_rows: int) -> Iterator[pa.Table]:
+    """The items that have a text, in blocks of about `block_rows`."""
+    rows = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull())
+    blocks = max(1, -(-rows.count() // block_rows))
+    for block in range(blocks):
+        yield (rows if blocks == 1 else rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)).toArrow()
+
+
 def _search_block(docs: DataFrame, block: pa.Table, containment: float) -> DataFrame:
     items = index_items(block["item_id"].to_numpy(zero_copy_only=False), block["text"], containment)
     id_list = block["item_id"].to_pylist()
@@ -123,7 +127,15 @@ def _search_block(docs: DataFrame, block: pa.Table, containment: float) -> DataF
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, containment: float = MIN_CONTAINMENT) -> DataFrame:
-    """The documents that hold no test item, with all their columns; rows without doc_id stay."""
-    held = stored(find_benchmark_items(docs, benchmark, containment).select("doc_id").distinct())
-    return docs.join(checked_broadcast(held, 1_000_000), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, containment: float = MIN_CONTAINMENT, block_rows: int = 20_000) -> DataFrame:
+    """The documents that hold no test item, with all their columns; each row is judged by its own text."""
+    for block in _blocks(benchmark, block_rows):
+        shared = docs.sparkSession.sparkContext.broadcast(index_items(block["item_id"].to_numpy(zero_copy_only=False), block["text"], containment))
+
+        def clean(data: np.ndarray, offsets: np.ndarray, shared: Broadcast = shared) -> np.ndarray:
+            keep = np.ones(len(offsets) - 1, bool)
+            keep[np.array([text for text, *_ in search(data, offsets, shared.value, containment)], int)] = False
+            return keep
+
+        docs = filter_texts(docs, clean)
+    return docs

@@ -78,7 +78,7 @@ def sketch_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
         bands = pa.FixedSizeListArray.from_arrays(pa.array(_bands(sketch(shingles, edges)).ravel()), BANDS).cast(pa.list_(pa.int64()))
         return counts, pa.array(set_ids(shingles, edges), mask=counts == 0), bands
 
-    return map_texts(docs, {"n_shingles": pa.int64(), "set_id": pa.int64(), "bands": pa.list_(pa.int64())}, compute)
+    return map_texts(docs, {"n_shingles": pa.int64(), "set_id": pa.int64(), "bands": pa.list_(pa.int64())}, compute, carry=("doc_id", "_row"))
 
 
 def similar_pairs(shingles: np.ndarray, edges: np.ndarray, percent: int) -> np.ndarray:
@@ -196,16 +196,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     `percent` percent of their union in common; component_id is the smallest doc_id that links reach,
     and kept marks that document. Fewer words than a shingle form one shingle. Null texts and texts without words
     are linked with nothing. Rows that repeat a doc_id share its class if their texts are alike. A row without
-    doc_id is linked to equal sets only, and is kept if none of them has a doc_id.
+    doc_id is kept if no row of its class has one.
 
     Equal sets count as one from the start. In each band bucket every set is paired with the
     bucket's smallest set only, its hub. Sets around one hub are then compared on their full shingles, in parts
     together with the hub; sets that this leaves apart from the hub's largest class are compared with all
     others. So no connection between members of a bucket is lost, and only links that connect them go on.
     """
+    found = _classify(_with_row(docs), shingle_words, percent)
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def _with_row(docs: DataFrame) -> DataFrame:
+    """The documents with a key of doc_id and text, which tells rows apart that share a doc_id or have none."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+
+
+def _classify(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Per row: doc_id, _row, n_shingles, component_id, and root, which names its class (null without words)."""
     sketches = stored(sketch_documents(docs, shingle_words))
     with_words = sketches.where("set_id is not null")
-    first = stored(with_words.groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), F.max("n_shingles").alias("n_shingles")))
+    first = stored(with_words.groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), F.min("_row").alias("_row")))
 
     keyed = with_words.dropDuplicates(["set_id"]).select("set_id", "n_shingles", F.explode("bands").alias("band"))
     hubs = keyed.groupBy("band").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("_last")).where("hub < _last")
@@ -213,8 +224,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     around = stored(around)
     parts = around.groupBy("hub").agg(_tiles_for("n_shingles").alias("parts"))
     around = around.join(parts, "hub").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")))
-    owners = around.select("set_id").distinct().join(first, "set_id").select(F.col("first_doc").alias("doc_id"), "set_id")
-    texts = docs.select("doc_id", "text").join(owners, "doc_id")
+    owners = around.select("set_id").distinct().join(first, "set_id").select("_row", "set_id")
+    texts = docs.select("_row", "text").join(owners, "_row").dropDuplicates(["_row"])
 
     def links_in(tiles: DataFrame) -> DataFrame:
         rows = texts.join(tiles, "set_id").repartition("tile").sortWithinPartitions("tile")
@@ -228,23 +239,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     named = first.join(classes, first.set_id == classes.node, "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = named.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    named = named.join(smallest, "root").select("set_id", "component_id")
+    named = named.join(smallest, "root").select("set_id", "root", "component_id")
     return (
-        sketches.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
-        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+        sketches.select("doc_id", "_row", "n_shingles", "set_id").join(named, "set_id", "left")
+        .select("doc_id", "_row", "n_shingles", F.coalesce("component_id", F.when(F.col("root").isNull(), F.col("doc_id"))).alias("component_id"), "root")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each class, with all its columns; of rows that repeat a doc_id one stays.
+    """One row of each class, with all its columns: the one with the smallest doc_id.
 
-    Rows without doc_id stay.
+    Rows that share a doc_id are told apart by their texts. Rows without words stay, but only once if they repeat a doc_id and text.
     """
-    found = stored(near_duplicates(docs, shingle_words, percent).select("doc_id", "kept"))
-    ids = found.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("_rows"), F.max("kept").alias("_kept"))
-    special = ids.where("_rows > 1 or not _kept")
-    marked = docs.join(checked_broadcast(special, 1_000_000), "doc_id", "left")
+    keyed = _with_row(docs)
+    found = stored(_classify(keyed, shingle_words, percent).select("doc_id", "_row", "root").where("doc_id is not null or root is not null"))
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "_row"))["_row"].alias("_best")
+    first = found.where("root is not null").groupBy("root").agg(best)
+    rows = found.join(first, "root", "left").groupBy("_row").agg(
+        F.count("*").alias("_rows"), F.max(F.col("_best").isNull() | (F.col("_best") == F.col("_row"))).alias("_kept"))
+    marked = keyed.join(checked_broadcast(rows.where("_rows > 1 or not _kept"), 1_000_000), "_row", "left")
     once = marked.where("_rows is null")
-    repeated = marked.where("_rows > 1 and _kept").dropDuplicates(["doc_id"])
+    repeated = marked.where("_rows > 1 and _kept").dropDuplicates(["_row"])
     return once.unionAll(repeated).select(*[F.col(f"`{c}`") for c in docs.columns])
