@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trilha.llm import decontaminate, language_model, mixing, near_duplicates, ordinal_quality, quality_rules, repeated_passages, secrets, sharding, toxicity
+from trilha.llm import alignment, decontaminate, language_model, mixing, near_duplicates, ordinal_quality, quality_rules, repeated_passages, secrets, sharding, toxicity
 from trilha.llm.ordering import stored
 
 
@@ -89,3 +91,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     scores = language_model.score_texts(docs, docs.where(~_fold(7)))
     return scores.select("doc_id", _fold(7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers belong together in every document; their files are in `tokenizers` or TOKENIZER_DIR."""
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    found = alignment.align_tokens(_table(spark, folder, "documents"), f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model", digest=True)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
