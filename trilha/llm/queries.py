@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trilha.llm import alignment, decontaminate, language_model, mixing, near_duplicates, ordinal_quality, quality_rules, repeated_passages, secrets, sharding, toxicity
+from trilha.llm import alignment, decontaminate, language_model, languages, mixing, near_duplicates, ordinal_quality, quality_rules, repeated_passages, secrets, sharding, toxicity
 from trilha.llm.ordering import stored
 
 
@@ -67,9 +67,9 @@ def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", _fold(4).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "flagged")
 
 
-def _fold(folds: int) -> F.Column:
+def _fold(folds: int, held_out: int = 2) -> F.Column:
     """Whether a document belongs to the held-out fold of its id's checksum."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 2, F.lit(False))
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == held_out, F.lit(False))
 
 
 def graded_quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,3 +98,10 @@ def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = N
     files = tokenizers or os.environ["TOKENIZER_DIR"]
     found = alignment.align_tokens(_table(spark, folder, "documents"), f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model", digest=True)
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def languages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The language that each document is written in; every fifth document or so is held out from learning."""
+    docs = _table(spark, folder, "documents")
+    found = languages.identify_languages(docs, languages.fit_languages(docs.where(~_fold(5, 0))))
+    return found.select("doc_id", _fold(5, 0).alias("held_out"), "lang_pred", "score")
