@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 """Texts are processed in slices of about this many bytes; one longer text forms its own slice."""
 
+WINDOW_BYTES = 1 << 18
+
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
 
@@ -31,23 +33,23 @@ _BYTE_STEP, _WORD_STEP = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
 
 class _Powers:
-    """Powers of an odd step and of its inverse modulo 2**64, grown on demand."""
+    """Powers of an odd step modulo 2**64, as products of entries of two small tables."""
 
     def __init__(self, step: int) -> None:
-        self.step, self.inverse = np.uint64(step), np.uint64(pow(step, -1, 2**64))
-        self.up = self.down = np.ones(1, np.uint64)
+        self.low, self.high = (np.full(1 << 16, step**exponent % 2**64, np.uint64) for exponent in (1, 1 << 16))
+        for table in (self.low, self.high):
+            table[0] = 1
+            np.multiply.accumulate(table, out=table)
+
+    def __getitem__(self, at: np.ndarray) -> np.ndarray:
+        return self.low[at & 0xFFFF] * self.high[at >> 16]
 
-    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) <= n:
-            size = max(n + 1, 1 << 16)
-            for name, step in (("up", self.step), ("down", self.inverse)):
-                factors = np.full(size, step, np.uint64)
-                factors[0] = 1
-                setattr(self, name, np.multiply.accumulate(factors))
-        return self.up, self.down
 
+def _up_and_down(step: int) -> tuple[_Powers, _Powers]:
+    return _Powers(step), _Powers(pow(step, -1, 2**64))
 
-_bytes, _words = _Powers(_BYTE_STEP), _Powers(_WORD_STEP)
+
+_bytes, _words = _up_and_down(_BYTE_STEP), _up_and_down(_WORD_STEP)
 
 
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -61,15 +63,37 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
 class Spans:
     """Hashes of any spans of a sequence that do not depend on where in it a span stands."""
 
-    def __init__(self, values: np.ndarray, powers: _Powers) -> None:
-        up, self.down = powers.upto(len(values))
+    def __init__(self, values: np.ndarray, powers: tuple[_Powers, _Powers]) -> None:
+        up, self.down = powers
         self.total = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * up[: len(values)], out=self.total[1:])
+        np.cumsum(values * up[np.arange(len(values))], out=self.total[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.total[ends] - self.total[starts]) * self.down[starts])
 
 
+class ByteSpans:
+    """Like Spans, for byte spans in order that do not overlap; holds running totals of one window of bytes at a time."""
+
+    def __init__(self, data: np.ndarray, values: np.ndarray) -> None:
+        self.data, self.values = data, values
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        up, down = _bytes
+        wanted = starts, ends
+        found = [np.zeros(len(starts), np.uint64) for _ in wanted]
+        before = np.zeros(1, np.uint64)
+        for at in range(0, len(self.data), WINDOW_BYTES):
+            window = self.data[at : at + WINDOW_BYTES]
+            total = np.concatenate([before, self.values[window] * up[np.arange(at, at + len(window))]])
+            np.cumsum(total, out=total)
+            for positions, totals in zip(wanted, found, strict=True):
+                first, last = np.searchsorted(positions, (at, at + len(window)), "right") if at else (0, np.searchsorted(positions, len(window), "right"))
+                totals[first:last] = total[positions[first:last] - at]
+            before = total[-1:]
+        return mix((found[1] - found[0]) * down[starts])
+
+
 class Words(NamedTuple):
     """Words of a slice of texts; word i of text d has first[d] <= i < first[d + 1]."""
 
@@ -79,7 +103,7 @@ class Words(NamedTuple):
     ends: np.ndarray
     first: np.ndarray
     hashes: np.ndarray
-    byte_spans: Spans
+    byte_spans: ByteSpans
 
     @property
     def counts(self) -> np.ndarray:
@@ -135,7 +159,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False,
     edges = offsets[offsets > 0] - 1
     closes[edges] = inside[edges]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(closes) + 1
-    spans = Spans((_LOWER if fold_case else _AS_WRITTEN)[data], _bytes)
+    spans = ByteSpans(data, _LOWER if fold_case else _AS_WRITTEN)
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets), spans(starts, ends), spans)
 
 
