@@ -70,10 +70,13 @@ def checked_member_table(archives: DataFrame, member: str, keep_file_id: bool =
 
     With ``keep_file_id`` the source archive's ``file_id`` is kept as a last column.
     """
-    table = MEMBER_TABLES[member.split("_", 1)[1]]
-    cols = RAW_COLUMNS[table]
+    return checked_records(member_records(archives, member, chunk_bytes), member, keep_file_id)
+
+
+def checked_records(recs: DataFrame, member: str, keep_file_id: bool = False) -> DataFrame:
+    """Parsed records of ``member`` bound by position to the columns of its Raw table, without header rows."""
+    cols = RAW_COLUMNS[MEMBER_TABLES[member.split("_", 1)[1]]]
     expected = len(cols)
-    recs = member_records(archives, member, chunk_bytes)
     ok = F.size("fields") == F.lit(expected)
     guard = F.raise_error(F.format_string(
         f"{member} of archive %s, chunk %s, record %s: %s fields, expected {expected}",
