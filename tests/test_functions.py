@@ -50,6 +50,7 @@ def test_parse_amount(spark, text, expected):
     ("01/03/25", None),
     ("01/03/20255", None),
     ("2025-03-01", None),
+    ("01/03/2025\n", None),
     ("", None),
 ])
 def test_parse_date(spark, text, expected):
@@ -57,7 +58,7 @@ def test_parse_date(spark, text, expected):
 
 
 @pytest.mark.parametrize("text,expected", [
-    ("1", 1), ("01", 1), ("+1", None), ("-1", None), ("1.5", None), ("2147483648", None), ("", None),
+    ("1", 1), ("01", 1), ("+1", None), ("-1", None), ("1.5", None), ("2147483648", None), ("", None), ("5\n", None),
 ])
 def test_parse_unsigned(spark, text, expected):
     assert one(spark, text, parse_unsigned("s")) == expected

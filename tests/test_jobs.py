@@ -138,10 +138,15 @@ def test_monthly_spend_is_partitioned_by_month(spark, layers):
 
 def test_create_layers_empties_all_eight_tables(spark, layers):
     jobs.reload_silver(layers, golden_raw(spark))
-    got = {r.table_name: (r.columns, r.rows) for r in jobs.create_layers(layers).collect()}
-    assert got == {"raw_viagem": (22, 0), "raw_pagamento": (10, 0), "raw_passagem": (19, 0), "raw_trecho": (14, 0),
-                   "silver_viagem": (18, 0), "silver_pagamento": (7, 0), "silver_passagem": (12, 0),
-                   "silver_trecho": (11, 0)}
+    filled = {"silver_viagem": 5, "silver_pagamento": 4, "silver_passagem": 2, "silver_trecho": 6}
+    for before in (filled, {}):
+        got = {r.table_name: r for r in jobs.create_layers(layers).collect()}
+        assert {t: len(r.colunas.split(", ")) for t, r in got.items()} == {
+            "raw_viagem": 22, "raw_pagamento": 10, "raw_passagem": 19, "raw_trecho": 14,
+            "silver_viagem": 18, "silver_pagamento": 7, "silver_passagem": 12, "silver_trecho": 11}
+        assert {t: r.rows_before for t, r in got.items() if r.rows_before} == before
+        assert all(r.rows_after == 0 for r in got.values())
+    assert got["silver_pagamento"].colunas.endswith("tipo_pagamento string, valor decimal(10,2)")
     assert dict(layers.table("silver_viagem").dtypes)["valor_total"] == "decimal(12,2)"
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from fixtures import golden_raw
 from trilha.plans import jobs
 from trilha.sources.catalog import Layers
@@ -17,3 +19,12 @@ def test_gate_decides_on_publication(spark, tmp_path):
     relaxed = jobs.gated_silver(layers, raw, max_discarded=100, max_missing=100, max_out_of_range=100)
     assert relaxed.filter("not aprovado").count() == 0
     assert layers.table("silver_pagamento").count() == 4
+
+
+def test_gate_names_a_broken_constraint(spark, tmp_path):
+    raw = golden_raw(spark)
+    raw["raw_viagem"] = raw["raw_viagem"].union(raw["raw_viagem"].limit(1))
+    layers = Layers(spark, "portao_b", str(tmp_path))
+    with pytest.warns(UserWarning, match="primary_key silver_viagem.id_viagem"):
+        jobs.gated_silver(layers, raw, max_discarded=100, max_missing=100, max_out_of_range=100)
+    assert not layers.exists("silver_viagem")

@@ -15,10 +15,10 @@ from trilha.functions.text import _col, blank_to_null, trim_spaces
 from trilha.schemas import AMOUNT, DATE, REQUIRED, TEXT, UNSIGNED
 
 # Day and month of one or two digits, four-digit year: '1/3/2025', '01/03/2025'.
-DATE_TEXT_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DATE_TEXT_PATTERN = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 DATE_FORMAT = "d/M/yyyy"
 # A leg sequence is decimal digits only; leading zeros allowed.
-UNSIGNED_TEXT_PATTERN = r"^[0-9]+$"
+UNSIGNED_TEXT_PATTERN = r"\A[0-9]+\z"
 
 
 def decimal_text(c: Column | str) -> Column:

@@ -8,6 +8,8 @@ anything is published.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,15 +44,15 @@ class ValidationError(RuntimeError):
 def create_layers(layers: Layers) -> DataFrame:
     """Create the database and replace the eight Raw and Silver tables with empty ones.
 
-    Returns one row per table: name, number of columns and rows (zero).
+    Returns one row per table: its columns with their types, and its rows before and after.
     """
     spark = layers.spark
-    empty = {t: spark.createDataFrame([], raw_schema(t)) for t in RAW_COLUMNS}
-    empty.update({s: spark.createDataFrame([], silver_schema(s)) for s in SILVER_OF_RAW.values()})
-    layers.publish(empty, bucket_by=silver_buckets(layers))
-    return union_all([layers.table(t).agg(F.lit(t).alias("table_name"),
-                                          F.lit(len(layers.table(t).columns)).alias("columns"),
-                                          F.count(F.lit(1)).alias("rows")) for t in empty])
+    schemas = {t: raw_schema(t) for t in RAW_COLUMNS} | {s: silver_schema(s) for s in SILVER_OF_RAW.values()}
+    before = {t: layers.table(t).count() if layers.exists(t) else 0 for t in schemas}
+    layers.publish({t: spark.createDataFrame([], schema) for t, schema in schemas.items()}, bucket_by=silver_buckets(layers))
+    return union_all([layers.table(t).agg(
+        F.lit(t).alias("table_name"), F.lit(", ".join(f"{c.name} {c.dataType.simpleString()}" for c in layers.table(t).schema)).alias("colunas"),
+        F.lit(before[t]).cast("long").alias("rows_before"), F.count(F.lit(1)).alias("rows_after")) for t in schemas])
 
 
 def load_raw(layers: Layers, raw: dict[str, DataFrame]) -> DataFrame:
@@ -128,11 +130,16 @@ def gated_silver(layers: Layers, raw: dict[str, DataFrame], **limits: float) ->
     """Publish Silver only if every quality test stays within its limit; returns all tests either way.
 
     The limits are those of ``quality.quality_gate``. Silver constraints hold as in any reload: data
-    that breaks one is not published.
+    that passes the tests but breaks one is not published either, and a warning names what it breaks.
     """
     tests = layers.write("silver_testes", quality.quality_gate(raw, build_silver(raw, with_ids=False), **limits))
-    if tests.filter(~F.col("aprovado")).isEmpty() and validation_report(raw).filter(F.col("violations") > 0).isEmpty():
-        layers.publish(build_silver(raw, strict=True, with_ids=True), bucket_by=silver_buckets(layers))
+    if tests.filter(~F.col("aprovado")).isEmpty():
+        try:
+            assert_valid(validation_report(raw))
+        except ValidationError as broken:
+            warnings.warn(f"all quality tests passed, but {broken}", stacklevel=2)
+        else:
+            layers.publish(build_silver(raw, strict=True, with_ids=True), bucket_by=silver_buckets(layers))
     return tests
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trilha.operators import quality
 from trilha.operators.keys import key_report
 from trilha.operators.quality import union_all
-from trilha.plans import analytics, deliveries, jobs
+from trilha.plans import analytics, cost_shares, deliveries, jobs, travellers
 from trilha.plans.silver import build_silver, project_trip_columns, silver_trips
 from trilha.schemas import GOLD_TABLE, SURROGATE_KEYS
 from trilha.sources.archives import archive_members, field_count_report
@@ -345,6 +345,15 @@ def audit_trips(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.audit_trips(s["silver_viagem"], s["silver_pagamento"])
 
 
+def double_travel_days(spark: SparkSession, folder: str) -> DataFrame:
+    return travellers.double_travel_days(read_raw(spark, folder, "raw_viagem"))
+
+
+def cost_by_destination(spark: SparkSession, folder: str) -> DataFrame:
+    s = _silver(spark, folder)
+    return cost_shares.cost_by_destination(_layers(spark), s["silver_trecho"], s["silver_viagem"])
+
+
 # ---------------------------------------------------------------- archives
 
 def scan_zip_members(spark: SparkSession, folder: str) -> DataFrame:

@@ -564,6 +564,42 @@ SELECT teste, table_name, column_name, coalesce(100.0 * bad / nullif(n, 0), 0)::
        limite::DOUBLE AS limite_pct, valor_pct <= limite_pct AS aprovado FROM shares""")
 
 
+# Shares in cents: cut towards zero, then the missing cents by largest remainder.
+COST_BY_DESTINATION_SQL = _with("""
+, weights AS (
+  SELECT t.id_viagem, l.cidade, l.uf, sum(greatest(coalesce(t.numero_diarias, 0), 0)) AS w
+  FROM silver_trecho t
+  JOIN dest_labels l ON l.kc = strip_accents(lower(t.destino_cidade)) AND l.ku = strip_accents(lower(t.destino_uf))
+  GROUP BY ALL),
+totals AS (SELECT id_viagem, sum(valor_total) AS total FROM silver_viagem GROUP BY 1),
+weighed AS (
+  SELECT v.id_viagem, cidade, uf, total, CAST(abs(total) * 100 AS HUGEINT) AS cents,
+         CASE WHEN sum(coalesce(w, 0)) OVER (PARTITION BY v.id_viagem) > 0 THEN CAST(w * 100 AS HUGEINT) ELSE 1 END AS w
+  FROM totals v LEFT JOIN weights USING (id_viagem)),
+cut AS (
+  SELECT *, (cents * w) // sum(w) OVER (PARTITION BY id_viagem) AS share, (cents * w) % sum(w) OVER (PARTITION BY id_viagem) AS rest FROM weighed),
+shares AS (
+  SELECT *, share + CASE WHEN row_number() OVER (PARTITION BY id_viagem ORDER BY rest DESC, cidade, uf)
+                              <= cents - sum(share) OVER (PARTITION BY id_viagem) THEN 1 ELSE 0 END AS own FROM cut)
+SELECT cidade AS destino_cidade, uf AS destino_uf, count(*) AS qtd_viagens,
+       CAST(CAST(sum(sign(total) * own) AS DECIMAL(20,0)) / 100 AS DECIMAL(22,2)) AS custo
+FROM shares GROUP BY 1, 2""".strip()).replace("\n, weights", ", weights")
+
+# Days away are counted by listing every day of every trip.
+DOUBLE_TRAVEL_DAYS_SQL = _with("""
+, made AS (
+  SELECT trim(r.cpf_viajante, ' ') AS cpf_viajante, v.data_inicio, v.data_fim, v.duracao_dias
+  FROM (SELECT *, row_number() OVER () AS n FROM raw_viagem) r
+  JOIN (SELECT *, row_number() OVER () AS n FROM silver_viagem) v USING (n)
+  WHERE lower(v.situacao) = 'realizada' AND v.duracao_dias >= 1 AND trim(r.cpf_viajante, ' ') <> ''),
+away AS (
+  SELECT cpf_viajante, count(DISTINCT dia) AS dias_fora
+  FROM (SELECT cpf_viajante, unnest(range(data_inicio, data_fim + 1, INTERVAL 1 DAY)) AS dia FROM made) GROUP BY 1)
+SELECT cpf_viajante, count(*) AS qtd_viagens, CAST(sum(duracao_dias) AS BIGINT) AS dias_viagem, any_value(dias_fora) AS dias_fora,
+       CAST(sum(duracao_dias) - any_value(dias_fora) AS BIGINT) AS dias_em_dobro
+FROM made JOIN away USING (cpf_viajante) GROUP BY 1""".strip()).replace("\n, made", ", made")
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per query name."""
     return {
@@ -629,4 +665,6 @@ def reference_sql() -> dict[str, str]:
         "stopover_or_destination": STOPOVERS_AND_STAYS_SQL,
         "gold_dashboard": SPEND_CUBE_SQL,
         "quality_gate": QUALITY_GATE_SQL,
+        "cost_by_destination": COST_BY_DESTINATION_SQL,
+        "double_travel_days": DOUBLE_TRAVEL_DAYS_SQL,
     }
