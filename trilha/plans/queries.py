@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trilha.operators import quality
 from trilha.operators.keys import key_report
 from trilha.operators.quality import union_all
-from trilha.plans import analytics, cost_shares, deliveries, jobs, travellers
+from trilha.plans import analytics, cost_shares, deliveries, dossier, jobs, silver_months, travellers
 from trilha.plans.silver import build_silver, project_trip_columns, silver_trips
 from trilha.schemas import GOLD_TABLE, SURROGATE_KEYS
 from trilha.sources.archives import archive_members, field_count_report
@@ -398,6 +398,15 @@ def scan_table(spark: SparkSession, folder: str) -> DataFrame:
         "id_viagem", "nome_orgao_superior", "data_inicio", "data_fim", "valor_total", "duracao_dias")
 
 
+def trip_dossier(spark: SparkSession, folder: str, ids: list[str] | None = None) -> DataFrame:
+    """Everything recorded about the given trips, by default the ten longest."""
+    layers = _layers(spark, f"{DATABASE}_consulta")
+    dossier.store_for_lookup(layers, build_silver(read_raw_tables(spark, folder), strict=False))
+    if ids is None:
+        ids = [r.id_viagem for r in analytics.longest_trips(layers.table("silver_viagem")).collect()]
+    return dossier.trip_dossier(layers, ids)
+
+
 def gold_table(spark: SparkSession, folder: str) -> DataFrame:
     s = _joined_to_trips(spark, folder)
     return jobs.gold_table(_layers(spark), s["silver_viagem"], s["silver_pagamento"])
@@ -448,6 +457,13 @@ def load_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.load_deliveries(layers, read_deliveries(spark, folder))
 
 
+def silver_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    layers = _layers(spark, f"{DATABASE}_silver_meses_{_source_key(folder)}")
+    silver_months.store_by_month(layers, read_raw_tables(spark, folder))
+    silver_months.apply_deliveries(layers, read_deliveries(spark, folder))
+    return silver_months.rows_by_month(layers)
+
+
 def raw_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.raw_by_month(_layers(spark, f"{DATABASE}_meses"), read_deliveries(spark, folder))
 

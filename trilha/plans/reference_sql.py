@@ -600,6 +600,13 @@ SELECT cpf_viajante, count(*) AS qtd_viagens, CAST(sum(duracao_dias) AS BIGINT)
 FROM made JOIN away USING (cpf_viajante) GROUP BY 1""".strip()).replace("\n, made", ", made")
 
 
+TRIP_DOSSIER_SQL = _with("""
+SELECT id_viagem, 'viagem' AS registro, data_inicio AS data, situacao AS detalhe, valor_total AS valor FROM silver_viagem SEMI JOIN longest USING (id_viagem)
+UNION ALL SELECT id_viagem, 'pagamento', NULL, tipo_pagamento, valor FROM silver_pagamento SEMI JOIN longest USING (id_viagem)
+UNION ALL SELECT id_viagem, 'passagem', data_emissao, meio_transporte, valor_passagem FROM silver_passagem SEMI JOIN longest USING (id_viagem)
+UNION ALL SELECT id_viagem, 'trecho', origem_data, destino_cidade, NULL FROM silver_trecho SEMI JOIN longest USING (id_viagem)""")
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per query name."""
     return {
@@ -666,5 +673,6 @@ def reference_sql() -> dict[str, str]:
         "gold_dashboard": SPEND_CUBE_SQL,
         "quality_gate": QUALITY_GATE_SQL,
         "cost_by_destination": COST_BY_DESTINATION_SQL,
+        "trip_dossier": TRIP_DOSSIER_SQL,
         "double_travel_days": DOUBLE_TRAVEL_DAYS_SQL,
     }

@@ -114,14 +114,15 @@ class Layers:
 
     # -- writes
     def publish(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None,
-                bucket_by: dict[str, tuple[list[str], int]] | None = None) -> None:
+                bucket_by: dict[str, tuple[list[str], int]] | None = None, look_up_by: str | None = None) -> None:
         """Write every table into a new folder, then point all of them there.
 
         Nothing becomes visible until all writes succeeded. ``bucket_by`` maps a
         table to (columns, buckets): its rows are hash-partitioned on those
         columns into that many files, sorted within each, and the table is
         declared bucketed, so later joins and aggregations on the columns need
-        no shuffle.
+        no shuffle. ``look_up_by`` names a column that rows are later looked up by: files
+        hold ranges of it in order, with a Bloom filter for each row group.
         """
         self.create()
         partition_by = partition_by or {}
@@ -131,14 +132,14 @@ class Layers:
         # The tables of one refresh are written as concurrent jobs; repointing waits for all of them.
         with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
             futures = [pool.submit(self._write_files, table, df, targets[table], partition_by.get(table),
-                                   bucket_by.get(table)) for table, df in tables.items()]
+                                   bucket_by.get(table), look_up_by) for table, df in tables.items()]
             for future in futures:
                 future.result()
         for table, df in tables.items():
             self._point(table, targets[table], df.schema, partition_by.get(table), bucket_by.get(table))
 
     def _write_files(self, table: str, df: DataFrame, path: str, partition_by: list[str] | None,
-                    buckets: tuple[list[str], int] | None) -> None:
+                    buckets: tuple[list[str], int] | None, look_up_by: str | None = None) -> None:
         if buckets:
             cols, n = buckets
             staging = self.name(f"__{table}_{uuid.uuid4().hex}")
@@ -147,7 +148,12 @@ class Layers:
             # Dropping the staging entry of an external table keeps its files.
             self.spark.sql(f"DROP TABLE {staging}")
         else:
+            if look_up_by:
+                df = df.repartitionByRange(look_up_by).sortWithinPartitions(look_up_by)
             writer = df.write.format("parquet")
+            if look_up_by:
+                writer = writer.option(f"parquet.bloom.filter.enabled#{look_up_by}", "true").option(
+                    "parquet.bloom.filter.adaptive.enabled", "true").option("parquet.block.size", 16 << 20)
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.save(path)
