@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from trilha.llm.hashed_text import SIZE, FeatureMatrix, linear_scores
-from trilha.llm.samples import Adam, labelled_sample, sigmoid
+from trilha.llm.samples import Adam, fit_in_task, labelled_rows, sigmoid
 from trilha.llm.words import IS_SPACE, filter_texts, map_texts, split_words, sums
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -33,7 +33,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = 5000, steps: int
 
     Without labelled rows of both kinds the probability is 1 for every text, so only the fixed rules act.
     """
-    sample = labelled_sample(docs, labels, "quality", rows)
+    return fit_in_task(labelled_rows(docs, labels, "quality", rows), lambda sample: _fit(sample, steps))
+
+
+def _fit(sample: pa.Table, steps: int) -> QualityModel:
     good = sample["label"].to_numpy().astype(float)
     if len(np.unique(good)) < 2:
         return QualityModel(np.zeros(SIZE, np.float32), 0.0, 40.0)

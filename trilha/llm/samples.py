@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, key: str = "doc_id",
-                    carry: tuple[str, ...] = ()) -> pa.Table:
+def labelled_rows(docs: DataFrame, labels: DataFrame, label: str, rows: int, key: str = "doc_id",
+                  carry: tuple[str, ...] = ()) -> DataFrame:
     """At most `rows` labelled documents: columns text, label and those of `carry`.
 
     The choice follows a hash of the key, so it is the same in every run. Rows without a key or
@@ -28,10 +33,24 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, k
         .orderBy(F.xxhash64("_key"), "_key", "text")
         .limit(rows)
         .select("text", "label", *carry)
-        .toArrow()
     )
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, key: str = "doc_id",
+                    carry: tuple[str, ...] = ()) -> pa.Table:
+    """The rows of `labelled_rows`, collected."""
+    return labelled_rows(docs, labels, label, rows, key, carry).toArrow()
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], Any]) -> Any:
+    """What `fit` makes of a bounded sample, worked out in one task, so that the driver holds only the model."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(fit(pa.Table.from_batches(batches, schema)))]})
+
+    schema = to_arrow_schema(sample.schema)
+    return pickle.loads(sample.coalesce(1).mapInArrow(run, "model binary").first()["model"])
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
