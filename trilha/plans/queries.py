@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trilha.operators import quality
 from trilha.operators.keys import key_report
 from trilha.operators.quality import union_all
-from trilha.plans import analytics, cost_shares, deliveries, dossier, jobs, silver_months, travellers
+from trilha.plans import analytics, cost_shares, deliveries, dossier, jobs, routes, silver_months, travellers
 from trilha.plans.silver import build_silver, project_trip_columns, silver_trips
 from trilha.schemas import GOLD_TABLE, SURROGATE_KEYS
 from trilha.sources.archives import archive_members, field_count_report
@@ -349,6 +349,14 @@ def double_travel_days(spark: SparkSession, folder: str) -> DataFrame:
     return travellers.double_travel_days(read_raw(spark, folder, "raw_viagem"))
 
 
+def frequent_routes(spark: SparkSession, folder: str) -> DataFrame:
+    return routes.frequent_routes(_layers(spark), _silver(spark, folder)["silver_trecho"])
+
+
+def states_visited_together(spark: SparkSession, folder: str) -> DataFrame:
+    return routes.states_visited_together(routes.store_summaries(_layers(spark), _silver(spark, folder)["silver_trecho"]))
+
+
 def cost_by_destination(spark: SparkSession, folder: str) -> DataFrame:
     s = _silver(spark, folder)
     return cost_shares.cost_by_destination(_layers(spark), s["silver_trecho"], s["silver_viagem"])
