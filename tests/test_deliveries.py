@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import os
+import unicodedata
 import zipfile
 from collections import Counter
 from decimal import Decimal
@@ -157,3 +158,35 @@ def test_another_session_finds_applied_deliveries(spark, tmp_path):
     report = {r.delivery_id: (r.viagens_novas, r.viagens_substituidas) for r in deliveries.load_deliveries(layers, arriving).collect()}
     assert report == {1: (1, 0), 2: (0, 1)}
     assert [r.valor_total for r in layers.table("silver_viagem").collect()] == [Decimal("2.00")]
+
+
+def test_restated_totals_equal_the_state_before_and_after_each_delivery(spark, sf0001):
+    trips, payments, before, expected, spellings = {}, [], {}, set(), {}
+    for number, _, tables in parsed_deliveries(sf0001):
+        arriving = {r["id_viagem"].strip(" "): group_key_of(r["nome_orgao_superior"], spellings) for r in tables["raw_viagem"]}
+        payments = [p for p in payments if p[0] not in arriving]
+        trips.update(arriving)
+        payments += [(t, amount(r["valor"])) for r in tables["raw_pagamento"] if (t := r["id_viagem"].strip(" ")) in trips]
+        after = {}
+        for trip, value in payments:
+            count, paid = after.get(trips[trip], (0, Decimal(0)))
+            after[trips[trip]] = count + 1, paid + value
+        for key in before.keys() | after.keys():
+            old, new = before.get(key, (0, Decimal(0))), after.get(key, (0, Decimal(0)))
+            if old != new:
+                expected.add((number, key, old[0], new[0], old[1], new[1]))
+        before = after
+    got = {tuple(r) for r in queries.restated_totals(spark, sf0001).collect()}
+    assert got == {(number, min(spellings[key]), *rest) for number, key, *rest in expected}
+
+
+def group_key_of(name, spellings):
+    """The name without case and accents; its spelling is noted."""
+    name = name.strip(" ")
+    key = "".join(c for c in unicodedata.normalize("NFD", name.lower()) if not unicodedata.combining(c))
+    spellings.setdefault(key, set()).add(name)
+    return key
+
+
+def amount(text):
+    return Decimal(text.strip(" ").replace(".", "").replace(",", ".") or 0)

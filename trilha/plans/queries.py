@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from trilha.operators import quality
 from trilha.operators.keys import key_report
 from trilha.operators.quality import union_all
-from trilha.plans import analytics, cost_shares, deliveries, dossier, jobs, routes, silver_months, travellers
+from trilha.plans import (
+    analytics, cost_shares, deliveries, dossier, jobs, payer_names, places, restatements, routes, silver_months, ticket_prices, travellers,
+)
 from trilha.plans.silver import build_silver, project_trip_columns, silver_trips
 from trilha.schemas import GOLD_TABLE, SURROGATE_KEYS
 from trilha.sources.archives import archive_members, field_count_report
@@ -362,6 +364,19 @@ def cost_by_destination(spark: SparkSession, folder: str) -> DataFrame:
     return cost_shares.cost_by_destination(_layers(spark), s["silver_trecho"], s["silver_viagem"])
 
 
+def overpriced_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    return ticket_prices.overpriced_tickets(_silver(spark, folder)["silver_passagem"])
+
+
+def destinations_without_legs(spark: SparkSession, folder: str) -> DataFrame:
+    return places.destinations_without_legs(read_raw(spark, folder, "raw_viagem"), read_raw(spark, folder, "raw_trecho"))
+
+
+def payments_by_nearest_agency(spark: SparkSession, folder: str) -> DataFrame:
+    s = _silver(spark, folder)
+    return payer_names.payments_by_nearest_agency(s["silver_viagem"], s["silver_pagamento"])
+
+
 # ---------------------------------------------------------------- archives
 
 def scan_zip_members(spark: SparkSession, folder: str) -> DataFrame:
@@ -480,5 +495,9 @@ def trip_history(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.trip_history(read_deliveries(spark, folder))
 
 
+def restated_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return restatements.restated_totals(read_deliveries(spark, folder))
+
+
 def live_agency_spend(spark: SparkSession, folder: str) -> DataFrame:
     return delivery_stream.live_agency_spend(_layers(spark, f"{DATABASE}_gastos_{_source_key(folder)}"), folder)

@@ -606,6 +606,35 @@ UNION ALL SELECT id_viagem, 'pagamento', NULL, tipo_pagamento, valor FROM silver
 UNION ALL SELECT id_viagem, 'passagem', data_emissao, meio_transporte, valor_passagem FROM silver_passagem SEMI JOIN longest USING (id_viagem)
 UNION ALL SELECT id_viagem, 'trecho', origem_data, destino_cidade, NULL FROM silver_trecho SEMI JOIN longest USING (id_viagem)""")
 
+OVERPRICED_TICKETS_SQL = _with("""
+, fares AS (
+  SELECT *, median(CAST(valor_passagem * 100 AS BIGINT)) OVER route AS cents, count(*) OVER route AS n
+  FROM silver_passagem WHERE meio_transporte IS NOT NULL AND uf_origem_ida IS NOT NULL AND uf_destino_ida IS NOT NULL AND valor_passagem IS NOT NULL
+  WINDOW route AS (PARTITION BY strip_accents(lower(meio_transporte)), strip_accents(lower(uf_origem_ida)), strip_accents(lower(uf_destino_ida))))
+SELECT id_viagem, meio_transporte, uf_origem_ida, uf_destino_ida, valor_passagem, cents / 100 AS mediana, n AS qtd_passagens
+FROM fares WHERE n >= 30 AND valor_passagem * 100 > 3 * cents""".strip()).replace("\n, fares", ", fares")
+
+DESTINATIONS_WITHOUT_LEGS_SQL = r"""
+WITH named AS (
+  SELECT id, strip_accents(lower(p)) AS k, min(p) AS p
+  FROM (SELECT trim(id_viagem, ' ') AS id, trim(unnest(string_split(destinos, ',')), ' ') AS p FROM raw_viagem) WHERE p <> '' GROUP BY 1, 2),
+legs AS (
+  SELECT trim(id_viagem, ' ') AS id, trim(destino_cidade, ' ') AS c, trim(destino_uf, ' ') AS u, trim(destino_pais, ' ') AS n,
+         trim(origem_cidade, ' ') AS oc, trim(origem_uf, ' ') AS ou, TRY_CAST(nullif(trim(sequencia_trecho, ' '), '') AS INTEGER) AS s FROM raw_trecho),
+visited AS (
+  SELECT id, strip_accents(lower(p)) AS k, min(p) AS p
+  FROM (SELECT id, CASE WHEN c <> '' AND u <> '' THEN c || '/' || u WHEN u = '' AND n NOT IN ('', 'Brasil') THEN n || '/Exterior' END AS p FROM legs)
+  WHERE p IS NOT NULL GROUP BY 1, 2),
+home AS (
+  SELECT id, strip_accents(lower(oc || '/' || ou)) AS k FROM legs JOIN (SELECT id, min(s) AS s FROM legs GROUP BY 1) USING (id, s) WHERE oc <> '' AND ou <> ''),
+findings AS (
+  SELECT id, p, true AS is_named FROM named ANTI JOIN visited USING (id, k)
+  UNION ALL SELECT id, p, false FROM visited ANTI JOIN named USING (id, k) ANTI JOIN home USING (id, k)
+  WHERE id IN (SELECT trim(id_viagem, ' ') FROM raw_viagem))
+SELECT id AS id_viagem, coalesce(list(p ORDER BY p) FILTER (WHERE is_named), []) AS sem_trecho,
+       coalesce(list(p ORDER BY p) FILTER (WHERE NOT is_named), []) AS sem_mencao
+FROM findings GROUP BY 1""".strip()
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL per query name."""
@@ -675,4 +704,6 @@ def reference_sql() -> dict[str, str]:
         "cost_by_destination": COST_BY_DESTINATION_SQL,
         "trip_dossier": TRIP_DOSSIER_SQL,
         "double_travel_days": DOUBLE_TRAVEL_DAYS_SQL,
+        "overpriced_tickets": OVERPRICED_TICKETS_SQL,
+        "destinations_without_legs": DESTINATIONS_WITHOUT_LEGS_SQL,
     }
