@@ -190,3 +190,28 @@ def group_key_of(name, spellings):
 
 def amount(text):
     return Decimal(text.strip(" ").replace(".", "").replace(",", ".") or 0)
+
+
+def test_early_rows_are_held_until_their_trip_comes(spark, sf0001, tmp_path):
+    trips, held, live, expected = set(), [], [], []
+    for number, _, tables in parsed_deliveries(sf0001):
+        arriving = {r["id_viagem"].strip(" ") for r in tables["raw_viagem"]}
+        rows = [(r["id_viagem"].strip(" "), table, amount(r.get("valor", ""))) for table in CHILDREN for r in tables[table]]
+        live = [r for r in live if r[0] not in arriving]
+        trips |= arriving
+        released, waiting = [r for r in held if r[0] in arriving], [r for r in rows if r[0] not in trips]
+        held = [r for r in held if r[0] not in arriving] + waiting
+        live += released + [r for r in rows if r[0] in trips]
+        expected.append((number, len(waiting), len(released), sum((r[2] for r in released), Decimal(0)), len(held)))
+    assert any(r[2] for r in expected)
+    layers = Layers(spark, "espera", str(tmp_path))
+    arrived = read_deliveries(spark, sf0001)
+    middle = expected[len(expected) // 2][0]
+    for part in (arrived.filter(f"delivery_id <= {middle}"), arrived, arrived):
+        got = sorted(tuple(r) for r in deliveries.hold_early_rows(layers, part).collect())
+        assert got == expected[: len(got)]
+    assert len(got) == len(expected)
+    for table in CHILDREN:
+        silver = table.replace("raw", "silver")
+        for name, rows in ((silver, live), (deliveries.held_name(silver), held)):
+            assert sorted(r.id_viagem for r in layers.table(name).collect()) == sorted(r[0] for r in rows if r[1] == table)

@@ -480,6 +480,11 @@ def load_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.load_deliveries(layers, read_deliveries(spark, folder))
 
 
+def hold_early_rows(spark: SparkSession, folder: str) -> DataFrame:
+    layers = _layers(spark, f"{DATABASE}_retidas_{_source_key(folder)}")
+    return deliveries.hold_early_rows(layers, read_deliveries(spark, folder))
+
+
 def silver_by_month(spark: SparkSession, folder: str) -> DataFrame:
     layers = _layers(spark, f"{DATABASE}_silver_meses_{_source_key(folder)}")
     silver_months.store_by_month(layers, read_raw_tables(spark, folder))
