@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from trilha.llm.ordering import stored
 from trilha.llm.words import filter_texts, mix, slices, split_words
 
 SHINGLE_WORDS, MIN_CONTAINMENT = 5, 0.8
+BLOCK_BYTES = 64 << 20
 SAMPLES = 24
 """Minima per item: all 24 miss a document that holds 80% of the item once in 10**16 times."""
 
@@ -28,32 +30,43 @@ class Partition(NamedTuple):
 
 
 class Items(NamedTuple):
+    """`short` has, for each length under five words, the hashes of items of that length and the items, by hash."""
+
     ids: np.ndarray
     shingles: np.ndarray
     edges: np.ndarray
     partitions: list[Partition]
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def index_items(ids: np.ndarray, texts: pa.ChunkedArray, containment: float = MIN_CONTAINMENT) -> Items:
     """Partition items by the power of two of their shingle count and sample each one's minima."""
-    sets = []
+    sets, lengths = [], []
     for _, _, data, offsets in slices(texts):
         words = split_words(data, offsets, fold_case=True)
         starts, hashes = words.shingles(SHINGLE_WORDS)
         cuts = np.searchsorted(starts, words.first)
         sets += [np.unique(hashes[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-    sizes = np.array([len(s) for s in sets], int)
+        lengths += words.counts.tolist()
+    sizes, lengths = np.array([len(s) for s in sets], int), np.array(lengths, int)
+    short = {}
+    for length in np.unique(lengths[(lengths > 0) & (lengths < SHINGLE_WORDS)]).tolist():
+        members = np.flatnonzero(lengths == length)
+        keys = np.array([sets[item][0] for item in members], np.uint64)
+        order = np.argsort(keys, kind="stable")
+        short[length] = keys[order], members[order]
+    sampled = lengths >= SHINGLE_WORDS
     partitions = []
-    for power in np.unique(np.log2(np.maximum(sizes, 1)).astype(int)):
+    for power in np.unique(np.log2(sizes[sampled]).astype(int)):
         minima: dict[tuple[int, int], None] = {}
-        for item in np.flatnonzero((sizes >= 2**power) & (sizes < 2 ** (power + 1))):
+        for item in np.flatnonzero(sampled & (sizes >= 2**power) & (sizes < 2 ** (power + 1))):
             for seed in range(SAMPLES):
                 minima[int(sets[item][np.argmin(mix(sets[item], seed + 1))]), int(item)] = None
         if minima:
             keys = np.array([k for k, _ in minima], np.uint64)
             order = np.argsort(keys)
             partitions.append(Partition(int(np.ceil(2**power * containment)), keys[order], np.array([i for _, i in minima])[order]))
-    return Items(ids, np.concatenate([*sets, np.zeros(0, np.uint64)]), np.concatenate([[0], np.cumsum(sizes)]), partitions)
+    return Items(ids, np.concatenate([*sets, np.zeros(0, np.uint64)]), np.concatenate([[0], np.cumsum(sizes)]), partitions, short)
 
 
 def search(data: np.ndarray, offsets: np.ndarray, items: Items, containment: float) -> list[tuple[int, int, int, int]]:
@@ -76,6 +89,13 @@ def search(data: np.ndarray, offsets: np.ndarray, items: Items, containment: flo
         shared = int(np.isin(wanted, hashes[cuts[text] : cuts[text + 1]]).sum())
         if shared >= containment * len(wanted) - 1e-9:
             found.append((text, item, shared, len(wanted)))
+    for length, (keys, members) in items.short.items():
+        starts, hashes = words.shingles(length, short=False)
+        low, high = np.searchsorted(keys, hashes), np.searchsorted(keys, hashes, "right")
+        hits = np.flatnonzero(low < high)
+        texts = np.searchsorted(words.first, starts[hits], "right") - 1
+        held = np.unique(np.stack([texts, low[hits], high[hits]]), axis=1)
+        found += [(int(text), int(item), 1, 1) for text, a, b in held.T for item in members[a:b]]
     return found
 
 
@@ -83,9 +103,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, containment: flo
                          block_rows: int = 20_000) -> DataFrame:
     """Pairs (doc_id, item_id, n_shared, n_shingles, containment) of documents and test items they hold.
 
-    A text is its set of five-word shingles, ignoring the case of A to Z; with fewer words it is the
-    whole sequence. An item is held if at least 80% of its shingles occur in the document. Items are
-    searched in blocks of `block_rows`, each against all documents in one pass, so any number of
+    A text is its set of five-word shingles, ignoring the case of A to Z. An item is held if at least 80% of its
+    shingles occur in the document; an item of fewer words is held where they stand in the document in that order. Items are
+    searched in blocks of at most `block_rows` and about BLOCK_BYTES, each against all documents in one pass, so any number of
     them works. Items and documents that are null or have no words match nothing. Repeated rows
     give repeated pairs.
     """
@@ -99,7 +119,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, containment: flo
 def _blocks(benchmark: DataFrame, block_rows: int) -> Iterator[pa.Table]:
     """The items that have a text, in blocks of about `block_rows`."""
     rows = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull())
-    blocks = max(1, -(-rows.count() // block_rows))
+    count, size = rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    blocks = max(1, -(-count // block_rows), -(-size // BLOCK_BYTES))
     for block in range(blocks):
         yield (rows if blocks == 1 else rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)).toArrow()
 
@@ -128,8 +149,12 @@ def _search_block(docs: DataFrame, block: pa.Table, containment: float) -> DataF
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, containment: float = MIN_CONTAINMENT, block_rows: int = 20_000) -> DataFrame:
-    """The documents that hold no test item, with all their columns; each row is judged by its own text."""
-    for block in _blocks(benchmark, block_rows):
+    """The documents that hold no test item, with all their columns; each row is judged by its own text.
+
+    Items of few words count as well (see `find_benchmark_items`), so leave single common words out of the benchmark. The
+    documents are stored between blocks of items, so that no task holds more than one block.
+    """
+    for number, block in enumerate(_blocks(benchmark, block_rows)):
         shared = docs.sparkSession.sparkContext.broadcast(index_items(block["item_id"].to_numpy(zero_copy_only=False), block["text"], containment))
 
         def clean(data: np.ndarray, offsets: np.ndarray, shared: Broadcast = shared) -> np.ndarray:
@@ -137,5 +162,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, containment: float
             keep[np.array([text for text, *_ in search(data, offsets, shared.value, containment)], int)] = False
             return keep
 
-        docs = filter_texts(docs, clean)
+        docs = filter_texts(stored(docs) if number else docs, clean)
     return docs

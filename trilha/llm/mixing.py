@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trilha.llm.ordering import WORD, buckets_for, hash_bucket, plain_key, seeded_hash, stored, with_total_before
+from trilha.llm.ordering import WORD, buckets_for, hash_bucket, plain_key, seeded_hash, stored, whole_row, with_total_before
 
 
 def fill_targets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
@@ -40,8 +40,8 @@ def plan_mixture(docs: DataFrame, weight, share: float = 1.5, max_epochs: int =
     and are repeated like their source; a null source is one of its own; equal rows are taken alike.
     Documents carry doc_id, size, source_size, target, copies and taken (size times copies).
     """
-    rows = stored(_keyed(docs, seed).select(
-        "doc_id", "source", "_source", "_hash", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
+    rows = stored(docs.select(
+        "doc_id", "source", *_keys(seed), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     sources = rows.groupBy("_source").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
     sources = fill_targets(sources.withColumn("weight", weight), share, max_epochs)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(1)
@@ -66,12 +66,13 @@ def plan_mixture(docs: DataFrame, weight, share: float = 1.5, max_epochs: int =
 def mix_documents(docs: DataFrame, weight, share: float = 1.5, max_epochs: int = 2, seed: int = 11) -> DataFrame:
     """The mixture itself: the rows of `docs`, each as often as `plan_mixture` takes it."""
     _, sources = plan_mixture(docs, weight, share, max_epochs, seed)
-    repeated = _with_copies(_keyed(docs, seed), sources).withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("copies"))))
-    return repeated.where("_copy > 0").select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(whole_row(docs.columns), *_keys(seed))
+    repeated = _with_copies(rows, sources).withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("copies"))))
+    return repeated.where("_copy > 0").select("_doc.*")
 
 
-def _keyed(docs: DataFrame, seed: int) -> DataFrame:
-    return docs.withColumns({"_source": plain_key("source"), "_hash": seeded_hash(seed, "doc_id", "text")})
+def _keys(seed: int) -> tuple[Column, Column]:
+    return plain_key("source").alias("_source"), seeded_hash(seed, "doc_id", "text").alias("_hash")
 
 
 def _with_copies(rows: DataFrame, sources: DataFrame) -> DataFrame:

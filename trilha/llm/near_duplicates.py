@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trilha.llm.components import connected_components
-from trilha.llm.ordering import stored
+from trilha.llm.ordering import stored, whole_row
 from trilha.llm.words import map_texts, mix, slices, split_words
 from trilha.operators.joins import checked_broadcast
 
@@ -251,13 +251,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
     Rows that share a doc_id are told apart by their texts. Rows without words stay, but only once if they repeat a doc_id and text.
     """
-    keyed = _with_row(docs)
-    found = stored(_classify(keyed, shingle_words, percent).select("doc_id", "_row", "root").where("doc_id is not null or root is not null"))
+    found = stored(_classify(_with_row(docs), shingle_words, percent).select("doc_id", "_row", "root").where("doc_id is not null or root is not null"))
     best = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "_row"))["_row"].alias("_best")
     first = found.where("root is not null").groupBy("root").agg(best)
     rows = found.join(first, "root", "left").groupBy("_row").agg(
         F.count("*").alias("_rows"), F.max(F.col("_best").isNull() | (F.col("_best") == F.col("_row"))).alias("_kept"))
+    keyed = docs.select(whole_row(docs.columns), F.xxhash64("doc_id", "text").alias("_row"))
     marked = keyed.join(checked_broadcast(rows.where("_rows > 1 or not _kept"), 1_000_000), "_row", "left")
     once = marked.where("_rows is null")
     repeated = marked.where("_rows > 1 and _kept").dropDuplicates(["_row"])
-    return once.unionAll(repeated).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return once.unionAll(repeated).select("_doc.*")

@@ -19,6 +19,11 @@ def plain_key(column: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(f"`{column}`").cast("string")), F.lit(""))
 
 
+def whole_row(columns: list[str]) -> Column:
+    """All given columns as one, `_doc`, so that no working column can clash with them."""
+    return F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_doc")
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """The rows, written to the session's checkpoint folder so that later steps do not repeat the work."""
     context = rows.sparkSession.sparkContext

@@ -24,10 +24,10 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 DIGEST = re.compile(r"(?:[0-9a-f]+|[0-9A-F]+)")
 DIGEST_LENGTHS = {32, 40, 56, 64, 96, 128}
-IDENTIFIER = re.compile(
-    r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUID
-    r"|[0-9+/_=-]+"  # numbers, dates, rulers
-)
+UUID = r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9a-zA-Z])"
+PART = re.compile(rf"{UUID}|[^/_-]+")
+KNOWN_PART = re.compile(rf"{UUID}|[0-9+=]+|.{{1,3}}")
+MIN_RANDOM = 16
 MAX_CHARS_PER_TOKEN = 2.2
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -41,12 +41,31 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("secrets", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def random_span(word: str, encoding: tiktoken.Encoding, limit: float) -> tuple[int, int] | None:
+    """Where in a run of key characters the random string stands, if there is one.
+
+    Parts between slashes, hyphens and underscores that are UUIDs, numbers, short or well packed are left out at both ends.
+    """
+    packs_badly = lambda text: len(text) <= limit * len(encoding.encode_ordinary(text))
+    is_random = lambda part: not KNOWN_PART.fullmatch(part[0]) and packs_badly(part[0])
+    parts = list(PART.finditer(word))
+    first = next((part.start() for part in parts if is_random(part)), None)
+    if first is None:
+        return None
+    last = next(part.end() for part in reversed(parts) if is_random(part))
+    rest = word[first:last]
+    if len(rest) < MIN_RANDOM or len(rest) in DIGEST_LENGTHS and DIGEST.fullmatch(rest) or not packs_badly(rest):
+        return None
+    return first, last
+
+
 def find_secrets(text: str, encoding: tiktoken.Encoding, limit: float = MAX_CHARS_PER_TOKEN) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every secret in a text, in order; kind indexes KINDS.
 
-    Random strings are runs of 20 or more key characters that the vocabulary packs into at most
-    `limit` characters per token, also if they consist of letters only. Digests of usual lengths, UUIDs and numbers
-    are not random strings, nor is anything that overlaps a known format.
+    Random strings stand in runs of 20 or more key characters and are packed by the vocabulary into at most
+    `limit` characters per token, also if they consist of letters only. Of a path or a name with hyphens only the random
+    part is reported. Digests of usual lengths, UUIDs and numbers are not random strings, nor is anything that overlaps a
+    known format.
     """
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
@@ -54,14 +73,13 @@ def find_secrets(text: str, encoding: tiktoken.Encoding, limit: float = MAX_CHAR
     found.sort()
     starts, reach = [start for start, _, _ in found], list(accumulate((end for _, _, end in found), max))
     for m in CANDIDATE.finditer(text):
-        word = m[0]
-        if IDENTIFIER.fullmatch(word) or len(word) in DIGEST_LENGTHS and DIGEST.fullmatch(word):
-            continue
-        before = bisect_left(starts, m.end())
-        if before and reach[before - 1] > m.start():
+        span = random_span(m[0], encoding, limit)
+        if span is None:
             continue
-        if len(word) <= limit * len(encoding.encode_ordinary(word)):
-            found.append((m.start(), 3, m.end()))
+        start, end = m.start() + span[0], m.start() + span[1]
+        before = bisect_left(starts, end)
+        if not before or reach[before - 1] <= start:
+            found.append((start, 3, end))
     return sorted(found)
 
 

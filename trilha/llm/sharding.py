@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trilha.llm.ordering import buckets_for, hash_bucket, plain_key, seeded_hash, with_total_before
+from trilha.llm.ordering import buckets_for, hash_bucket, plain_key, seeded_hash, whole_row, with_total_before
 
 
 def interleave(docs: DataFrame, shards: int, source: str = "source", seed: int = 7) -> DataFrame:
@@ -20,7 +20,7 @@ def interleave(docs: DataFrame, shards: int, source: str = "source", seed: int =
     columns = [c for c in docs.columns if c not in ("shard", "slot")]
     total = docs.count()
     buckets = buckets_for(total)
-    rows = docs.select(*[F.col(f"`{c}`") for c in columns], plain_key(source).alias("_source"), seeded_hash(seed, *columns).alias("_hash"))
+    rows = docs.select(whole_row(columns), plain_key(source).alias("_source"), seeded_hash(seed, *columns).alias("_hash"))
     rows = rows.withColumn("_bucket", hash_bucket("_hash", buckets))
     ranked = with_total_before(rows, "_rank", F.lit(1), "_bucket", ["_hash"], ["_source"])
     counts = rows.groupBy("_source").agg(F.count(F.lit(1)).alias("_rows"))
@@ -33,5 +33,5 @@ def interleave(docs: DataFrame, shards: int, source: str = "source", seed: int =
     shard = F.expr(f"_place * {shards} div {max(total, 1)}")
     first_place = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
     return placed.withColumn("shard", shard).select(
-        *[F.col(f"`{c}`") for c in columns], F.col("shard").cast("int"), (F.col("_place") - first_place).alias("slot")
+        "_doc.*", F.col("shard").cast("int"), (F.col("_place") - first_place).alias("slot")
     )
