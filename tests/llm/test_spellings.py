@@ -49,6 +49,18 @@ def test_spellings_equal_a_comparison_of_all_pairs(spark, occurrences, monkeypat
     assert spellings.group_spellings(words.limit(0)).count() == 0
 
 
+def test_groups_longer_than_a_batch(spark, occurrences):
+    """Rows reach the tasks in batches, and one group may fill several of them."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "3")
+    try:
+        words = spark.createDataFrame([(w,) for w in occurrences], "word string")
+        assert {tuple(r) for r in spellings.group_spellings(words).collect()} == expected(occurrences)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_near_pairs_of_one_index():
     rng = random.Random(5)
     words = sorted({"".join(rng.choice("ab") for _ in range(rng.choice((7, 8)))) for _ in range(150)})

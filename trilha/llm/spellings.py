@@ -105,10 +105,11 @@ def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         rows = pa.Table.from_batches([batch])
         rows = rows if left is None else pa.concat_tables([left, rows])
         group = rows["group"].to_numpy()
-        whole = len(group) - int(np.argmax(np.append(group[::-1] != group[-1], True)))
-        yield from _compare_rows(rows.slice(0, whole))
+        whole = len(group) - int(np.argmax(np.append(group[::-1] != group[-1], True))) if len(group) else 0
+        if whole:
+            yield from _compare_rows(rows.slice(0, whole))
         left = rows.slice(whole)
-    if left is not None:
+    if left:
         yield from _compare_rows(left)
 
 
@@ -120,7 +121,7 @@ def _compare_rows(rows: pa.Table) -> Iterator[pa.RecordBatch]:
     """
     group, length, tile, part, n = (rows[c].to_numpy() for c in ("group", "length", "tile", "part", "n"))
     suffix = rows["suffix"].to_numpy()
-    ends = np.flatnonzero(np.append(group[1:] != group[:-1], True)) + 1 if len(group) else []
+    ends = np.flatnonzero(np.append(group[1:] != group[:-1], True)) + 1
     begin = 0
     for end, following in zip(ends, [*ends[1:], None], strict=True):
         if following and length[following - 1] == length[begin] and following - begin <= SMALL_GROUPS:
