@@ -191,6 +191,15 @@ def test_stream_into_another_lake_starts_over(spark, layers, sf0001, tmp_path):
     assert counts(ingest_archive_stream(elsewhere, sf0001)) == first
 
 
+def test_streams_read_tables_stored_as_folders(spark, layers, sf0001, tmp_path):
+    batch = counts(ingest_archive_stream(layers, sf0001))
+    archives = read_archives(spark, sf0001)
+    twice = archives.unionByName(archives.withColumn("file_id", archives.file_id + 1))
+    twice.repartition(2, "file_id").write.parquet(str(tmp_path / "raw_files.parquet"))
+    elsewhere = Layers(spark, database=layers.database + "_f")
+    assert counts(ingest_archive_stream(elsewhere, str(tmp_path))) == {table: 2 * rows for table, rows in batch.items()}
+
+
 def test_results_survive_later_refreshes(spark, layers, sf0001):
     archives = read_archives(spark, sf0001)
     sizes = jobs.run_all_layers(layers, archives)

@@ -38,12 +38,19 @@ def write_archive_batch(layers: Layers, archives: DataFrame) -> None:
         layers.append(stored_name(table), rows, [SOURCE_PARTITION])
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def start_stream(spark: SparkSession, source: str, columns: list[str], write: Callable[[DataFrame], None],
                  checkpoint: str, trigger_once: bool = True):
     """Hand the new rows of ``source`` (a Parquet file or folder) to ``write``, batch by batch."""
     schema = spark.read.parquet(source).select(*columns).schema
-    folder, pattern = (os.path.dirname(source), os.path.basename(source)) if source.endswith(".parquet") \
-        else (source, "*.parquet")
+    # A table that Spark wrote is a folder of part files, whatever its name ends with.
+    folder, pattern = (os.path.dirname(source), os.path.basename(source)) \
+        if source.endswith(".parquet") and not _is_folder(spark, source) else (source, "*.parquet")
     stream = (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
               .option("maxFilesPerTrigger", 1).parquet(folder))
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
