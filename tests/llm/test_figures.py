@@ -104,6 +104,22 @@ def test_base_score_is_the_smoothed_share_of_each_token(spark):
         assert r.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (total + types + 1)) for t in own))
 
 
+def test_mixing_weights_follow_from_every_training_text(spark):
+    rng = random.Random(6)
+    texts = [" ".join(made_up(rng, rng.randint(1, 9), "ab" if i % 2 else "abcdefgh")) for i in range(4000)]
+    training = spark.createDataFrame([(t,) for t in texts], "text string").repartition(5)
+    counts = language_model.count_contexts(training)
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    tokens = language_model.tokenize(data, np.cumsum([0, *map(len, texts)]))
+    tables, single = (language_model.without_own(*language_model.bit_counts(c)) for c in (counts, counts[0].sum(0)))
+    size = language_model.START.shape[1]
+    sums = language_model.mixing_sums(tokens, single, tables, language_model.START)
+    assert (sums[:, size * (size + 1) :][:, : language_model.LEVELS].sum(1) == sum(len(t.split()) + 1 for t in texts)).all()
+    step = [np.linalg.solve(row[size : size * (size + 1)].reshape(size, size) + language_model.PRIOR * np.eye(size), row[:size]) for row in sums]
+    model = language_model.fit_mixer(counts, training)
+    assert np.allclose(model.weights, language_model.START + step, atol=1e-3)
+
+
 def test_ordinary_names_are_no_secrets_and_keys_in_paths_stand_alone():
     encoding = secrets.load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     for name in ("2024-03-11-weekly-report-v2-final", "covid-19-vaccine-trial-2021-q3-results", "/var/lib/postgresql/16/main/pg_wal",

@@ -17,13 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trilha.llm.ordering import stored
-from trilha.llm.samples import Adam, sigmoid
+from trilha.llm.samples import sigmoid
 from trilha.llm.words import mix, slices, split_words
 
 BITS, CONTEXTS = 10, 3
 CLASSES = 1 << BITS
 END = np.uint64(0x1F83D9ABFB41BD6B)
 LEVELS = 33
+PRIOR = 100
+"""How many tokens' worth of evidence the starting weights and an unrefined level have."""
+START = np.tile([0.2, *[0.4] * CONTEXTS, 0.0], (BITS, 1))
 FREQUENT = 1_000_000
 """Tokens with a share of one in FREQUENT or more are at most that many; the others are joined."""
 
@@ -153,44 +156,81 @@ def level_of(odds: np.ndarray) -> np.ndarray:
     return (np.clip(odds, -8, 8) * 2 + 16.5).astype(np.int8)
 
 
-def fit_mixer(counts: np.ndarray, texts: pa.ChunkedArray) -> BitModel:
-    """Learn mixing weights and refinement online, one slice of texts after the other.
+def without_own(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Log odds as a token sees them that was counted itself: first for a token whose bit is 0, then for a 1."""
+    return np.log(np.stack([(ones + 0.4) / (np.maximum(zeros - 1, 0) + 0.4), (np.maximum(ones - 1, 0) + 0.4) / (zeros + 0.4)]))
 
-    The texts are part of what was counted, so each token's own occurrence is taken out of the counts.
+
+def mixing_sums(tokens: Tokens, single: np.ndarray, tables: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What the tokens add to the fit, for each bit position: the gradient and curvature of the log
+    probability in the weights, then per level the number of bits, the ones among them and their mixed probabilities.
+
+    `single` and `tables` hold log odds without the token itself, for a next bit 0 and for a next bit 1.
+    """
+    classes, size = tokens.classes, weights.shape[1]
+    flat = tables.reshape(2, CONTEXTS, -1)
+    out = np.zeros((BITS, size + size * size + 3 * LEVELS))
+    inputs = np.ones((size, len(classes)), np.float32)
+    for position in range(BITS):
+        node = (classes | CLASSES) >> (BITS - position)
+        bit = (classes >> (BITS - 1 - position)) & 1
+        inputs[0] = single.reshape(-1)[(bit << BITS) + node]
+        for i, context in enumerate(tokens.contexts):
+            inputs[i + 1] = flat[:, i].reshape(-1)[(bit << 2 * BITS) + (context << BITS) + node]
+        odds = weights[position].astype(np.float32) @ inputs
+        chance = sigmoid(odds)
+        level = level_of(odds)
+        out[position] = np.concatenate([
+            inputs @ (bit - chance), ((inputs * (chance * (1 - chance))) @ inputs.T).ravel(),
+            np.bincount(level, minlength=LEVELS), np.bincount(level, bit, LEVELS), np.bincount(level, chance, LEVELS)])
+    return out
+
+
+def fit_mixer(counts: np.ndarray, training: DataFrame, steps: int = 1) -> BitModel:
+    """Learn mixing weights, then the refinement table, from all training texts.
+
+    Each of `steps` Newton steps and the refinement read the texts once; tasks return only sums. The texts
+    are part of what was counted, so each token's own occurrence is taken out of the counts.
     """
     zeros, ones = bit_counts(counts)
     all_zeros, all_ones = bit_counts(counts[0].sum(0))
-    weights = np.zeros((BITS, CONTEXTS + 2), np.float64)
-    weights[:, 0], weights[:, 1:-1] = 0.2, 0.4
-    refined = np.zeros((BITS, LEVELS))
-    adam = Adam([weights], 0.02)
-    for _, _, data, offsets in slices(texts, 100_000):
-        tokens = tokenize(data, offsets)
-        gradient = np.zeros_like(weights)
-        classes = tokens.classes
-        for position in range(BITS):
-            node = (classes | CLASSES) >> (BITS - position)
-            bit = (classes >> (BITS - 1 - position)) & 1
-            pairs = [(all_zeros[node], all_ones[node])] + [(zeros[i][c, node], ones[i][c, node]) for i, c in enumerate(tokens.contexts)]
-            inputs = np.stack([np.log((one - bit + 0.4) / (zero - (1 - bit) + 0.4)) for zero, one in pairs] + [np.ones(len(bit))], 1)
-            odds = inputs @ weights[position]
-            gradient[position] = inputs.T @ (sigmoid(odds) - bit) / len(bit)
-            level = level_of(odds)
-            error = np.bincount(level, bit - sigmoid(odds + refined[position][level]), LEVELS)
-            refined[position] += error / (np.bincount(level, minlength=LEVELS) * 0.25 + 500)
-        adam.step([gradient])
+    shared = training.sparkSession.sparkContext.broadcast((without_own(all_zeros, all_ones), without_own(zeros, ones)))
+
+    def sums_for(weights: np.ndarray) -> np.ndarray:
+        size = weights.shape[1]
+        total = np.zeros((BITS, size + size * size + 3 * LEVELS))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = np.zeros_like(total)
+            for batch in batches:
+                for _, _, data, offsets in slices(batch.column("text")):
+                    own += mixing_sums(tokenize(data, offsets), *shared.value, weights)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(own.size)), pa.array(own.ravel())], ["at", "value"])
+
+        found = training.select("text").mapInArrow(run, "at long, value double").groupBy("at").agg(F.sum("value").alias("value")).toArrow()
+        total.ravel()[found["at"].to_numpy()] = found["value"].to_numpy()
+        return total
+
+    weights = START.copy()
+    for _ in range(steps):
+        gradient, curvature, _ = np.split(sums_for(weights), [CONTEXTS + 2, (CONTEXTS + 2) * (CONTEXTS + 3)], axis=1)
+        curvature = curvature.reshape(BITS, CONTEXTS + 2, CONTEXTS + 2) + PRIOR * np.eye(CONTEXTS + 2)
+        weights += np.linalg.solve(curvature, (gradient - PRIOR * (weights - START))[..., None])[..., 0]
+    bits, hits, chances = np.split(sums_for(weights)[:, -3 * LEVELS :], 3, axis=1)
+    mean = (chances + 0.5) / (bits + 1)
+    seen = (hits + PRIOR * mean) / (bits + PRIOR)
+    refined = np.log(seen / (1 - seen)) - np.log(mean / (1 - mean))
     tables = np.log((ones + 0.4) / (zeros + 0.4)).astype(np.float32)
     single = np.log((all_ones + 0.4) / (all_zeros + 0.4)).astype(np.float32)
     return BitModel(single, tables, weights.astype(np.float32), refined.astype(np.float32))
 
 
-def score_texts(docs: DataFrame, training: DataFrame, mixer_rows: int = 3000) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte.
 
     Scores are log10 probabilities of the whole text under the texts of `training`, ignoring the case
-    of A to Z: base_score with add-one smoothed token shares, score with the mixed model. All counts cover all
-    training texts; only the mixing weights come from at most `mixer_rows` of them. Null and empty texts
-    consist of their end; rows are scored one by one, repeated or not; without training texts every token is unknown.
+    of A to Z: base_score with add-one smoothed token shares, score with the mixed model. Counts and
+    mixing weights come from all training texts. Null and empty texts consist of their end; rows are scored one by one, repeated or not; without training texts every token is unknown.
     """
     vocabulary = stored(count_tokens(training))
     per_class = (
@@ -202,8 +242,7 @@ def score_texts(docs: DataFrame, training: DataFrame, mixer_rows: int = 3000) ->
     common = vocabulary.where(F.col("n") * FREQUENT >= max(total, 1)).orderBy(F.col("n").desc()).toArrow()
     order = np.argsort(common["token"].to_numpy().view(np.uint64))
     known, known_counts = common["token"].to_numpy().view(np.uint64)[order], common["n"].to_numpy()[order]
-    sample = training.select("text").where("text is not null").orderBy(F.xxhash64("text")).limit(mixer_rows).toArrow()
-    model = fit_mixer(count_contexts(training), sample["text"])
+    model = fit_mixer(count_contexts(training), training)
     shared = docs.sparkSession.sparkContext.broadcast((model, known, known_counts, -np.log10(class_sizes.sum(0) + 1.0)))
     rare_type = pa.list_(pa.struct([("token", pa.int64()), ("times", pa.int64())]))
 
