@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from trilha.llm import decontaminate, language_model, mixing, near_duplicates, quality_rules, secrets, sharding
+from trilha.llm import decontaminate, language_model, mixing, near_duplicates, quality_rules, secrets, sharding, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -120,6 +120,53 @@ def test_mixing_weights_follow_from_every_training_text(spark):
     assert np.allclose(model.weights, language_model.START + step, atol=1e-3)
 
 
+def test_each_pass_over_the_training_texts_works_out_only_the_sums_it_needs(spark, monkeypatch):
+    """Counted by the sums that a pass returns: gradient and curvature for the weights, then levels for the refinement."""
+    rng = random.Random(8)
+    training = spark.createDataFrame([(" ".join(made_up(rng, 9)),) for _ in range(50)], "text string")
+    widths, collect = [], type(training).toArrow
+    monkeypatch.setattr(type(training), "toArrow", lambda rows: widths.append(len(found := collect(rows))) or found)
+    counts = language_model.count_contexts(training)
+    widths.clear()
+    language_model.fit_mixer(counts, training)
+    size = language_model.START.shape[1]
+    assert widths == [language_model.BITS * size * (size + 1), language_model.BITS * 3 * language_model.LEVELS]
+
+
+def test_class_probability_is_the_product_of_its_mixed_bits():
+    rng = np.random.default_rng(9)
+    text = " ".join(made_up(random.Random(9), 300)) + " b É"
+    tokens = language_model.tokenize(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text.encode())]))
+    bits, classes = language_model.BITS, language_model.CLASSES
+    single, tables = rng.normal(0, 3, classes).astype(np.float32), rng.normal(0, 3, (3, classes, classes)).astype(np.float32)
+    weights, refined = rng.normal(0.4, 0.1, language_model.START.shape), rng.normal(0, 0.1, (bits, language_model.LEVELS))
+    model = language_model.BitModel(language_model.by_position(single), language_model.by_position(tables), weights, refined)
+    for i, (own, got) in enumerate(zip(tokens.classes, model.log_probability(tokens), strict=True)):
+        total, node = 0.0, 1
+        for position, bit in enumerate(map(int, f"{own:0{bits}b}")):
+            odds = np.dot(weights[position], [single[node], *(t[c[i], node] for t, c in zip(tables, tokens.contexts, strict=True)), 1])
+            odds += refined[position][int(min(max(odds, -8), 8) * 2 + 16.5)]
+            total -= math.log1p(math.exp(-odds if bit else odds))
+            node = 2 * node + bit
+        assert got == pytest.approx(total, rel=1e-4)
+
+
+def test_word_endings_hash_like_the_same_bytes_anywhere():
+    data = np.frombuffer("Ab c\nxyAB É".encode(), np.uint8)
+    found = words.split_words(data, np.array([0, len(data)]), fold_case=True)
+    got = found.byte_spans.endings(found.starts, found.ends)
+    assert (got == found.byte_spans(np.maximum(found.ends - 2, found.starts), found.ends)).all()
+    assert got[0] == got[2] and len(set(got.tolist())) == 3
+
+
+@pytest.mark.parametrize("length", [1, 65_536, 65_537, 262_145])
+def test_words_hash_alike_wherever_they_stand(length):
+    data = np.frombuffer((b"ab c " * (length // 5 + 1))[:length] + b" ab c", np.uint8)
+    found = words.split_words(data, np.array([0, len(data)]))
+    spelled = [bytes(data[a:b]) for a, b in zip(found.starts, found.ends, strict=True)]
+    assert len(set(zip(spelled, found.hashes.tolist(), strict=True))) == len(set(spelled)) == len(set(found.hashes.tolist()))
+
+
 def test_ordinary_names_are_no_secrets_and_keys_in_paths_stand_alone():
     encoding = secrets.load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     for name in ("2024-03-11-weekly-report-v2-final", "covid-19-vaccine-trial-2021-q3-results", "/var/lib/postgresql/16/main/pg_wal",

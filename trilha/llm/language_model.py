@@ -8,7 +8,7 @@ mixed prediction. Within a class, tokens have their smoothed share of the class.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,7 +41,11 @@ class Tokens:
 
     @property
     def classes(self) -> np.ndarray:
-        return (self.hashes >> np.uint64(64 - BITS)).astype(np.int32)
+        return class_of(self.hashes)
+
+
+def class_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - BITS)).view(np.int64)
 
 
 def tokenize(data: np.ndarray, offsets: np.ndarray, contexts: bool = True) -> Tokens:
@@ -50,11 +54,11 @@ def tokenize(data: np.ndarray, offsets: np.ndarray, contexts: bool = True) -> To
     edges = words.first + np.arange(len(words.first))
     if not contexts:
         return Tokens(hashes, [], edges)
-    endings = np.insert(words.byte_spans(np.maximum(words.ends - 2, words.starts), words.ends), words.first[1:], END)
+    endings = np.insert(words.byte_spans.endings(words.starts, words.ends), words.first[1:], END)
     found = []
     for values, back in ((hashes, 1), (endings, 1), (mix(endings, 1), 2)):
-        context = np.zeros(len(hashes), np.int32)
-        context[back:] = (values[: max(0, len(values) - back)] >> np.uint64(64 - BITS)).astype(np.int32)
+        context = np.zeros(len(hashes), np.int64)
+        context[back:] = class_of(values[: max(0, len(values) - back)])
         for start in range(back):
             at = edges[:-1] + start
             context[at[at < edges[1:]]] = 0
@@ -125,12 +129,21 @@ def bit_counts(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return zeros, ones
 
 
+def by_position(nodes: np.ndarray) -> list[np.ndarray]:
+    """Values of the tree's nodes, one or two to a node, as one compact table for each bit position.
+
+    Most positions have few nodes, so a table stays in the processor's cache while all tokens look up its position.
+    """
+    width = nodes.shape[-1] // CLASSES
+    return [nodes[..., width << p : 2 * width << p].reshape(*nodes.shape[:-2], -1) for p in range(BITS)]
+
+
 @dataclass
 class BitModel:
-    """Log odds of each predictor, mixing weights by bit position, and the refinement table."""
+    """Log odds of each predictor (as from `by_position`), mixing weights by bit position, and the refinement table."""
 
-    single: np.ndarray
-    tables: np.ndarray
+    single: list[np.ndarray]
+    tables: list[np.ndarray]
     weights: np.ndarray
     refined: np.ndarray
 
@@ -138,17 +151,15 @@ class BitModel:
         """Natural logarithm of the probability of each token's class."""
         classes = tokens.classes
         total = np.zeros(len(classes), np.float32)
-        rows = [table.reshape(-1) for table in self.tables]
-        starts = [context << BITS for context in tokens.contexts]
-        for position in range(BITS):
-            node = (classes | CLASSES) >> (BITS - position)
-            weights = self.weights[position]
-            odds = self.single[node] * weights[0] + weights[-1]
-            for row, start, weight in zip(rows, starts, weights[1:-1], strict=True):
-                odds += row[start + node] * weight
+        for position, (single, tables, weights) in enumerate(zip(self.single, self.tables, self.weights, strict=True)):
+            path = classes >> (BITS - position)
+            odds = single.take(path) * weights[0] + weights[-1]
+            for table, context, weight in zip(tables, tokens.contexts, weights[1:-1], strict=True):
+                odds += table.take((context << position) | path) * weight
             odds += self.refined[position][level_of(odds)]
             bit = (classes >> (BITS - 1 - position)) & 1
-            total -= np.logaddexp(np.float32(0), np.where(bit, -odds, odds))
+            against = np.where(bit, -odds, odds)
+            total -= np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
         return total
 
 
@@ -156,34 +167,42 @@ def level_of(odds: np.ndarray) -> np.ndarray:
     return (np.clip(odds, -8, 8) * 2 + 16.5).astype(np.int8)
 
 
-def without_own(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log odds as a token sees them that was counted itself: first for a token whose bit is 0, then for a 1."""
-    return np.log(np.stack([(ones + 0.4) / (np.maximum(zeros - 1, 0) + 0.4), (np.maximum(ones - 1, 0) + 0.4) / (zeros + 0.4)]))
+def without_own(zeros: np.ndarray, ones: np.ndarray) -> list[np.ndarray]:
+    """Log odds by position as a token sees them that was counted itself: at each node first for a token whose bit is 0, then for a 1."""
+    odds = np.stack([(ones + 0.4) / (np.maximum(zeros - 1, 0) + 0.4), (np.maximum(ones - 1, 0) + 0.4) / (zeros + 0.4)], -1)
+    return by_position(np.log(odds).reshape(*zeros.shape[:-1], -1))
+
+
+def weight_sums(inputs: np.ndarray, odds: np.ndarray, bit: np.ndarray, chance: np.ndarray) -> list[np.ndarray]:
+    """Gradient and curvature of the log probability in the weights."""
+    return [inputs @ (bit - chance), ((inputs * (chance * (1 - chance))) @ inputs.T).ravel()]
+
+
+def level_sums(inputs: np.ndarray, odds: np.ndarray, bit: np.ndarray, chance: np.ndarray) -> list[np.ndarray]:
+    """Per level the number of bits, the ones among them and their mixed probabilities."""
+    level = level_of(odds).astype(np.int64)
+    return [np.bincount(level, minlength=LEVELS), np.bincount(level, bit, LEVELS), np.bincount(level, chance, LEVELS)]
 
 
-def mixing_sums(tokens: Tokens, single: np.ndarray, tables: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """What the tokens add to the fit, for each bit position: the gradient and curvature of the log
-    probability in the weights, then per level the number of bits, the ones among them and their mixed probabilities.
+def mixing_sums(tokens: Tokens, single: list[np.ndarray], tables: list[np.ndarray], weights: np.ndarray,
+                wanted: tuple[Callable[..., list[np.ndarray]], ...] = (weight_sums, level_sums)) -> np.ndarray:
+    """What the tokens add to the fit, for each bit position: the `wanted` sums side by side.
 
     `single` and `tables` hold log odds without the token itself, for a next bit 0 and for a next bit 1.
     """
-    classes, size = tokens.classes, weights.shape[1]
-    flat = tables.reshape(2, CONTEXTS, -1)
-    out = np.zeros((BITS, size + size * size + 3 * LEVELS))
-    inputs = np.ones((size, len(classes)), np.float32)
+    classes = tokens.classes
+    inputs = np.ones((weights.shape[1], len(classes)), np.float32)
+    out = []
     for position in range(BITS):
-        node = (classes | CLASSES) >> (BITS - position)
-        bit = (classes >> (BITS - 1 - position)) & 1
-        inputs[0] = single.reshape(-1)[(bit << BITS) + node]
-        for i, context in enumerate(tokens.contexts):
-            inputs[i + 1] = flat[:, i].reshape(-1)[(bit << 2 * BITS) + (context << BITS) + node]
+        path = classes >> (BITS - 1 - position)
+        bit = path & 1
+        single[position].take(path, out=inputs[0], mode="clip")
+        for row, table, context in zip(inputs[1:-1], tables[position], tokens.contexts, strict=True):
+            table.take((context << (position + 1)) | path, out=row, mode="clip")
         odds = weights[position].astype(np.float32) @ inputs
         chance = sigmoid(odds)
-        level = level_of(odds)
-        out[position] = np.concatenate([
-            inputs @ (bit - chance), ((inputs * (chance * (1 - chance))) @ inputs.T).ravel(),
-            np.bincount(level, minlength=LEVELS), np.bincount(level, bit, LEVELS), np.bincount(level, chance, LEVELS)])
-    return out
+        out.append(np.concatenate([x for sums in wanted for x in sums(inputs, odds, bit, chance)]))
+    return np.array(out, np.float64)
 
 
 def fit_mixer(counts: np.ndarray, training: DataFrame, steps: int = 1) -> BitModel:
@@ -196,33 +215,32 @@ def fit_mixer(counts: np.ndarray, training: DataFrame, steps: int = 1) -> BitMod
     all_zeros, all_ones = bit_counts(counts[0].sum(0))
     shared = training.sparkSession.sparkContext.broadcast((without_own(all_zeros, all_ones), without_own(zeros, ones)))
 
-    def sums_for(weights: np.ndarray) -> np.ndarray:
-        size = weights.shape[1]
-        total = np.zeros((BITS, size + size * size + 3 * LEVELS))
+    def sums_for(weights: np.ndarray, wanted: Callable[..., list[np.ndarray]], width: int) -> np.ndarray:
+        total = np.zeros((BITS, width))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = np.zeros_like(total)
             for batch in batches:
                 for _, _, data, offsets in slices(batch.column("text")):
-                    own += mixing_sums(tokenize(data, offsets), *shared.value, weights)
+                    own += mixing_sums(tokenize(data, offsets), *shared.value, weights, (wanted,))
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(own.size)), pa.array(own.ravel())], ["at", "value"])
 
         found = training.select("text").mapInArrow(run, "at long, value double").groupBy("at").agg(F.sum("value").alias("value")).toArrow()
         total.ravel()[found["at"].to_numpy()] = found["value"].to_numpy()
         return total
 
-    weights = START.copy()
+    weights, size = START.copy(), START.shape[1]
     for _ in range(steps):
-        gradient, curvature, _ = np.split(sums_for(weights), [CONTEXTS + 2, (CONTEXTS + 2) * (CONTEXTS + 3)], axis=1)
-        curvature = curvature.reshape(BITS, CONTEXTS + 2, CONTEXTS + 2) + PRIOR * np.eye(CONTEXTS + 2)
+        gradient, curvature = np.split(sums_for(weights, weight_sums, size + size * size), [size], axis=1)
+        curvature = curvature.reshape(BITS, size, size) + PRIOR * np.eye(size)
         weights += np.linalg.solve(curvature, (gradient - PRIOR * (weights - START))[..., None])[..., 0]
-    bits, hits, chances = np.split(sums_for(weights)[:, -3 * LEVELS :], 3, axis=1)
+    bits, hits, chances = np.split(sums_for(weights, level_sums, 3 * LEVELS), 3, axis=1)
     mean = (chances + 0.5) / (bits + 1)
     seen = (hits + PRIOR * mean) / (bits + PRIOR)
     refined = np.log(seen / (1 - seen)) - np.log(mean / (1 - mean))
     tables = np.log((ones + 0.4) / (zeros + 0.4)).astype(np.float32)
     single = np.log((all_ones + 0.4) / (all_zeros + 0.4)).astype(np.float32)
-    return BitModel(single, tables, weights.astype(np.float32), refined.astype(np.float32))
+    return BitModel(by_position(single), by_position(tables), weights.astype(np.float32), refined.astype(np.float32))
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -239,7 +257,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     class_sizes = np.zeros((2, CLASSES), np.int64)
     class_sizes[:, per_class["class"].to_numpy()] = per_class["n"].to_numpy(), per_class["types"].to_numpy()
     total, types = (int(x) for x in class_sizes.sum(1))
-    common = vocabulary.where(F.col("n") * FREQUENT >= max(total, 1)).orderBy(F.col("n").desc()).toArrow()
+    common = vocabulary.where(F.col("n") * FREQUENT >= max(total, 1)).toArrow()
     order = np.argsort(common["token"].to_numpy().view(np.uint64))
     known, known_counts = common["token"].to_numpy().view(np.uint64)[order], common["n"].to_numpy()[order]
     model = fit_mixer(count_contexts(training), training)

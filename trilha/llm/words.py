@@ -44,6 +44,11 @@ class _Powers:
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
         return self.low[at & 0xFFFF] * self.high[at >> 16]
 
+    def run(self, start: int, length: int) -> np.ndarray:
+        """The powers of `length` exponents in a row; `start` is a multiple of 2**16."""
+        rows = self.high[start >> 16 : (start + length + 0xFFFF) >> 16]
+        return (rows[:, None] * self.low[:length]).ravel()[:length]
+
 
 def _up_and_down(step: int) -> tuple[_Powers, _Powers]:
     return _Powers(step), _Powers(pow(step, -1, 2**64))
@@ -85,7 +90,7 @@ class ByteSpans:
         before = np.zeros(1, np.uint64)
         for at in range(0, len(self.data), WINDOW_BYTES):
             window = self.data[at : at + WINDOW_BYTES]
-            total = np.concatenate([before, self.values[window] * up[np.arange(at, at + len(window))]])
+            total = np.concatenate([before, self.values.take(window) * up.run(at, len(window))])
             np.cumsum(total, out=total)
             for positions, totals in zip(wanted, found, strict=True):
                 first, last = np.searchsorted(positions, (at, at + len(window)), "right") if at else (0, np.searchsorted(positions, len(window), "right"))
@@ -93,6 +98,11 @@ class ByteSpans:
             before = total[-1:]
         return mix((found[1] - found[0]) * down[starts])
 
+    def endings(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hash of the last two bytes of each span, or of its only byte."""
+        first, last = self.values[self.data[np.maximum(ends - 2, starts)]], self.values[self.data[ends - 1]]
+        return mix(np.where(ends - starts > 1, first + last * np.uint64(_BYTE_STEP), last))
+
 
 class Words(NamedTuple):
     """Words of a slice of texts; word i of text d has first[d] <= i < first[d + 1]."""
